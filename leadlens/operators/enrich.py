@@ -1,11 +1,15 @@
-"""Dictionary lookups expressed as joins against small, size-checked tables."""
+"""Dictionary lookups expressed as left joins.
+
+Callers pass dictionaries marked for broadcast once their size is checked
+(see ``Build.dictionary``); derived lookup tables are broadcast by Spark when
+their estimated size is small, and joined by shuffle otherwise.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.session import small
 
 
 def latest_entry(df: DataFrame, key: str, order: str, values: list[str]) -> DataFrame:
@@ -17,7 +21,7 @@ def latest_entry(df: DataFrame, key: str, order: str, values: list[str]) -> Data
 def translate_codes(df: DataFrame, col: str, mapping: DataFrame, key: str, value: str,
                     out: str, default: str = "other") -> DataFrame:
     """Add ``out`` = mapping[value] for ``df[col]``, or ``default`` when absent or null."""
-    m = small(mapping.select(F.col(key).alias("_k"), F.col(value).alias("_v")))
+    m = mapping.select(F.col(key).alias("_k"), F.col(value).alias("_v"))
     return (df.join(m, df[col] == m["_k"], "left")
             .withColumn(out, F.coalesce(F.col("_v"), F.lit(default))).drop("_k", "_v"))
 
@@ -42,7 +46,7 @@ def assign_fields(rows: DataFrame, labels: DataFrame, fields: DataFrame,
 
 def annotate_lexicon(df: DataFrame, lexicon: DataFrame, term: str = "term") -> DataFrame:
     """Add ``strength`` and ``subj`` of each term's last lexicon entry (null if absent)."""
-    lex = small(lexicon_table(lexicon).withColumnRenamed("word", "_w"))
+    lex = lexicon_table(lexicon).withColumnRenamed("word", "_w")
     return df.join(lex, df[term] == lex["_w"], "left").drop("_w")
 
 

@@ -57,14 +57,24 @@ def link_entities(index: DataFrame, pages: DataFrame, site: str = "enwiki",
     """Join filtered index rows to qualifying entity pages on qid = title.
 
     Returns (id, gender, occupation, name, wiki_title), one row per
-    (index row, page) pair.  The join runs on the raw payload first so only
-    pages of indexed people are parsed.
+    (index row, page) pair.  A page qualifies when its payload is a JSON
+    object with no 'redirect' key, 'sitelinks' holding ``site``, 'labels'
+    holding ``lang`` and an 'id' equal to the title.  The join runs on the
+    raw payload, so only pages of indexed people are parsed, and each payload
+    is parsed once (inside a one-element explode, which keeps the optimizer
+    from copying the parse into pushed-down filters).
     """
     ents = pages.select("title", F.col("revision.text._VALUE").alias("payload"))
     joined = index.join(ents, index["qid"] == ents["title"])
-    p = F.from_json("payload", ENTITY_SCHEMA)
-    reason = payload_reason(F.col("payload"), F.col("qid"), site, lang)
-    return (joined.where(reason == "ok")
+    is_object = F.col("payload").rlike(r"^\s*\{")
+    parsed = joined.select("qid", "gender", "occupation", F.explode(F.array(
+        F.when(is_object, F.from_json("payload", ENTITY_SCHEMA)))).alias("p"))
+    p = F.col("p")
+    ok = (p.isNotNull() & p["redirect"].isNull()
+          & F.coalesce(F.map_contains_key(p["sitelinks"], F.lit(site)), F.lit(False))
+          & F.coalesce(F.map_contains_key(p["labels"], F.lit(lang)), F.lit(False))
+          & F.coalesce(p["id"] == F.col("qid"), F.lit(False)))
+    return (parsed.where(ok)
             .select(F.col("qid").alias("id"), "gender", "occupation",
                     p["labels"][lang]["value"].alias("name"),
                     p["sitelinks"][site]["title"].alias("wiki_title")))
@@ -89,10 +99,15 @@ def attach_articles(people: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def cut_overviews(bios: DataFrame, text: str = "text") -> DataFrame:
-    """Replace ``text`` by the cleaned lead ``overview``; drop null and '' overviews."""
+    """Replace ``text`` by the cleaned lead ``overview``; drop null and '' overviews.
+
+    The cleaning is evaluated once per row: the overview is wrapped in a
+    one-element array, filtered there and exploded, so no separate filter on
+    it can be pushed below (and recompute) the rewrites.
+    """
     cols = [c for c in bios.columns if c != text]
-    return (bios.select(*cols, overview_of(text).alias("overview"))
-            .where(F.col("overview").isNotNull() & (F.col("overview") != "")))
+    kept = F.filter(F.array(overview_of(text)), lambda o: o.isNotNull() & (o != ""))
+    return bios.select(*cols, F.explode(kept).alias("overview"))
 
 
 def keep_single_valued(df: DataFrame, col: str, values: list[str] | None = None) -> DataFrame:

@@ -1,8 +1,9 @@
 """Text operators: tagging, term extraction, lengths and tokens.
 
 Tagging looks every letter run up in a word-form dictionary (form, lemma, pos,
-is_stop) with a broadcast join, so a whole corpus is tagged by one scan and
-one join.  A dictionary tagger gives each form one tag; a contextual tagger
+is_stop) with a join, so a whole corpus is tagged by one scan and one join;
+dictionaries whose size the caller has checked arrive marked for broadcast,
+and Spark broadcasts small derived tables by their estimated size.  A dictionary tagger gives each form one tag; a contextual tagger
 would tag some ambiguous words differently.
 """
 
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.wikitext import letter_tokens, strip_punctuation
-from leadlens.session import small
 
 ADJ, NOUN = "ADJ", "NOUN"
 
@@ -30,13 +30,13 @@ def tag_tokens(docs: DataFrame, tags: DataFrame, keep: list[str],
     whose form equals the token lower-cased.  Untagged tokens are dropped.
     """
     toks = docs.select(*keep, F.explode(letter_tokens(text)).alias("token"))
-    t = small(tags.select("form", "lemma", "pos", "is_stop"))
+    t = tags.select("form", "lemma", "pos", "is_stop")
     return (toks.join(t, F.lower(toks["token"]) == t["form"])
             .select(*keep, "token", "lemma", "pos", "is_stop"))
 
 
 def term_rows(tagged: DataFrame, lexicon_words: DataFrame, neutral: DataFrame,
-              keep: list[str]) -> DataFrame:
+              keep: list[str], distinct: bool = True) -> DataFrame:
     """Distinct (keep..., pos, term) rows of adjective and noun terms.
 
     Adjective terms: non-stop ADJ tokens as written (case kept) that equal a
@@ -44,16 +44,17 @@ def term_rows(tagged: DataFrame, lexicon_words: DataFrame, neutral: DataFrame,
     by their neutral noun where one is listed.
     """
     content = tagged.where(~F.col("is_stop"))
-    words = small(lexicon_words.select(F.col("word").alias("_w")).distinct())
+    words = lexicon_words.select(F.col("word").alias("_w")).distinct()
     adjs = (content.where(F.col("pos") == ADJ)
             .join(words, F.col("token") == words["_w"], "left_semi")
             .select(*keep, F.lit(ADJ).alias("pos"), F.col("token").alias("term")))
-    nmap = small(neutral.select(F.col("noun").alias("_n"), F.col("neutral").alias("_to")))
+    nmap = neutral.select(F.col("noun").alias("_n"), F.col("neutral").alias("_to"))
     nouns = (content.where(F.col("pos") == NOUN)
              .join(nmap, F.col("lemma") == nmap["_n"], "left")
              .select(*keep, F.lit(NOUN).alias("pos"),
                      F.coalesce(F.col("_to"), F.col("lemma")).alias("term")))
-    return adjs.unionByName(nouns).distinct()
+    out = adjs.unionByName(nouns)
+    return out.distinct() if distinct else out
 
 
 def term_arrays(terms: DataFrame, key: list[str]) -> DataFrame:

@@ -11,6 +11,7 @@ table was completed by an earlier run is read instead of rebuilt.
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,18 @@ from pyspark.sql import functions as F
 
 from leadlens import FEMALE, MALE
 from leadlens.operators import records, text
-from leadlens.session import fresh_dir, small
+from leadlens.session import file_bytes, fresh_dir
 from leadlens.sources.stages import read_stage, stage_done, write_by_group, write_stage
 from leadlens.sources.tables import read_table
 
 log = logging.getLogger("leadlens")
 
 CORPUS_COLUMNS = ["id", "gender", "occupation", "name", "wiki_title", "overview"]
+DICTIONARIES = {"gender_labels", "occupation_labels", "occupation_fields", "word_tags",
+                "subjectivity_lexicon", "neutral_nouns", "topic_words"}
+# A dictionary is broadcast to every task only when its stored size is at
+# most this many bytes; a larger one is joined by shuffle.
+DICTIONARY_MAX_BYTES = 64 * 1024 * 1024
 TOP_OCCUPATIONS = 100
 
 
@@ -42,10 +48,21 @@ class Build:
         # otherwise the corpus is one plan from the raw tables.
         self.staged = staged
         self._stages: dict[str, DataFrame] = {}
+        self._sizes: dict[str, int] = {}
 
     # -- inputs ---------------------------------------------------------
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        """A raw table; dictionaries come marked for broadcast when their size allows."""
+        df = read_table(self.spark, self.root, name)
+        if name in DICTIONARIES and self._small(name):
+            return F.broadcast(df)
+        return df
+
+    def _small(self, name: str) -> bool:
+        if name not in self._sizes:
+            path = f"{self.root.rstrip('/')}/{name}.parquet"
+            self._sizes[name] = file_bytes(self.spark, path)
+        return self._sizes[name] <= DICTIONARY_MAX_BYTES
 
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
@@ -55,7 +72,9 @@ class Build:
         if name not in self._stages:
             p = self.path(name)
             if not (self.resume and stage_done(self.spark, p)):
+                started = time.perf_counter()
                 write_stage(make(), p)
+                log.info("stage %s written in %.2fs", name, time.perf_counter() - started)
             self._stages[name] = read_stage(self.spark, p)
         return self._stages[name]
 
@@ -164,8 +183,8 @@ class Build:
         return self.stage(f"model_rows_{k}", make)
 
     def gender_labels(self) -> DataFrame:
-        return small(self.table("gender_labels").select(
-            F.col("code").alias("_code"), F.col("label").alias("_label")))
+        return self.table("gender_labels").select(
+            F.col("code").alias("_code"), F.col("label").alias("_label"))
 
     def labelled(self, df: DataFrame, col: str = "gender") -> DataFrame:
         """Replace gender codes in ``col`` by their labels (unlisted codes: 'other')."""
