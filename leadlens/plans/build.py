@@ -202,3 +202,126 @@ def audit(df: DataFrame, stage: str, id_col: str = "id", gender_col: str = "gend
 
 
 GENDERS = [FEMALE, MALE]
+
+
+# -- the same stages in SQL, for checking with an independent engine ---------
+# DuckDB SQL over the raw tables registered as views under their names.  The
+# markup rewrites come from the same list as the Spark build (RE2's '.' already
+# stops only at '\n', so the Java-only '(?d)' flag is dropped).
+def _sql_clean(expr: str) -> str:
+    from leadlens.functions.wikitext import CLEAN_PASSES, MARKUP_REWRITES
+    out = expr
+    for _ in range(CLEAN_PASSES):
+        for pattern, replacement in MARKUP_REWRITES:
+            pat = pattern.replace("(?d)", "").replace("'", "''")
+            rep = replacement.replace("$1", "\\1")
+            out = f"regexp_replace({out}, '{pat}', '{rep}', 'g')"
+    return out
+
+
+def _sql_split(col: str) -> str:
+    parts = f"string_split(coalesce({col}, ''), '|')"
+    return f"list_slice({parts}, 1, len({parts}) - 1)"
+
+
+CORPUS_CTES = f"""
+idx AS (
+  SELECT qid, {_sql_split('gender')} AS gender, {_sql_split('occupation')} AS occupation
+  FROM person_index WHERE strpos(site_links, 'enwiki') > 0 AND gender IS NOT NULL
+),
+ents AS (SELECT title, revision.text._VALUE AS v FROM entity_pages),
+good_ents AS (
+  SELECT title, json_extract_string(v, '$.labels.en.value') AS name,
+         json_extract_string(v, '$.sitelinks.enwiki.title') AS wiki_title
+  FROM ents
+  WHERE CASE WHEN v IS NULL OR NOT json_valid(v) THEN false
+             WHEN json_type(v) <> 'OBJECT' THEN false
+             WHEN json_exists(v, '$.redirect') THEN false
+             WHEN coalesce(json_type(v, '$.sitelinks'), '') <> 'OBJECT' THEN false
+             WHEN NOT json_exists(v, '$.sitelinks.enwiki') THEN false
+             WHEN coalesce(json_type(v, '$.labels'), '') <> 'OBJECT' THEN false
+             WHEN NOT json_exists(v, '$.labels.en') THEN false
+             ELSE coalesce(json_extract_string(v, '$.id') = title, false) END
+),
+people AS (
+  SELECT i.qid AS id, i.gender, i.occupation, e.name, e.wiki_title
+  FROM idx i JOIN good_ents e ON i.qid = e.title
+),
+arts AS (
+  SELECT title AS wiki_title, page_id, revision.id AS revision_id, revision.text._VALUE AS text
+  FROM article_pages WHERE redirect IS NULL
+),
+bios AS (
+  SELECT p.id, p.gender, p.occupation, p.name, p.wiki_title, a.page_id, a.revision_id, a.text
+  FROM people p JOIN arts a ON p.wiki_title = a.wiki_title
+),
+leads AS (
+  SELECT *, CASE WHEN strpos(text, '==') > 0 THEN left(text, strpos(text, '==') - 1)
+                 WHEN strpos(text, '[[Category:') > 0 THEN left(text, strpos(text, '[[Category:') - 1)
+                 ELSE text END AS lead
+  FROM bios WHERE text IS NOT NULL
+),
+overviews_all AS (
+  SELECT id, gender, occupation, name, wiki_title, page_id, revision_id,
+         {_sql_clean('lead')} AS overview
+  FROM leads
+),
+overviews AS (SELECT * FROM overviews_all WHERE overview <> ''),
+corpus AS (
+  SELECT id, gender[1] AS gender, occupation, name, wiki_title, overview FROM overviews
+  WHERE len(gender) = 1 AND gender[1] IN ('Q6581097', 'Q6581072')
+)"""
+
+TERM_CTES = CORPUS_CTES + r""",
+toks AS (SELECT id, gender, overview, unnest(regexp_extract_all(overview, '\p{L}+')) AS token
+         FROM corpus),
+tagged AS (
+  SELECT t.id, t.gender, t.overview, t.token, w.lemma, w.pos, w.is_stop
+  FROM toks t JOIN word_tags w ON lower(t.token) = w.form
+),
+terms AS (
+  SELECT DISTINCT id, gender, overview, 'ADJ' AS pos, token AS term FROM tagged
+  WHERE pos = 'ADJ' AND NOT is_stop AND token IN (SELECT word FROM subjectivity_lexicon)
+  UNION
+  SELECT DISTINCT t.id, t.gender, t.overview, 'NOUN' AS pos, coalesce(n.neutral, t.lemma) AS term
+  FROM tagged t LEFT JOIN neutral_nouns n ON t.lemma = n.noun
+  WHERE t.pos = 'NOUN' AND NOT t.is_stop
+),
+term_counts AS (
+  SELECT gender, pos, term, count(DISTINCT id) AS count FROM terms GROUP BY gender, pos, term
+),
+doc_arrays AS (
+  SELECT overview,
+         list_sort(list(term) FILTER (WHERE pos = 'ADJ')) AS adjectives,
+         list_sort(list(term) FILTER (WHERE pos = 'NOUN')) AS nouns
+  FROM (SELECT DISTINCT overview, pos, term FROM terms) GROUP BY overview
+),
+doc_terms AS (
+  SELECT c.*, d.adjectives, d.nouns
+  FROM (SELECT DISTINCT * FROM corpus) c JOIN doc_arrays d ON c.overview = d.overview
+  WHERE len(d.adjectives) > 0 AND len(d.nouns) > 0
+),
+occ_rows AS (
+  SELECT id, gender, occupation FROM (SELECT id, gender, unnest(occupation) AS occupation
+                                      FROM corpus) WHERE occupation <> ''
+),
+occ_counts AS (SELECT occupation, count(DISTINCT id) AS people FROM occ_rows GROUP BY occupation),
+top_occ AS (
+  SELECT row_number() OVER (ORDER BY people DESC, occupation) AS rank, occupation, people
+  FROM occ_counts QUALIFY rank <= 100
+),
+model_rows AS (
+  SELECT id, gender, occupation, adjectives, nouns
+  FROM (SELECT id, gender, unnest(occupation) AS occupation, adjectives, nouns FROM doc_terms)
+  WHERE occupation <> '' AND occupation IN (SELECT occupation FROM top_occ)
+),
+lex AS (
+  SELECT word, arg_max(strength, entry_no) AS strength, arg_max(subj, entry_no) AS subj
+  FROM subjectivity_lexicon GROUP BY word
+),
+glabel AS (SELECT code, label FROM gender_labels)"""
+
+
+def sql_with(ctes: str, final: str) -> str:
+    """A full statement: the given CTE chain followed by ``final``."""
+    return f"WITH {ctes}\n{final}"
