@@ -9,7 +9,7 @@ from leadlens import FEMALE, MALE
 from leadlens.operators import enrich, stats, text
 from leadlens.operators.records import explode_strata, first_listed
 from leadlens.operators.vocabulary import top_k, top_terms
-from leadlens.plans.build import TOP_OCCUPATIONS, Build
+from leadlens.plans.build import TERM_CTES, TOP_OCCUPATIONS, Build, sql_with
 
 TOP_TERMS = 100
 CLOUD_TERMS = 500
@@ -300,3 +300,169 @@ def subjectivity_marginals(spark: SparkSession, root: str) -> DataFrame:
         F.sum("count").alias("count"))
     return stats.share_within(agg, "count", ["gender", "dimension"]).select(
         "gender", "dimension", "value", F.col("count").cast("bigint"), "pct")
+
+
+# -- checks in SQL (DuckDB over the raw tables) -------------------------------
+_STRIP = (r"regexp_replace(regexp_replace({c}, '[^A-Za-z0-9_ \t\n\x0B\f\r]', '', 'g'), "
+          r"'[ \t\n\x0B\f\r]{{2,}}', ' ', 'g')")
+_DESCRIBE_CTES = TERM_CTES + f""",
+lens AS (SELECT id, gender, {_STRIP.format(c='overview')} AS text FROM corpus),
+lens2 AS (SELECT id, gender, text, length(text) AS length FROM lens),
+labelled_counts AS (
+  SELECT coalesce(g.label, 'other') AS gender, t.pos, t.term, t.count
+  FROM term_counts t LEFT JOIN glabel g ON t.gender = g.code
+),
+dens AS (
+  SELECT DISTINCT id, gender, length({_STRIP.format(c='overview')}) AS overview_len,
+         len(adjectives) AS adjective_len FROM doc_terms
+),
+dens_pct AS (
+  SELECT coalesce(g.label, 'other') AS gender, 100.0 * adjective_len / overview_len AS pct
+  FROM dens d LEFT JOIN glabel g ON d.gender = g.code WHERE overview_len > 0
+),
+olab AS (SELECT code, arg_max(label, line_no) AS label FROM occupation_labels GROUP BY code),
+fields AS (
+  SELECT o.id, o.gender, o.occupation, coalesce(l.label, 'other') AS label,
+         coalesce(f.field, 'other') AS field
+  FROM occ_rows o LEFT JOIN olab l ON o.occupation = l.code
+  LEFT JOIN occupation_fields f ON coalesce(l.label, 'other') = f.label
+),
+breakdown AS (
+  SELECT c.gender,
+         CASE WHEN coalesce(l.strength, '') = '' THEN 'None' ELSE l.strength END AS strength,
+         CASE WHEN coalesce(l.subj, '') = '' THEN 'None' ELSE l.subj END AS subjectivity,
+         sum(c.count) AS count
+  FROM labelled_counts c LEFT JOIN lex l ON c.term = l.word WHERE c.pos = 'ADJ'
+  GROUP BY ALL
+),
+shared AS (
+  SELECT strength, subjectivity,
+         sum(count) FILTER (WHERE gender = 'female') AS female,
+         sum(count) FILTER (WHERE gender = 'male') AS male
+  FROM breakdown GROUP BY strength, subjectivity
+  HAVING female IS NOT NULL AND male IS NOT NULL
+)"""
+
+
+def _hist_sql(values: str, bins: int, by: str | None) -> str:
+    g = f"{by}, " if by else ""
+    on = f"ON hv.{by} = grid.{by}" if by else "ON true"
+    sel = f"grid.{by}, " if by else ""
+    return f""",
+hv AS ({values}),
+hb AS (
+  SELECT {g}CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END::DOUBLE AS lo,
+         CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END::DOUBLE AS hi
+  FROM hv {"GROUP BY " + by if by else ""}
+),
+hw AS (SELECT {g}lo, hi, (hi - lo) / {bins} AS width FROM hb),
+grid AS (SELECT {g}lo, hi, width, b.bin FROM hw, generate_series(0, {bins - 1}) b(bin))
+SELECT {sel}grid.bin::INT AS bin, lo + grid.bin * width AS lower, lo + (grid.bin + 1) * width AS upper,
+       count(hv.v) AS count
+FROM grid LEFT JOIN hv {on}
+  AND hv.v >= lo + grid.bin * width
+  AND (hv.v < lo + (grid.bin + 1) * width OR (grid.bin = {bins - 1} AND hv.v <= hi))
+GROUP BY ALL"""
+
+
+TERM_DOCUMENT_COUNTS_SQL = sql_with(TERM_CTES, "SELECT gender, pos, term, count FROM term_counts")
+BUILD_TERM_TABLES_SQL = sql_with(TERM_CTES, "SELECT * FROM doc_terms")
+CONCAT_TERMS_SQL = sql_with(TERM_CTES, """
+SELECT id, gender, occupation, list_concat(adjectives, nouns) AS words FROM doc_terms""")
+GENDER_CODE_COUNTS_SQL = sql_with(TERM_CTES, """
+SELECT gender[1] AS code, count(*) AS count FROM overviews GROUP BY 1""")
+GENDER_SHARES_SQL = sql_with(TERM_CTES, """,
+codes AS (SELECT gender[1] AS code, count(*) AS count FROM overviews GROUP BY 1),
+folded AS (
+  SELECT coalesce(g.label, 'other') AS gender, sum(c.count) AS count
+  FROM codes c LEFT JOIN glabel g ON c.code = g.code GROUP BY 1
+)
+SELECT gender, count, 100.0 * count / sum(count) OVER () AS pct FROM folded""")
+GENDER_DISTRIBUTION_SQL = sql_with(TERM_CTES, """,
+p AS (
+  SELECT coalesce(g.label, 'other') AS gender, count(DISTINCT c.id) AS people
+  FROM corpus c LEFT JOIN glabel g ON c.gender = g.code GROUP BY 1
+)
+SELECT gender, people, 100.0 * people / sum(people) OVER () AS pct FROM p""")
+OCCUPATION_COUNTS_SQL = sql_with(TERM_CTES, "SELECT occupation, people FROM occ_counts")
+TOP_OCCUPATIONS_SQL = sql_with(TERM_CTES, "SELECT rank, occupation, people FROM top_occ")
+TOP_K_COVERAGE_SQL = sql_with(TERM_CTES, """,
+r AS (SELECT row_number() OVER (ORDER BY people DESC, occupation) AS rank, people FROM occ_counts),
+t AS (SELECT sum(people) AS total FROM occ_counts),
+parts AS (
+  SELECT 'top_100' AS part, coalesce(sum(people) FILTER (WHERE rank <= 100), 0) AS people FROM r
+  UNION ALL SELECT 'rank_101', coalesce(sum(people) FILTER (WHERE rank = 101), 0) FROM r
+  UNION ALL SELECT 'rank_102', coalesce(sum(people) FILTER (WHERE rank = 102), 0) FROM r
+)
+SELECT part, people, 100.0 * people / total AS pct FROM parts, t""")
+ASSIGN_FIELDS_SQL = sql_with(_DESCRIBE_CTES, "SELECT * FROM fields")
+FIELD_DISTRIBUTION_SQL = sql_with(_DESCRIBE_CTES, """,
+p AS (SELECT field, count(DISTINCT id) AS people FROM fields WHERE field <> 'other' GROUP BY 1)
+SELECT field, people, 100.0 * people / sum(people) OVER () AS pct FROM p""")
+FIELD_GENDER_RATIO_SQL = sql_with(_DESCRIBE_CTES, """
+SELECT field, count(DISTINCT id) FILTER (WHERE gender = 'Q6581072') AS female,
+       count(DISTINCT id) FILTER (WHERE gender = 'Q6581097') AS male,
+       CASE WHEN female = 0 THEN NULL ELSE male / female END AS male_per_female
+FROM fields WHERE field <> 'other' GROUP BY field""")
+OVERVIEW_LENGTHS_SQL = sql_with(_DESCRIBE_CTES, "SELECT id, gender, text, length FROM lens2")
+OVERVIEW_LENGTH_SUMMARY_SQL = sql_with(_DESCRIBE_CTES, """,
+d AS (SELECT DISTINCT id, length FROM lens2 WHERE length > 0)
+SELECT count(*) AS pairs, min(length) AS min_length, max(length) AS max_length,
+       avg(length) AS mean_length, median(length) AS median_length FROM d""")
+LENGTH_BY_GENDER_SQL = sql_with(_DESCRIBE_CTES, """
+SELECT coalesce(g.label, 'other') AS gender, count(*) AS rows, avg(length) AS mean_length,
+       median(length) AS median_length
+FROM lens2 l LEFT JOIN glabel g ON l.gender = g.code GROUP BY 1""")
+LENGTH_HISTOGRAM_SQL = sql_with(_DESCRIBE_CTES + _hist_sql(
+    "SELECT DISTINCT id, length::DOUBLE AS v FROM lens2 WHERE length > 0", 20, None), "")
+TOP_ADJECTIVES_SUBJECTIVITY_SQL = sql_with(_DESCRIBE_CTES, """,
+r AS (
+  SELECT gender, row_number() OVER (PARTITION BY gender ORDER BY count DESC, term) AS rank,
+         term, count FROM labelled_counts WHERE pos = 'ADJ' QUALIFY rank <= 100
+)
+SELECT r.gender, r.rank, r.term, r.count, l.subj AS subjectivity, l.strength
+FROM r LEFT JOIN lex l ON r.term = l.word""")
+TOP_NOUNS_SQL = sql_with(_DESCRIBE_CTES, """
+SELECT gender, row_number() OVER (PARTITION BY gender ORDER BY count DESC, term) AS rank,
+       term, count FROM labelled_counts WHERE pos = 'NOUN' QUALIFY rank <= 100""")
+CLOUD_WEIGHTS_SQL = sql_with(_DESCRIBE_CTES, """,
+r AS (
+  SELECT gender, row_number() OVER (PARTITION BY gender ORDER BY count DESC, term) AS rank,
+         term, count FROM labelled_counts WHERE pos = 'ADJ' QUALIFY rank <= 500
+)
+SELECT r.gender, r.rank, r.term, r.count, r.count / max(r.count) OVER (PARTITION BY r.gender) AS weight,
+       CASE WHEN l.subj IN ('positive', 'negative', 'neutral') THEN l.subj ELSE 'other' END AS polarity
+FROM r LEFT JOIN lex l ON r.term = l.word""")
+ADJECTIVE_COUNT_STATS_SQL = sql_with(_DESCRIBE_CTES, """
+SELECT coalesce(g.label, 'other') AS gender, count(*) AS rows,
+       avg(len(adjectives)) AS mean_adjectives, stddev_samp(len(adjectives)) AS std_adjectives
+FROM doc_terms d LEFT JOIN glabel g ON d.gender = g.code GROUP BY 1""")
+TERM_DENSITY_SQL = sql_with(_DESCRIBE_CTES, """
+SELECT id, gender, overview_len, adjective_len, adjective_len / overview_len AS ratio
+FROM dens WHERE overview_len > 0""")
+DENSITY_SUMMARY_SQL = sql_with(_DESCRIBE_CTES, """
+SELECT gender, count(*) AS rows, min(pct) AS min_pct, max(pct) AS max_pct, avg(pct) AS mean_pct,
+       median(pct) AS median_pct FROM dens_pct GROUP BY gender""")
+DENSITY_HISTOGRAM_SQL = sql_with(_DESCRIBE_CTES + _hist_sql(
+    "SELECT gender, pct AS v FROM dens_pct", 15, "gender"), "")
+SUBJECTIVITY_BREAKDOWN_SQL = sql_with(_DESCRIBE_CTES, "SELECT * FROM breakdown")
+STRONG_POLARITY_SHARE_SQL = sql_with(_DESCRIBE_CTES, """,
+t AS (SELECT gender, sum(count) AS total FROM breakdown GROUP BY gender)
+SELECT b.gender, b.subjectivity, b.count, 100.0 * b.count / t.total AS pct
+FROM breakdown b JOIN t USING (gender)
+WHERE b.strength = 'strongsubj' AND b.subjectivity IN ('positive', 'negative')""")
+SUBJECTIVITY_BY_GENDER_SQL = sql_with(_DESCRIBE_CTES, "SELECT * FROM shared")
+SUBJECTIVITY_MARGINALS_SQL = sql_with(_DESCRIBE_CTES, """,
+long AS (
+  SELECT 'female' AS gender, strength, subjectivity, female AS count FROM shared
+  UNION ALL SELECT 'male', strength, subjectivity, male FROM shared
+),
+dims AS (
+  SELECT gender, 'subjectivity' AS dimension, subjectivity AS value, sum(count) AS count
+  FROM long GROUP BY ALL
+  UNION ALL
+  SELECT gender, 'strength', strength, sum(count) FROM long GROUP BY ALL
+)
+SELECT gender, dimension, value, count,
+       100.0 * count / sum(count) OVER (PARTITION BY gender, dimension) AS pct
+FROM dims""")
