@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from leadlens import FEMALE, MALE
 from leadlens.operators import enrich, matching, model, text
 from leadlens.operators.vocabulary import top_k_per, top_terms
-from leadlens.plans.build import Build
+from leadlens.plans.build import TERM_CTES, Build, sql_with
 from leadlens.plans.describe import TOP_TERMS
 
 RUNS = 50
@@ -394,6 +394,8 @@ def _jaccard(rows: DataFrame, words: str, terms: DataFrame) -> DataFrame:
     """
     idx = model.vocabulary_index(terms)
     n_terms = idx.count()
+    if n_terms > 62:
+        raise ValueError("co-occurrence masks hold at most 62 terms")
     has = (rows.select("gender", "id", F.explode(words).alias("term"))
            .join(F.broadcast(idx), "term").select("gender", "id", "idx").distinct())
     masks = (has.groupBy("gender", "id")
@@ -450,3 +452,170 @@ def topic_scores(spark: SparkSession, root: str, k: int = TOPICS) -> DataFrame:
         "score", F.try_divide(F.coalesce("_hits", F.lit(0)).cast("double"), F.col("_n")))
     ranked = top_k_per(scored, k, ["side"], [F.desc_nulls_last("score"), F.asc("category")])
     return ranked.select("side", F.col("rank").cast("int"), "category", "score")
+
+
+# -- checks in SQL (DuckDB over the raw tables) -------------------------------
+def _sql_weights(vocab: str) -> str:
+    h = "('0x' || left(md5('w:' || term), 8))::BIGINT"
+    return f"SELECT term, idx, (({h} % 2001) - 1000)::DOUBLE / 1024 AS weight FROM {vocab}"
+
+
+def _sql_extremes(weights: str) -> str:
+    return f"""
+SELECT * FROM (SELECT 'high' AS side, row_number() OVER (ORDER BY weight DESC, term) AS rank,
+                      term, weight FROM {weights} QUALIFY rank <= 5)
+UNION ALL
+SELECT * FROM (SELECT 'low' AS side, row_number() OVER (ORDER BY weight, term) AS rank,
+                      term, weight FROM {weights} QUALIFY rank <= 5)"""
+
+
+_MODEL_CTES = TERM_CTES + f""",
+olab AS (SELECT code, arg_max(label, line_no) AS label FROM occupation_labels GROUP BY code),
+mfields AS (
+  SELECT m.*, coalesce(f.field, 'other') AS field
+  FROM model_rows m LEFT JOIN olab l ON m.occupation = l.code
+  LEFT JOIN occupation_fields f ON coalesce(l.label, 'other') = f.label
+),
+top_adj AS (
+  SELECT gender, term, count, row_number() OVER (PARTITION BY gender ORDER BY count DESC, term) AS rank
+  FROM term_counts WHERE pos = 'ADJ' QUALIFY rank <= 100
+),
+top_noun AS (
+  SELECT gender, term, count, row_number() OVER (PARTITION BY gender ORDER BY count DESC, term) AS rank
+  FROM term_counts WHERE pos = 'NOUN' QUALIFY rank <= 100
+),
+adj_vocab AS (SELECT term, row_number() OVER (ORDER BY term) - 1 AS idx
+              FROM (SELECT DISTINCT term FROM top_adj)),
+pool AS (
+  SELECT gender, term, pos, count,
+         row_number() OVER (PARTITION BY gender ORDER BY count DESC, term, pos) AS rank
+  FROM (SELECT gender, term, 'ADJ' AS pos, count FROM top_adj
+        UNION ALL SELECT gender, term, 'NOUN', count FROM top_noun)
+  QUALIFY rank <= 100
+),
+mixed_vocab AS (SELECT term, row_number() OVER (ORDER BY term) - 1 AS idx
+                FROM (SELECT DISTINCT term FROM pool)),
+ftf AS (
+  SELECT field, gender, term, count(DISTINCT id) AS people
+  FROM (SELECT field, gender, id, unnest(adjectives) AS term FROM mfields WHERE field <> 'other')
+  GROUP BY ALL
+),
+field_vocab AS (
+  SELECT DISTINCT field, term FROM (
+    SELECT field, term, row_number() OVER (PARTITION BY field, gender ORDER BY people DESC, term) AS rank
+    FROM ftf QUALIFY rank <= 100)
+),
+weights AS ({_sql_weights('adj_vocab')}),
+mixed_weights AS ({_sql_weights('mixed_vocab')}),
+scored AS (
+  SELECT r.id, r.occupation, CASE WHEN r.gender = 'Q6581072' THEN 1 ELSE 0 END AS label,
+         coalesce((SELECT sum(w.weight) FROM unnest(r.adjectives) u(t) JOIN weights w ON w.term = u.t),
+                  0)::DOUBLE AS score
+  FROM model_rows r
+),
+scored2 AS (
+  SELECT *, 1 / (1 + exp(-score)) AS probability, CASE WHEN score > 0 THEN 1 ELSE 0 END AS prediction
+  FROM scored
+),
+tot AS (SELECT gender, count(*) AS n FROM model_rows GROUP BY gender)"""
+
+
+def _sql_presence(words: str) -> str:
+    return f"""
+SELECT f.term, f.c AS count_female, m.c AS count_male,
+       100.0 * f.c / tf.n AS pct_female, 100.0 * m.c / tm.n AS pct_male
+FROM (SELECT gender, term, count(*) AS c
+      FROM (SELECT gender, unnest({words}) AS term FROM model_rows) GROUP BY ALL) f
+JOIN (SELECT gender, term, count(*) AS c
+      FROM (SELECT gender, unnest({words}) AS term FROM model_rows) GROUP BY ALL) m
+  ON f.term = m.term AND f.gender = 'Q6581072' AND m.gender = 'Q6581097'
+JOIN tot tf ON tf.gender = f.gender JOIN tot tm ON tm.gender = m.gender"""
+
+
+def _sql_jaccard(words: str, weights: str) -> str:
+    return f""",
+ext AS (SELECT DISTINCT term FROM ({_sql_extremes(weights)})),
+has AS (
+  SELECT DISTINCT gender, id, term FROM (SELECT gender, id, unnest({words}) AS term FROM model_rows)
+  WHERE term IN (SELECT term FROM ext)
+),
+pairs AS (
+  SELECT g.gender, a.term AS term_a, b.term AS term_b
+  FROM (SELECT DISTINCT gender FROM model_rows) g, ext a, ext b
+),
+both_ AS (
+  SELECT x.gender, x.term AS term_a, y.term AS term_b, count(*) AS n
+  FROM has x JOIN has y ON x.gender = y.gender AND x.id = y.id GROUP BY ALL
+),
+cnt AS (SELECT gender, term, count(*) AS n FROM has GROUP BY ALL)
+SELECT p.gender, p.term_a, p.term_b,
+       CASE WHEN coalesce(ca.n, 0) + coalesce(cb.n, 0) - coalesce(b.n, 0) = 0 THEN NULL
+            WHEN p.term_a = p.term_b THEN 0.0
+            ELSE coalesce(b.n, 0) / (coalesce(ca.n, 0) + coalesce(cb.n, 0) - coalesce(b.n, 0)) END
+       AS jaccard
+FROM pairs p
+LEFT JOIN both_ b ON b.gender = p.gender AND b.term_a = p.term_a AND b.term_b = p.term_b
+LEFT JOIN cnt ca ON ca.gender = p.gender AND ca.term = p.term_a
+LEFT JOIN cnt cb ON cb.gender = p.gender AND cb.term = p.term_b"""
+
+
+MODEL_ROWS_SQL = sql_with(_MODEL_CTES, "SELECT * FROM model_rows")
+ADJECTIVE_VOCABULARY_SQL = sql_with(_MODEL_CTES, "SELECT term FROM adj_vocab")
+MIXED_VOCABULARY_SQL = sql_with(_MODEL_CTES, "SELECT term FROM mixed_vocab")
+VOCABULARY_COMPOSITION_SQL = sql_with(_MODEL_CTES, """
+SELECT coalesce(g.label, 'other') AS gender, p.pos, count(k.term) AS terms
+FROM (SELECT DISTINCT gender FROM pool) d
+CROSS JOIN (VALUES ('ADJ'), ('NOUN')) p(pos)
+LEFT JOIN pool k ON k.gender = d.gender AND k.pos = p.pos
+LEFT JOIN glabel g ON g.code = d.gender
+GROUP BY ALL""")
+FIELD_TERM_FREQUENCY_SQL = sql_with(_MODEL_CTES, "SELECT * FROM ftf")
+FIELD_VOCABULARY_SQL = sql_with(_MODEL_CTES, "SELECT * FROM field_vocab")
+ENCODE_TERMS_SQL = sql_with(_MODEL_CTES, """
+SELECT r.id, r.gender, r.occupation, CASE WHEN r.gender = 'Q6581072' THEN 1 ELSE 0 END AS label,
+       coalesce((SELECT list_sort(list(v.idx)) FROM unnest(r.adjectives) u(t)
+                 JOIN adj_vocab v ON v.term = u.t), []) AS features
+FROM model_rows r""")
+SPLIT_SIZES_SQL = sql_with(_MODEL_CTES, """,
+c AS (
+  SELECT occupation, count(*) FILTER (WHERE gender = 'Q6581072') AS a,
+         count(*) FILTER (WHERE gender = 'Q6581097') AS b FROM model_rows GROUP BY occupation
+),
+p AS (SELECT occupation, least(a, b) AS n,
+             round_even(0.7::DOUBLE * least(a, b), 0)::BIGINT AS n_train FROM c),
+q AS (SELECT occupation, n_train, n - n_train AS n_test FROM p
+      WHERE n_train > 0 AND n - n_train > 0)
+SELECT occupation, g.gender, s.split, CASE WHEN s.split = 'train' THEN n_train ELSE n_test END AS rows
+FROM q, (VALUES ('Q6581072'), ('Q6581097')) g(gender), (VALUES ('train'), ('test')) s(split)""")
+SCORE_ROWS_SQL = sql_with(_MODEL_CTES, "SELECT * FROM scored2")
+CONFUSION_MATRIX_SQL = sql_with(_MODEL_CTES, """
+SELECT a.actual, p.predicted, count(s.id) AS count
+FROM (VALUES (0), (1)) a(actual) CROSS JOIN (VALUES (0), (1)) p(predicted)
+LEFT JOIN scored2 s ON s.label = a.actual AND s.prediction = p.predicted
+GROUP BY ALL""")
+TEST_METRICS_SQL = sql_with(_MODEL_CTES, """
+SELECT count(*) AS rows, sum(label) AS positives,
+       avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS accuracy,
+       (SELECT avg(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0.0 END)
+        FROM scored2 p, scored2 n WHERE p.label = 1 AND n.label = 0) AS auc
+FROM scored2""")
+EXTREME_TERMS_SQL = sql_with(_MODEL_CTES, _sql_extremes("weights"))
+TERM_PRESENCE_SQL = sql_with(_MODEL_CTES, _sql_presence("adjectives"))
+MIXED_TERM_PRESENCE_SQL = sql_with(_MODEL_CTES, _sql_presence("list_concat(adjectives, nouns)"))
+EXTREME_TERM_PRESENCE_SQL = sql_with(_MODEL_CTES, f"""
+SELECT e.side, e.term, p.count_female, p.count_male, p.pct_female, p.pct_male
+FROM ({_sql_extremes('weights')}) e JOIN ({_sql_presence('adjectives')}) p ON p.term = e.term""")
+TERM_JACCARD_SQL = sql_with(_MODEL_CTES, _sql_jaccard("adjectives", "weights"))
+MIXED_TERM_JACCARD_SQL = sql_with(_MODEL_CTES, _sql_jaccard("list_concat(adjectives, nouns)",
+                                                            "mixed_weights"))
+TOPIC_SCORES_SQL = sql_with(_MODEL_CTES, """,
+listed AS (SELECT CASE WHEN weight > 0 THEN 'female' ELSE 'male' END AS side, lower(term) AS word
+           FROM weights WHERE weight <> 0),
+sizes AS (SELECT side, count(*) AS n FROM listed GROUP BY side),
+hits AS (SELECT side, category, count(*) AS h FROM listed JOIN topic_words USING (word) GROUP BY ALL),
+grid AS (SELECT s.side, c.category FROM (VALUES ('female'), ('male')) s(side),
+         (SELECT DISTINCT category FROM topic_words) c),
+sc AS (SELECT g.side, g.category, coalesce(h.h, 0) / z.n AS score
+       FROM grid g LEFT JOIN hits h USING (side, category) LEFT JOIN sizes z USING (side))
+SELECT side, row_number() OVER (PARTITION BY side ORDER BY score DESC NULLS LAST, category) AS rank,
+       category, score FROM sc QUALIFY rank <= 10""")
