@@ -16,7 +16,9 @@ Scoring and metrics are plain Spark expressions and aggregations.
 
 from __future__ import annotations
 
+import logging
 import math
+import time
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -28,6 +30,8 @@ from leadlens import FEMALE
 from leadlens.functions.hashing import stand_in_weight
 from leadlens.session import checkpointed
 
+log = logging.getLogger("leadlens")
+
 INTERCEPT = "(intercept)"
 ROWS_PER_TASK = 500_000
 
@@ -142,7 +146,7 @@ def _newton(weights: dict[str, np.ndarray]):
 
 def fit_logistic(rows: DataFrame, dims: dict[str, int], c: float = 1.0, key: str = "key",
                  features: str = "features", label: str = "label", max_iter: int = 60,
-                 tol: float = 1e-9) -> dict[str, np.ndarray]:
+                 tol: float = 1e-8) -> dict[str, np.ndarray]:
     """Fit one L2 logistic regression per ``key``; returns key -> [w_0..w_{d-1}, b].
 
     ``dims[key]`` is the vocabulary size of that model.  Convergence: the
@@ -159,35 +163,47 @@ def fit_logistic(rows: DataFrame, dims: dict[str, int], c: float = 1.0, key: str
     salt = F.pmod(F.xxhash64("key", "f", "y"), F.lit(salts)) if salts > 1 else F.lit(0)
     data = checkpointed(data.repartition(parts, "key", salt))
     state = {k: _KeyState(dim=dims[k], w=np.zeros(dims[k] + 1)) for k in sizes}
-    for _ in range(max_iter):
+    for it in range(max_iter):
         live = {k: s.w for k, s in state.items() if not s.done}
         if not live:
             break
+        started = time.perf_counter()
         part = data.where(F.col("key").isin(list(live))).mapInPandas(
             _partials(live, c), "key string, grad array<double>, hess array<double>, loss double")
         steps = part.groupBy("key").applyInPandas(
             _newton(live), "key string, obj double, gnorm double, gdot double, step array<double>")
         for r in steps.collect():
             _advance(state[r["key"]], r["obj"], r["gnorm"], r["gdot"], np.asarray(r["step"]), tol)
+        log.info("newton iteration %d: %d models in %.2fs", it, len(live),
+                 time.perf_counter() - started)
     return {k: (s.w_acc if s.w_acc is not None else s.w) for k, s in state.items()}
 
 
 def _advance(s: _KeyState, obj: float, gnorm: float, gdot: float, step: np.ndarray,
              tol: float) -> None:
+    """Accept or backtrack one model's Newton step (Armijo rule on the objective).
+
+    Near the optimum the objective changes by less than its rounding error,
+    so a decrease within that noise counts as no increase, and a model stops
+    when its gradient is small relative to the start or its step vanishes.
+    """
     s.iters += 1
     if s.g0 is None:
         s.g0 = max(1.0, gnorm)
-    armijo = s.w_acc is None or obj <= s.obj_acc - 1e-4 * s.t * s.gdot_acc
+    noise = 1e-12 * max(1.0, abs(s.obj_acc)) if s.w_acc is not None else 0.0
+    armijo = s.w_acc is None or obj <= s.obj_acc - 1e-4 * s.t * s.gdot_acc + noise
     if armijo:
         s.w_acc, s.obj_acc, s.step_acc, s.gdot_acc, s.t = s.w.copy(), obj, step, gdot, 1.0
         s.gnorm = gnorm
-        if gnorm <= tol * s.g0:
+        small_step = float(np.max(np.abs(step), initial=0.0)) <= 1e-12 * max(
+            1.0, float(np.max(np.abs(s.w_acc), initial=0.0)))
+        if gnorm <= tol * s.g0 or small_step:
             s.done = True
             return
         s.w = s.w_acc - step
     else:
         s.t *= 0.5
-        if s.t < 1e-12:
+        if s.t < 1e-6:
             s.done = True
             return
         s.w = s.w_acc - s.t * s.step_acc
