@@ -76,12 +76,20 @@ def matched_split(rows: DataFrame, stratum: list[str], runs: int = 1, seed: int
                                          F.col("copy_no"))))
     gkeys = ["run", *stratum, group]
     cand = per_run.where(F.col("_u") < F.col("_share"))
+    # Candidate counts per (run, stratum, group) are small (runs x strata x 2
+    # rows); a group left with fewer than n candidates, which the margin makes
+    # vanishingly rare, is ranked over all of its rows instead.
     passed = F.sum(F.when(F.col("_u") < F.col("_share"), 1).otherwise(0))
     short = (per_run.groupBy(*gkeys, "n").agg(passed.alias("_c"))
              .where(F.col("_c") < F.col("n")).select(*gkeys))
-    refill = per_run.where(F.col("_u") >= F.col("_share")).join(F.broadcast(short), gkeys,
-                                                                "left_semi")
-    pool = cand.unionByName(refill)
+    short_rows = short.collect()
+    if short_rows:
+        short_df = rows.sparkSession.createDataFrame(short_rows, short.schema)
+        refill = per_run.where(F.col("_u") >= F.col("_share")).join(
+            F.broadcast(short_df), gkeys, "left_semi")
+        pool = cand.unionByName(refill)
+    else:
+        pool = cand
     order = [F.col("_u"), *[F.col(c) for c in cols if c not in stratum], F.col("copy_no")]
     w = Window.partitionBy(*gkeys).orderBy(*order)
     ranked = pool.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= F.col("n"))

@@ -19,6 +19,7 @@ from __future__ import annotations
 import logging
 import math
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -144,12 +145,12 @@ def _newton(weights: dict[str, np.ndarray]):
     return run
 
 
-def fit_logistic(rows: DataFrame, dims: dict[str, int], c: float = 1.0, key: str = "key",
+def fit_logistic(rows: DataFrame, dims: Callable[[str], int], c: float = 1.0, key: str = "key",
                  features: str = "features", label: str = "label", max_iter: int = 60,
                  tol: float = 1e-8) -> dict[str, np.ndarray]:
     """Fit one L2 logistic regression per ``key``; returns key -> [w_0..w_{d-1}, b].
 
-    ``dims[key]`` is the vocabulary size of that model.  Convergence: the
+    ``dims(key)`` is the vocabulary size of that model.  Convergence: the
     largest gradient component is at most ``tol`` times that at zero weights
     (and at least 1).
     """
@@ -162,7 +163,7 @@ def fit_logistic(rows: DataFrame, dims: dict[str, int], c: float = 1.0, key: str
     parts = max(1, min(len(sizes) * salts, 2 * spark.sparkContext.defaultParallelism))
     salt = F.pmod(F.xxhash64("key", "f", "y"), F.lit(salts)) if salts > 1 else F.lit(0)
     data = checkpointed(data.repartition(parts, "key", salt))
-    state = {k: _KeyState(dim=dims[k], w=np.zeros(dims[k] + 1)) for k in sizes}
+    state = {k: _KeyState(dim=dims(k), w=np.zeros(dims(k) + 1)) for k in sizes}
     for it in range(max_iter):
         live = {k: s.w for k, s in state.items() if not s.done}
         if not live:

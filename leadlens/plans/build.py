@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from leadlens import FEMALE, MALE
 from leadlens.operators import records, text
-from leadlens.session import file_bytes, fresh_dir
+from leadlens.session import file_bytes, fresh_dir, spread
 from leadlens.sources.stages import read_stage, stage_done, write_by_group, write_stage
 from leadlens.sources.tables import read_table
 
@@ -54,9 +54,9 @@ class Build:
     def table(self, name: str) -> DataFrame:
         """A raw table; dictionaries come marked for broadcast when their size allows."""
         df = read_table(self.spark, self.root, name)
-        if name in DICTIONARIES and self._small(name):
-            return F.broadcast(df)
-        return df
+        if name in DICTIONARIES:
+            return F.broadcast(df) if self._small(name) else df
+        return spread(df)
 
     def _small(self, name: str) -> bool:
         if name not in self._sizes:
@@ -67,15 +67,21 @@ class Build:
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
 
-    def stage(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
-        """Write ``make()`` as stage ``name`` once, then read it back from the table."""
+    def stage(self, name: str, make: Callable[[], DataFrame],
+              wide: bool = False) -> DataFrame:
+        """Write ``make()`` as stage ``name`` once, then read it back from the table.
+
+        ``wide`` marks stages that feed heavy per-row work; they are read back
+        spread over all cores when the written table has few files.
+        """
         if name not in self._stages:
             p = self.path(name)
             if not (self.resume and stage_done(self.spark, p)):
                 started = time.perf_counter()
                 write_stage(make(), p)
                 log.info("stage %s written in %.2fs", name, time.perf_counter() - started)
-            self._stages[name] = read_stage(self.spark, p)
+            df = read_stage(self.spark, p)
+            self._stages[name] = spread(df) if wide else df
         return self._stages[name]
 
     # -- dataset steps (lazy plans) ------------------------------------
@@ -114,8 +120,8 @@ class Build:
     def corpus(self) -> DataFrame:
         """The two-gender corpus (six columns)."""
         if self.staged:
-            return self.stage("corpus", lambda: self.corpus_plan(self.overviews()))
-        return self.stage("corpus", self.corpus_plan)
+            return self.stage("corpus", lambda: self.corpus_plan(self.overviews()), wide=True)
+        return self.stage("corpus", self.corpus_plan, wide=True)
 
     def write_corpus_by_gender(self) -> str:
         p = self.path("corpus_by_gender")
@@ -153,7 +159,7 @@ class Build:
             docs = text.overview_key(self.corpus().distinct())
             return (docs.join(arrays, ["okey1", "okey2"])
                     .select(*CORPUS_COLUMNS, "adjectives", "nouns"))
-        return self.stage("doc_terms", make)
+        return self.stage("doc_terms", make, wide=True)
 
     # -- occupations and model rows ------------------------------------
     def occupation_rows(self) -> DataFrame:
@@ -166,11 +172,8 @@ class Build:
 
     def top_occupations(self, k: int = TOP_OCCUPATIONS) -> DataFrame:
         """(rank, occupation, people) of the k largest occupations; ties by code."""
-        def make() -> DataFrame:
-            from leadlens.operators.vocabulary import top_k
-            return top_k(self.occupation_counts(), k,
-                         [F.desc("people"), F.asc("occupation")])
-        return self.stage(f"top_occupations_{k}", make)
+        from leadlens.operators.vocabulary import top_k
+        return top_k(self.occupation_counts(), k, [F.desc("people"), F.asc("occupation")])
 
     def model_rows(self, k: int = TOP_OCCUPATIONS) -> DataFrame:
         """(id, gender, occupation, adjectives, nouns) rows in the top-k occupations."""
@@ -180,7 +183,7 @@ class Build:
                 self.doc_terms().select("id", "gender", "occupation", "adjectives", "nouns"))
             return rows.join(top, "occupation", "left_semi").select(
                 "id", "gender", "occupation", "adjectives", "nouns")
-        return self.stage(f"model_rows_{k}", make)
+        return self.stage(f"model_rows_{k}", make, wide=True)
 
     def gender_labels(self) -> DataFrame:
         return self.table("gender_labels").select(

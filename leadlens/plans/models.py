@@ -184,13 +184,17 @@ def holdout_runs(b: Build, kind: str, runs: int = RUNS, seed: int = SEED,
         enc.select(*cols), strata, runs=runs, seed=seed))
     mkey = keys + ["run"]
     drawn = drawn.withColumn("key", _key(mkey))
-    dims_by_vocab = _vocab_dims(vocab, keys)
-    key_rows = drawn.select(*mkey, "key").distinct().collect()
-    dims = {r["key"]: dims_by_vocab["\u001f".join(str(r[k]) for k in keys) if keys else "all"]
-            for r in key_rows}
-    fitted = model.fit_logistic(drawn.where(F.col("split") == "train"), dims, c=c)
-    parts = {r["key"]: {k: r[k] for k in mkey} for r in key_rows}
-    wrows = [(*[parts[k][m] for m in mkey], [float(x) for x in v[:-1]], float(v[-1]))
+    vocab_dims = _vocab_dims(vocab, keys)
+
+    def parts_of(key: str) -> list:
+        *group, run = key.split("\u001f")
+        return [*group, int(run)]
+
+    def dim_of(key: str) -> int:
+        return vocab_dims["\u001f".join(key.split("\u001f")[:-1]) if keys else "all"]
+
+    fitted = model.fit_logistic(drawn.where(F.col("split") == "train"), dim_of, c=c)
+    wrows = [(*parts_of(k), [float(x) for x in v[:-1]], float(v[-1]))
              for k, v in fitted.items()]
     schema = ", ".join([*(f"{k} string" for k in keys), "run int", "w array<double>",
                         "b double"])

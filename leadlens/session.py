@@ -39,6 +39,20 @@ def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cluster when its scan yields fewer partitions than cores.
+
+    A large input split into many files keeps its own partitions (no
+    shuffle); a small or single-row-group file, which Spark reads in one
+    task, is redistributed round-robin so per-row work (regexes, JSON
+    parsing, tagging) runs on every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def file_bytes(spark: SparkSession, path: str) -> int:
     """Total size in bytes of the files under ``path`` (a metadata call, no job)."""
     jvm = spark.sparkContext._jvm
