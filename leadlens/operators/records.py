@@ -52,6 +52,22 @@ def parse_entities(pages: DataFrame, site: str = "enwiki", lang: str = "en") ->
         p["sitelinks"][site]["title"].alias("wiki_title"))
 
 
+def collapse_copies(df: DataFrame) -> DataFrame:
+    """One row per distinct row with its number of copies in ``_copies``.
+
+    The count is combined map-side, so a row repeated very many times costs
+    a join no more than any other row.
+    """
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def expand_copies(df: DataFrame) -> DataFrame:
+    """Undo :func:`collapse_copies`: repeat each row ``_copies`` times."""
+    cols = [c for c in df.columns if c != "_copies"]
+    return df.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_c")) \
+        .drop("_c")
+
+
 def link_entities(index: DataFrame, pages: DataFrame, site: str = "enwiki",
                   lang: str = "en") -> DataFrame:
     """Join filtered index rows to qualifying entity pages on qid = title.
@@ -65,19 +81,21 @@ def link_entities(index: DataFrame, pages: DataFrame, site: str = "enwiki",
     from copying the parse into pushed-down filters).
     """
     ents = pages.select("title", F.col("revision.text._VALUE").alias("payload"))
-    joined = index.join(ents, index["qid"] == ents["title"])
+    distinct_index = collapse_copies(index.select("qid", "gender", "occupation"))
+    joined = distinct_index.join(ents, distinct_index["qid"] == ents["title"])
     is_object = F.col("payload").rlike(r"^\s*\{")
-    parsed = joined.select("qid", "gender", "occupation", F.explode(F.array(
+    parsed = joined.select("qid", "gender", "occupation", "_copies", F.explode(F.array(
         F.when(is_object, F.from_json("payload", ENTITY_SCHEMA)))).alias("p"))
     p = F.col("p")
     ok = (p.isNotNull() & p["redirect"].isNull()
           & F.coalesce(F.map_contains_key(p["sitelinks"], F.lit(site)), F.lit(False))
           & F.coalesce(F.map_contains_key(p["labels"], F.lit(lang)), F.lit(False))
           & F.coalesce(p["id"] == F.col("qid"), F.lit(False)))
-    return (parsed.where(ok)
-            .select(F.col("qid").alias("id"), "gender", "occupation",
-                    p["labels"][lang]["value"].alias("name"),
-                    p["sitelinks"][site]["title"].alias("wiki_title")))
+    people = parsed.where(ok).select(
+        F.col("qid").alias("id"), "gender", "occupation",
+        p["labels"][lang]["value"].alias("name"),
+        p["sitelinks"][site]["title"].alias("wiki_title"), "_copies")
+    return expand_copies(people)
 
 
 def article_texts(pages: DataFrame) -> DataFrame:
@@ -92,10 +110,14 @@ PEOPLE_COLUMNS = ["id", "gender", "occupation", "name", "wiki_title"]
 
 
 def attach_articles(people: DataFrame, pages: DataFrame) -> DataFrame:
-    """Every (person, non-redirect page) pair with an exactly equal title."""
+    """Every (person, non-redirect page) pair with an exactly equal title.
+
+    Repeated people rows are joined once and repeated afterwards.
+    """
     arts = article_texts(pages)
-    return (people.join(arts, "wiki_title")
-            .select(*PEOPLE_COLUMNS, "page_id", "revision_id", "text"))
+    joined = collapse_copies(people.select(*PEOPLE_COLUMNS)).join(arts, "wiki_title")
+    return expand_copies(joined.select(*PEOPLE_COLUMNS, "page_id", "revision_id", "text",
+                                       "_copies"))
 
 
 def cut_overviews(bios: DataFrame, text: str = "text") -> DataFrame:

@@ -54,9 +54,9 @@ class Build:
     def table(self, name: str) -> DataFrame:
         """A raw table; dictionaries come marked for broadcast when their size allows."""
         df = read_table(self.spark, self.root, name)
-        if name in DICTIONARIES:
-            return F.broadcast(df) if self._small(name) else df
-        return spread(df)
+        if name in DICTIONARIES and self._small(name):
+            return F.broadcast(df)
+        return df
 
     def _small(self, name: str) -> bool:
         if name not in self._sizes:
