@@ -67,9 +67,16 @@ def overview_of(text: Column | str) -> Column:
     return clean_markup(lead_section(text))
 
 
-def strip_punctuation(text: Column | str) -> Column:
-    """Delete non-word characters (ASCII sense) and collapse white space."""
-    return F.regexp_replace(F.regexp_replace(_col(text), NON_WORD, ""), MULTI_SPACE, " ")
+def strip_punctuation(text: Column | str, unicode: bool = False) -> Column:
+    """Delete non-word characters and collapse white space.
+
+    By default word characters are ASCII ``[A-Za-z0-9_]``, so accented
+    letters are deleted too; ``unicode=True`` keeps letters and digits of
+    every script.
+    """
+    flag = "(?U)" if unicode else ""
+    return F.regexp_replace(F.regexp_replace(_col(text), flag + NON_WORD, ""),
+                            flag + MULTI_SPACE, " ")
 
 
 def letter_tokens(text: Column | str) -> Column:

@@ -95,3 +95,18 @@ def matched_split(rows: DataFrame, stratum: list[str], runs: int = 1, seed: int
     ranked = pool.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= F.col("n"))
     split = F.when(F.col("_rn") <= F.col("n_train"), "train").otherwise("test")
     return ranked.select(*cols, "run", split.alias("split"))
+
+
+def split_overlap(drawn: DataFrame, id_col: str = "id", by: list[str] | None = None) -> DataFrame:
+    """Per run (and ``by``): people drawn into both training and test rows.
+
+    A person listed under two occupations is matched in each, so the same
+    person can be trained on and tested on; this counts how often it happens.
+    """
+    by = [*(by or []), "run"]
+    per = drawn.groupBy(*by, id_col).agg(
+        F.max(F.when(F.col("split") == "train", 1).otherwise(0)).alias("_tr"),
+        F.max(F.when(F.col("split") == "test", 1).otherwise(0)).alias("_te"))
+    return per.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("people"),
+        F.sum(F.col("_tr") * F.col("_te")).cast("bigint").alias("in_both"))

@@ -35,6 +35,37 @@ def tag_tokens(docs: DataFrame, tags: DataFrame, keep: list[str],
             .select(*keep, "token", "lemma", "pos", "is_stop"))
 
 
+TAG_SCHEMA = "lemma string, pos string, is_stop boolean"
+
+
+def tag_tokens_with(docs: DataFrame, tagger, keep: list[str],
+                    text: str = "overview") -> DataFrame:
+    """Tag tokens with a caller's tagger instead of the dictionary join.
+
+    ``tagger(tokens: list[str]) -> list[tuple[lemma, pos, is_stop]]`` is called
+    once per document inside ``mapInPandas`` (Arrow batches, one Python
+    worker per task), so a contextual tagger sees whole sentences; it is
+    loaded once per task.  Returns the same columns as :func:`tag_tokens`.
+    """
+    import pandas as pd
+
+    toks = docs.select(*keep, letter_tokens(text).alias("_tokens"))
+    schema = toks.select(*keep).schema.simpleString()[len("struct<"):-1]
+    out_schema = f"{schema}, token string, lemma string, pos string, is_stop boolean"
+
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for rec in pdf.itertuples(index=False):
+                tokens = list(rec[-1]) if rec[-1] is not None else []
+                for tok, tag in zip(tokens, tagger(tokens)):
+                    if tag is not None:
+                        rows.append((*rec[:-1], tok, *tag))
+            yield pd.DataFrame(rows, columns=[*keep, "token", "lemma", "pos", "is_stop"])
+
+    return toks.mapInPandas(run, out_schema)
+
+
 def term_rows(tagged: DataFrame, lexicon_words: DataFrame, neutral: DataFrame,
               keep: list[str], distinct: bool = True) -> DataFrame:
     """Distinct (keep..., pos, term) rows of adjective and noun terms.
@@ -64,10 +95,19 @@ def term_arrays(terms: DataFrame, key: list[str]) -> DataFrame:
         F.sort_array(F.collect_set(F.when(F.col("pos") == NOUN, F.col("term")))).alias("nouns"))
 
 
-def with_lengths(df: DataFrame, col: str = "overview") -> DataFrame:
-    """Add ``text`` (punctuation stripped) and its length in characters ``length``."""
+def text_length(text: str = "text", unit: str = "char") -> "F.Column":
+    """Length of stripped text in characters (``unit='char'``) or in words (``'word'``)."""
+    if unit == "char":
+        return F.char_length(text)
+    if unit == "word":
+        return F.size(F.filter(F.split(F.col(text), r"\s+", -1), lambda w: w != ""))
+    raise ValueError(f"unit must be 'char' or 'word', not {unit!r}")
+
+
+def with_lengths(df: DataFrame, col: str = "overview", unit: str = "char") -> DataFrame:
+    """Add ``text`` (punctuation stripped) and its ``length`` in characters or words."""
     return (df.withColumn("text", strip_punctuation(col))
-            .withColumn("length", F.char_length("text")))
+            .withColumn("length", text_length("text", unit)))
 
 
 def word_tokens(text: str = "text") -> "F.Column":
@@ -85,12 +125,17 @@ def concat_terms(df: DataFrame) -> DataFrame:
     return df.withColumn("words", F.concat("adjectives", "nouns"))
 
 
-def term_density(doc_terms: DataFrame) -> DataFrame:
-    """Distinct (id, gender, overview_len, adjective_len, ratio) with overview_len > 0."""
+def term_density(doc_terms: DataFrame, unit: str = "char") -> DataFrame:
+    """Distinct (id, gender, overview_len, adjective_len, ratio) with overview_len > 0.
+
+    ``overview_len`` counts characters of the stripped overview by default;
+    ``unit='word'`` counts its words instead.
+    """
     d = doc_terms.select(
-        "id", "gender",
-        F.char_length(strip_punctuation("overview")).alias("overview_len"),
+        "id", "gender", strip_punctuation("overview").alias("_t"),
         F.size("adjectives").alias("adjective_len"))
+    d = d.select("id", "gender", text_length("_t", unit).alias("overview_len"),
+                 "adjective_len")
     return (d.where(F.col("overview_len") > 0)
             .withColumn("ratio", F.col("adjective_len") / F.col("overview_len"))
             .distinct())

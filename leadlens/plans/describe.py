@@ -78,13 +78,12 @@ def top_k_coverage(spark: SparkSession, root: str, k: int = TOP_OCCUPATIONS) ->
         F.sum(F.when(F.col("rank") <= k, F.col("people"))).alias(f"top_{k}"),
         F.sum(F.when(F.col("rank") == k + 1, F.col("people"))).alias(f"rank_{k + 1}"),
         F.sum(F.when(F.col("rank") == k + 2, F.col("people"))).alias(f"rank_{k + 2}"))
-    total = counts.agg(F.sum("people").alias("total"))
+    total = counts.agg(F.sum("people")).scalar()
     long = parts.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("part"), F.coalesce(F.col(n), F.lit(0)).alias("people"))
         for n in (f"top_{k}", f"rank_{k + 1}", f"rank_{k + 2}")])).alias("p")).select("p.*")
-    return (long.join(F.broadcast(total), how="left")
-            .select("part", F.col("people").cast("bigint"),
-                    F.try_divide(F.col("people") * 100.0, F.col("total")).alias("pct")))
+    return long.select("part", F.col("people").cast("bigint"),
+                       F.try_divide(F.col("people") * 100.0, total).alias("pct"))
 
 
 def _field_rows(b: Build) -> DataFrame:

@@ -232,6 +232,8 @@ def _coefficient_table(b: Build, coef: DataFrame) -> DataFrame:
 def _bias_model(b: Build, kind: str, runs: int) -> DataFrame:
     res = holdout_runs(b, kind, runs)
     run_table = b.stage(f"runs_{kind}", lambda: res["runs"])
+    b.stage(f"split_overlap_{kind}", lambda: matching.split_overlap(
+        b.stage(f"split_{kind}_{runs}_{SEED}", lambda: None)))
     b.stage(f"coefficients_{kind}_run0", lambda: _coefficient_table(
         b, res["coefficients"].where(F.col("run") == 0).drop("run")))
     b.stage(f"confusion_{kind}_run0", lambda: model.confusion(
@@ -353,11 +355,20 @@ def extreme_terms(spark: SparkSession, root: str, k: int = EXTREMES) -> DataFram
     return model.extremes(_term_weights(Build(spark, root)), k)
 
 
-def _presence(rows: DataFrame, words: str) -> DataFrame:
-    """Per term: rows of each gender holding it (per occurrence) and percentages."""
-    totals = rows.groupBy("gender").agg(F.count(F.lit(1)).alias("_rows"))
-    occ = rows.select("gender", F.explode(words).alias("term")).groupBy("gender", "term") \
-        .agg(F.count(F.lit(1)).alias("count"))
+def _presence(rows: DataFrame, words: str, distinct_people: bool = False) -> DataFrame:
+    """Per term: rows of each gender holding it (per occurrence) and percentages.
+
+    With ``distinct_people`` both counts are of distinct ids instead of
+    person-occupation rows and word occurrences.
+    """
+    if distinct_people:
+        totals = rows.groupBy("gender").agg(F.count_distinct("id").alias("_rows"))
+        occ = rows.select("gender", "id", F.explode(words).alias("term")) \
+            .groupBy("gender", "term").agg(F.count_distinct("id").alias("count"))
+    else:
+        totals = rows.groupBy("gender").agg(F.count(F.lit(1)).alias("_rows"))
+        occ = rows.select("gender", F.explode(words).alias("term")).groupBy("gender", "term") \
+            .agg(F.count(F.lit(1)).alias("count"))
     occ = occ.join(F.broadcast(totals), "gender") \
         .withColumn("pct", F.col("count") * 100.0 / F.col("_rows"))
     piv = occ.groupBy("term").agg(

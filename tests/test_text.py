@@ -84,3 +84,22 @@ def test_terms_neutralised_and_counted_once(spark):
     terms = text.term_rows(tagged, lexicon, neutral, ["id", "gender"])
     got = sorted((r.id, r.pos, r.term) for r in terms.collect())
     assert got == [("Q1", "ADJ", "Famous"), ("Q1", "NOUN", "actor"), ("Q2", "ADJ", "famous")]
+
+
+def test_unicode_strip_and_word_unit(spark):
+    df = spark.createDataFrame([("Zoë, a_b!  c", " one  two three ")], "o string, t string")
+    r = df.select(strip_punctuation("o", unicode=True).alias("u"),
+                  text.text_length("t", "word").alias("w"),
+                  text.text_length("t", "char").alias("c")).first()
+    assert (r.u, r.w, r.c) == ("Zoë a_b c", 3, 16)
+
+
+def test_caller_tagger_path(spark):
+    # a made-up tagger: words ending in 'ous' are adjectives, the rest nouns
+    def tagger(tokens):
+        return [(t.lower(), "ADJ" if t.endswith("ous") else "NOUN", False) for t in tokens]
+    docs = spark.createDataFrame([("Q1", "A famous actor"), ("Q2", None)],
+                                 "id string, overview string")
+    got = sorted((r.id, r.token, r.pos) for r in
+                 text.tag_tokens_with(docs, tagger, ["id"]).collect())
+    assert got == [("Q1", "A", "NOUN"), ("Q1", "actor", "NOUN"), ("Q1", "famous", "ADJ")]
