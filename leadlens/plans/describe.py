@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadlens import FEMALE, MALE
 from leadlens.operators import enrich, stats, text
-from leadlens.operators.records import explode_strata, first_listed
+from leadlens.operators.records import first_listed
 from leadlens.operators.vocabulary import top_k, top_terms
 from leadlens.plans.build import TERM_CTES, TOP_OCCUPATIONS, Build, sql_with
 
