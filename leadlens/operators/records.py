@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadlens import FEMALE, MALE
 from leadlens.functions.hashing import uniform
 from leadlens.functions.lists import split_terminated
-from leadlens.functions.wikitext import overview_of
+from leadlens.functions.wikitext import clean_markup, lead_section, overview_of
 
 # The parts of an entity payload the build reads.
 ENTITY_SCHEMA = ("id string, redirect string, labels map<string, struct<value: string>>, "
@@ -120,15 +120,30 @@ def attach_articles(people: DataFrame, pages: DataFrame) -> DataFrame:
                                        "_copies"))
 
 
-def cut_overviews(bios: DataFrame, text: str = "text") -> DataFrame:
+def attach_leads(people: DataFrame, pages: DataFrame) -> DataFrame:
+    """Like :func:`attach_articles`, but carrying only each article's lead as ``text``.
+
+    The lead is cut on the article side before the join, so the shuffle moves
+    leads rather than whole articles; cleaning then gives the same overviews.
+    """
+    arts = article_texts(pages).withColumn("text", lead_section("text"))
+    joined = collapse_copies(people.select(*PEOPLE_COLUMNS)).join(arts, "wiki_title")
+    return expand_copies(joined.select(*PEOPLE_COLUMNS, "page_id", "revision_id", "text",
+                                       "_copies"))
+
+
+def cut_overviews(bios: DataFrame, text: str = "text", is_lead: bool = False) -> DataFrame:
     """Replace ``text`` by the cleaned lead ``overview``; drop null and '' overviews.
 
+    With ``is_lead`` the text is already cut to its lead (see :func:`attach_leads`).
+
     The cleaning is evaluated once per row: the overview is wrapped in a
     one-element array, filtered there and exploded, so no separate filter on
     it can be pushed below (and recompute) the rewrites.
     """
     cols = [c for c in bios.columns if c != text]
-    kept = F.filter(F.array(overview_of(text)), lambda o: o.isNotNull() & (o != ""))
+    cleaned = clean_markup(text) if is_lead else overview_of(text)
+    kept = F.filter(F.array(cleaned), lambda o: o.isNotNull() & (o != ""))
     return bios.select(*cols, F.explode(kept).alias("overview"))
 
 

@@ -101,8 +101,11 @@ class Build:
         return records.cut_overviews(b)
 
     def corpus_plan(self, overviews: DataFrame | None = None) -> DataFrame:
-        o = overviews if overviews is not None else self.overviews_plan()
-        return records.select_two_genders(o)
+        """The corpus as one plan; from raw tables the leads are cut before the article join."""
+        if overviews is None:
+            leads = records.attach_leads(self.people_plan(), self.table("article_pages"))
+            overviews = records.cut_overviews(leads, is_lead=True)
+        return records.select_two_genders(overviews)
 
     # -- materialised stages --------------------------------------------
     def index(self) -> DataFrame:
