@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,12 +148,17 @@ def _newton(weights: dict[str, np.ndarray]):
 
 def fit_logistic(rows: DataFrame, dims: Callable[[str], int], c: float = 1.0, key: str = "key",
                  features: str = "features", label: str = "label", max_iter: int = 60,
-                 tol: float = 1e-8) -> dict[str, np.ndarray]:
+                 tol: float = 1e-8, cut_lineage: bool = True) -> dict[str, np.ndarray]:
     """Fit one L2 logistic regression per ``key``; returns key -> [w_0..w_{d-1}, b].
 
     ``dims(key)`` is the vocabulary size of that model.  Convergence: the
     largest gradient component is at most ``tol`` times that at zero weights
     (and at least 1).
+
+    The rows are read once per iteration.  With ``cut_lineage`` they are first
+    checkpointed to the shared folder; callers whose rows come straight from
+    a written table pass ``False`` and the rows are only persisted, since a
+    lost partition is then re-read from that table.
     """
     spark = rows.sparkSession
     data = rows.select(F.col(key).cast("string").alias("key"), F.col(features).alias("f"),
@@ -162,7 +168,8 @@ def fit_logistic(rows: DataFrame, dims: Callable[[str], int], c: float = 1.0, ke
     salts = max(1, math.ceil(max(sizes.values(), default=1) / ROWS_PER_TASK))
     parts = max(1, min(len(sizes) * salts, 2 * spark.sparkContext.defaultParallelism))
     salt = F.pmod(F.xxhash64("key", "f", "y"), F.lit(salts)) if salts > 1 else F.lit(0)
-    data = checkpointed(data.repartition(parts, "key", salt))
+    data = data.repartition(parts, "key", salt)
+    data = checkpointed(data) if cut_lineage else data.persist(StorageLevel.MEMORY_AND_DISK)
     state = {k: _KeyState(dim=dims(k), w=np.zeros(dims(k) + 1)) for k in sizes}
     for it in range(max_iter):
         live = {k: s.w for k, s in state.items() if not s.done}
@@ -177,6 +184,8 @@ def fit_logistic(rows: DataFrame, dims: Callable[[str], int], c: float = 1.0, ke
             _advance(state[r["key"]], r["obj"], r["gnorm"], r["gdot"], np.asarray(r["step"]), tol)
         log.info("newton iteration %d: %d models in %.2fs", it, len(live),
                  time.perf_counter() - started)
+    if not cut_lineage:
+        data.unpersist()
     return {k: (s.w_acc if s.w_acc is not None else s.w) for k, s in state.items()}
 
 

@@ -67,6 +67,10 @@ class Build:
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
 
+    def has(self, name: str) -> bool:
+        """True when stage ``name`` is loaded, or written and readable on resume."""
+        return name in self._stages or (self.resume and stage_done(self.spark, self.path(name)))
+
     def stage(self, name: str, make: Callable[[], DataFrame],
               wide: bool = False) -> DataFrame:
         """Write ``make()`` as stage ``name`` once, then read it back from the table.

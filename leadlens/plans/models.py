@@ -192,13 +192,13 @@ def holdout_runs(b: Build, kind: str, runs: int = RUNS, seed: int = SEED,
     def dim_of(key: str) -> int:
         return vocab_dims["\u001f".join(key.split("\u001f")[:-1]) if keys else "all"]
 
-    fitted = model.fit_logistic(drawn.where(F.col("split") == "train"), dim_of, c=c)
+    fitted = model.fit_logistic(drawn.where(F.col("split") == "train"), dim_of, c=c,
+                                cut_lineage=False)
     wrows = [(*parts_of(k), [float(x) for x in v[:-1]], float(v[-1]))
              for k, v in fitted.items()]
     schema = ", ".join([*(f"{k} string" for k in keys), "run int", "w array<double>",
                         "b double"])
     weights = b.spark.createDataFrame(wrows, schema)
-    weights = b.stage(f"weights_{kind}_{runs}_{seed}", lambda: weights)
     scored = model.score(drawn.where(F.col("split") == "test"), weights, mkey)
     metrics = model.accuracy_auc(scored, mkey)
     sizes = drawn.groupBy(*mkey).agg(
@@ -210,7 +210,8 @@ def holdout_runs(b: Build, kind: str, runs: int = RUNS, seed: int = SEED,
         vocab, [*keys, "idx"]).select(*mkey, "term", "coefficient")
     intercept = weights.select(*mkey, F.lit(model.INTERCEPT).alias("term"),
                                F.col("b").alias("coefficient"))
-    return {"runs": run_table, "coefficients": coef.unionByName(intercept), "scored": scored}
+    return {"runs": run_table, "coefficients": coef.unionByName(intercept), "scored": scored,
+            "drawn": drawn}
 
 
 def _summary(runs: DataFrame, by: list[str]) -> DataFrame:
@@ -228,19 +229,44 @@ def _coefficient_table(b: Build, coef: DataFrame) -> DataFrame:
     return ann.select("term", "rank", "coefficient", "strength", "subj")
 
 
+def _lazy_holdout(b: Build, kind: str, runs: int):
+    """A function giving ``holdout_runs(b, kind, runs)``, computed on first call only.
+
+    Stages read back by a resumed build never call it, so a resumed study
+    does not refit models whose results are already written.
+    """
+    memo: dict[str, dict[str, DataFrame]] = {}
+
+    def get() -> dict[str, DataFrame]:
+        if "res" not in memo:
+            memo["res"] = holdout_runs(b, kind, runs)
+        return memo["res"]
+    return get
+
+
 def _bias_model(b: Build, kind: str, runs: int) -> DataFrame:
-    res = holdout_runs(b, kind, runs)
-    run_table = b.stage(f"runs_{kind}", lambda: res["runs"])
-    b.stage(f"split_overlap_{kind}", lambda: matching.split_overlap(
-        b.stage(f"split_{kind}_{runs}_{SEED}", lambda: None)))
+    res = _lazy_holdout(b, kind, runs)
+    run_table = b.stage(f"runs_{kind}", lambda: res()["runs"])
+    split_name = f"split_{kind}_{runs}_{SEED}"
+
+    def overlap() -> DataFrame:
+        if not b.has(split_name):
+            res()
+        return matching.split_overlap(b.stage(split_name, lambda: res()["drawn"]))
+    b.stage(f"split_overlap_{kind}", overlap)
     b.stage(f"coefficients_{kind}_run0", lambda: _coefficient_table(
-        b, res["coefficients"].where(F.col("run") == 0).drop("run")))
+        b, res()["coefficients"].where(F.col("run") == 0).drop("run")))
     b.stage(f"confusion_{kind}_run0", lambda: model.confusion(
-        res["scored"].where(F.col("run") == 0)))
+        res()["scored"].where(F.col("run") == 0)))
     b.stage(f"summary_{kind}", lambda: _summary(run_table, []))
     return run_table
 
 
+def _field_runs(b: Build, runs: int) -> DataFrame:
+    res = _lazy_holdout(b, "fields", runs)
+    return b.stage("runs_fields", lambda: res()["runs"])
+
+
 def adjective_bias_model(spark: SparkSession, root: str, runs: int = RUNS) -> DataFrame:
     """50 matched holdouts predicting gender from lexicon adjectives: size, accuracy, AUC."""
     return _bias_model(Build(spark, root), "adjectives", runs).select(
@@ -255,9 +281,7 @@ def mixed_bias_model(spark: SparkSession, root: str, runs: int = RUNS) -> DataFr
 
 def field_bias_model(spark: SparkSession, root: str, runs: int = RUNS) -> DataFrame:
     """The adjective holdouts within each occupation field, every field's runs fitted together."""
-    b = Build(spark, root)
-    res = holdout_runs(b, "fields", runs)
-    return b.stage("runs_fields", lambda: res["runs"]).select(
+    return _field_runs(Build(spark, root), runs).select(
         "field", "run", "n_train", "n_test", "accuracy", "auc")
 
 
@@ -280,8 +304,7 @@ def metric_summary_of(b: Build, runs: int = RUNS) -> DataFrame:
         F.lit("adjectives").alias("model"), F.lit("all").alias("field"), "accuracy", "auc")
     mixed = _bias_model(b, "mixed", runs).select(
         F.lit("mixed").alias("model"), F.lit("all").alias("field"), "accuracy", "auc")
-    res = holdout_runs(b, "fields", runs)
-    fields = b.stage("runs_fields", lambda: res["runs"]).select(
+    fields = _field_runs(b, runs).select(
         F.lit("adjectives").alias("model"), "field", "accuracy", "auc")
     return _summary(adj.unionByName(mixed).unionByName(fields), ["model", "field"])
 
@@ -293,9 +316,7 @@ def metric_summary(spark: SparkSession, root: str, runs: int = RUNS) -> DataFram
 
 def metric_box_stats(spark: SparkSession, root: str, runs: int = RUNS) -> DataFrame:
     """Box-plot numbers of the per-field holdout metrics."""
-    b = Build(spark, root)
-    res = holdout_runs(b, "fields", runs)
-    run_table = b.stage("runs_fields", lambda: res["runs"])
+    run_table = _field_runs(Build(spark, root), runs)
     long = run_table.select("field", F.explode(F.array(
         F.struct(F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value")),
         F.struct(F.lit("auc").alias("metric"), F.col("auc").alias("value")))).alias("m")
