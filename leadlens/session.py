@@ -47,10 +47,12 @@ def spread(df: DataFrame) -> DataFrame:
     task, is redistributed round-robin so per-row work (regexes, JSON
     parsing, tagging) runs on every core.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view keep the scan's partitions
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def file_bytes(spark: SparkSession, path: str) -> int:
