@@ -68,20 +68,25 @@ def term_count_stream(spark: SparkSession, corpus_path: str, tags: DataFrame,
 def run_term_count_stream(spark: SparkSession, corpus_path: str, tags: DataFrame,
                           lexicon: DataFrame, neutral: DataFrame, out_path: str,
                           checkpoint: str, max_files: int | None = None) -> DataFrame:
-    """Keep ``out_path`` holding the current counts; return the latest counts.
+    """Keep ``out_path`` up to date with the counts; return the current counts.
 
-    Each micro-batch writes the complete counts under ``batch=<id>``; a
-    replayed batch overwrites its own folder, so the newest folder is always
-    a consistent snapshot.
+    Each micro-batch writes only the counts it changed, under ``batch=<id>``
+    (a replayed batch overwrites its own folder), so a batch costs what it
+    changed rather than the whole table.  The current count of a term is the
+    one from the latest batch that changed it.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
     q = (term_count_stream(spark, corpus_path, tags, lexicon, neutral, max_files)
-         .writeStream.outputMode("complete").foreachBatch(publish)
+         .writeStream.outputMode("update").foreachBatch(publish)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    snapshots = spark.read.parquet(out_path)
-    latest = snapshots.agg(F.max("batch")).scalar()
-    return snapshots.where(F.col("batch") == latest).drop("batch").select(
-        "gender", "pos", "term", F.col("count").cast("bigint"))
+    return current_term_counts(spark, out_path)
+
+
+def current_term_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The latest count of every (gender, pos, term) written by the term-count stream."""
+    changes = spark.read.parquet(out_path)
+    return changes.groupBy("gender", "pos", "term").agg(
+        F.max_by("count", "batch").cast("bigint").alias("count"))
