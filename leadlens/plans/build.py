@@ -71,6 +71,12 @@ class Build:
         """True when stage ``name`` is loaded, or written and readable on resume."""
         return name in self._stages or (self.resume and stage_done(self.spark, self.path(name)))
 
+    def read(self, name: str) -> DataFrame:
+        """A stage this build has already written (or can resume); error if there is none."""
+        if not self.has(name):
+            raise KeyError(f"stage {name!r} has not been written in {self.out}")
+        return self.stage(name, lambda: None)
+
     def stage(self, name: str, make: Callable[[], DataFrame],
               wide: bool = False) -> DataFrame:
         """Write ``make()`` as stage ``name`` once, then read it back from the table.

@@ -58,9 +58,9 @@ def test_fit_is_at_the_optimum(spark):
     b = Build(spark, data_dir(ROOT))
     res = models.holdout_runs(b, "adjectives", runs=1)
     coef = {r.term: r.coefficient for r in res["coefficients"].collect()}
-    vocab = sorted(r.term for r in b.stage("vocab_adjectives", lambda: None).collect())
+    vocab = sorted(r.term for r in b.read("vocab_adjectives").collect())
     w = np.array([coef[t] for t in vocab] + [coef[model.INTERCEPT]])
-    train = b.stage("split_adjectives_1_0", lambda: None).where(F.col("split") == "train")
+    train = b.read("split_adjectives_1_0").where(F.col("split") == "train")
     x, y = [], []
     for r in train.select("features", "label").collect():
         row = np.zeros(len(vocab) + 1)
