@@ -77,21 +77,15 @@ class Build:
             raise KeyError(f"stage {name!r} has not been written in {self.out}")
         return self.stage(name, lambda: None)
 
-    def stage(self, name: str, make: Callable[[], DataFrame],
-              wide: bool = False) -> DataFrame:
-        """Write ``make()`` as stage ``name`` once, then read it back from the table.
-
-        ``wide`` marks stages that feed heavy per-row work; they are read back
-        spread over all cores when the written table has few files.
-        """
+    def stage(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """Write ``make()`` as stage ``name`` once, then read it back from the table."""
         if name not in self._stages:
             p = self.path(name)
             if not (self.resume and stage_done(self.spark, p)):
                 started = time.perf_counter()
                 write_stage(make(), p)
                 log.info("stage %s written in %.2fs", name, time.perf_counter() - started)
-            df = read_stage(self.spark, p)
-            self._stages[name] = spread(df) if wide else df
+            self._stages[name] = read_stage(self.spark, p)
         return self._stages[name]
 
     # -- dataset steps (lazy plans) ------------------------------------
@@ -133,8 +127,8 @@ class Build:
     def corpus(self) -> DataFrame:
         """The two-gender corpus (six columns)."""
         if self.staged:
-            return self.stage("corpus", lambda: self.corpus_plan(self.overviews()), wide=True)
-        return self.stage("corpus", self.corpus_plan, wide=True)
+            return self.stage("corpus", lambda: self.corpus_plan(self.overviews()))
+        return self.stage("corpus", self.corpus_plan)
 
     def write_corpus_by_gender(self) -> str:
         p = self.path("corpus_by_gender")
@@ -150,7 +144,9 @@ class Build:
         and the per-document term arrays.
         """
         def make() -> DataFrame:
-            docs = text.overview_key(self.corpus())
+            # tagging is the heaviest per-row work before the next shuffle, so the
+            # corpus is spread over all cores first when its table has few files
+            docs = text.overview_key(spread(self.corpus()))
             keep = ["id", "gender", "okey1", "okey2"]
             tagged = text.tag_tokens(docs, self.table("word_tags"), keep)
             return text.term_rows(tagged, self.table("subjectivity_lexicon"),
@@ -172,7 +168,7 @@ class Build:
             docs = text.overview_key(self.corpus().distinct())
             return (docs.join(arrays, ["okey1", "okey2"])
                     .select(*CORPUS_COLUMNS, "adjectives", "nouns"))
-        return self.stage("doc_terms", make, wide=True)
+        return self.stage("doc_terms", make)
 
     # -- occupations and model rows ------------------------------------
     def occupation_rows(self) -> DataFrame:
@@ -196,7 +192,7 @@ class Build:
                 self.doc_terms().select("id", "gender", "occupation", "adjectives", "nouns"))
             return rows.join(top, "occupation", "left_semi").select(
                 "id", "gender", "occupation", "adjectives", "nouns")
-        return self.stage(f"model_rows_{k}", make, wide=True)
+        return self.stage(f"model_rows_{k}", make)
 
     def gender_labels(self) -> DataFrame:
         return self.table("gender_labels").select(
