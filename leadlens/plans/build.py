@@ -319,7 +319,7 @@ occ_rows AS (
 ),
 occ_counts AS (SELECT occupation, count(DISTINCT id) AS people FROM occ_rows GROUP BY occupation),
 top_occ AS (
-  SELECT row_number() OVER (ORDER BY people DESC, occupation) AS rank, occupation, people
+  SELECT (row_number() OVER (ORDER BY people DESC, occupation))::INTEGER AS rank, occupation, people
   FROM occ_counts QUALIFY rank <= 100
 ),
 model_rows AS (

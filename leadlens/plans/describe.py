@@ -306,14 +306,14 @@ _STRIP = (r"regexp_replace(regexp_replace({c}, '[^A-Za-z0-9_ \t\n\x0B\f\r]', '',
           r"'[ \t\n\x0B\f\r]{{2,}}', ' ', 'g')")
 _DESCRIBE_CTES = TERM_CTES + f""",
 lens AS (SELECT id, gender, {_STRIP.format(c='overview')} AS text FROM corpus),
-lens2 AS (SELECT id, gender, text, length(text) AS length FROM lens),
+lens2 AS (SELECT id, gender, text, length(text)::INTEGER AS length FROM lens),
 labelled_counts AS (
   SELECT coalesce(g.label, 'other') AS gender, t.pos, t.term, t.count
   FROM term_counts t LEFT JOIN glabel g ON t.gender = g.code
 ),
 dens AS (
-  SELECT DISTINCT id, gender, length({_STRIP.format(c='overview')}) AS overview_len,
-         len(adjectives) AS adjective_len FROM doc_terms
+  SELECT DISTINCT id, gender, length({_STRIP.format(c='overview')})::INTEGER AS overview_len,
+         len(adjectives)::INTEGER AS adjective_len FROM doc_terms
 ),
 dens_pct AS (
   SELECT coalesce(g.label, 'other') AS gender, 100.0 * adjective_len / overview_len AS pct
@@ -330,14 +330,14 @@ breakdown AS (
   SELECT c.gender,
          CASE WHEN coalesce(l.strength, '') = '' THEN 'None' ELSE l.strength END AS strength,
          CASE WHEN coalesce(l.subj, '') = '' THEN 'None' ELSE l.subj END AS subjectivity,
-         sum(c.count) AS count
+         sum(c.count)::BIGINT AS count
   FROM labelled_counts c LEFT JOIN lex l ON c.term = l.word WHERE c.pos = 'ADJ'
   GROUP BY ALL
 ),
 shared AS (
   SELECT strength, subjectivity,
-         sum(count) FILTER (WHERE gender = 'female') AS female,
-         sum(count) FILTER (WHERE gender = 'male') AS male
+         (sum(count) FILTER (WHERE gender = 'female'))::BIGINT AS female,
+         (sum(count) FILTER (WHERE gender = 'male'))::BIGINT AS male
   FROM breakdown GROUP BY strength, subjectivity
   HAVING female IS NOT NULL AND male IS NOT NULL
 )"""
@@ -373,7 +373,7 @@ SELECT gender[1] AS code, count(*) AS count FROM overviews GROUP BY 1""")
 GENDER_SHARES_SQL = sql_with(TERM_CTES, """,
 codes AS (SELECT gender[1] AS code, count(*) AS count FROM overviews GROUP BY 1),
 folded AS (
-  SELECT coalesce(g.label, 'other') AS gender, sum(c.count) AS count
+  SELECT coalesce(g.label, 'other') AS gender, sum(c.count)::BIGINT AS count
   FROM codes c LEFT JOIN glabel g ON c.code = g.code GROUP BY 1
 )
 SELECT gender, count, 100.0 * count / sum(count) OVER () AS pct FROM folded""")
@@ -393,7 +393,7 @@ parts AS (
   UNION ALL SELECT 'rank_101', coalesce(sum(people) FILTER (WHERE rank = 101), 0) FROM r
   UNION ALL SELECT 'rank_102', coalesce(sum(people) FILTER (WHERE rank = 102), 0) FROM r
 )
-SELECT part, people, 100.0 * people / total AS pct FROM parts, t""")
+SELECT part, people::BIGINT AS people, 100.0 * people / total AS pct FROM parts, t""")
 ASSIGN_FIELDS_SQL = sql_with(_DESCRIBE_CTES, "SELECT * FROM fields")
 FIELD_DISTRIBUTION_SQL = sql_with(_DESCRIBE_CTES, """,
 p AS (SELECT field, count(DISTINCT id) AS people FROM fields WHERE field <> 'other' GROUP BY 1)
@@ -406,7 +406,7 @@ FROM fields WHERE field <> 'other' GROUP BY field""")
 OVERVIEW_LENGTHS_SQL = sql_with(_DESCRIBE_CTES, "SELECT id, gender, text, length FROM lens2")
 OVERVIEW_LENGTH_SUMMARY_SQL = sql_with(_DESCRIBE_CTES, """,
 d AS (SELECT DISTINCT id, length FROM lens2 WHERE length > 0)
-SELECT count(*) AS pairs, min(length) AS min_length, max(length) AS max_length,
+SELECT count(*) AS pairs, min(length)::INTEGER AS min_length, max(length)::INTEGER AS max_length,
        avg(length) AS mean_length, median(length) AS median_length FROM d""")
 LENGTH_BY_GENDER_SQL = sql_with(_DESCRIBE_CTES, """
 SELECT coalesce(g.label, 'other') AS gender, count(*) AS rows, avg(length) AS mean_length,
@@ -416,17 +416,17 @@ LENGTH_HISTOGRAM_SQL = sql_with(_DESCRIBE_CTES + _hist_sql(
     "SELECT DISTINCT id, length::DOUBLE AS v FROM lens2 WHERE length > 0", 20, None), "")
 TOP_ADJECTIVES_SUBJECTIVITY_SQL = sql_with(_DESCRIBE_CTES, """,
 r AS (
-  SELECT gender, row_number() OVER (PARTITION BY gender ORDER BY count DESC, term) AS rank,
+  SELECT gender, (row_number() OVER (PARTITION BY gender ORDER BY count DESC, term))::INTEGER AS rank,
          term, count FROM labelled_counts WHERE pos = 'ADJ' QUALIFY rank <= 100
 )
 SELECT r.gender, r.rank, r.term, r.count, l.subj AS subjectivity, l.strength
 FROM r LEFT JOIN lex l ON r.term = l.word""")
 TOP_NOUNS_SQL = sql_with(_DESCRIBE_CTES, """
-SELECT gender, row_number() OVER (PARTITION BY gender ORDER BY count DESC, term) AS rank,
+SELECT gender, (row_number() OVER (PARTITION BY gender ORDER BY count DESC, term))::INTEGER AS rank,
        term, count FROM labelled_counts WHERE pos = 'NOUN' QUALIFY rank <= 100""")
 CLOUD_WEIGHTS_SQL = sql_with(_DESCRIBE_CTES, """,
 r AS (
-  SELECT gender, row_number() OVER (PARTITION BY gender ORDER BY count DESC, term) AS rank,
+  SELECT gender, (row_number() OVER (PARTITION BY gender ORDER BY count DESC, term))::INTEGER AS rank,
          term, count FROM labelled_counts WHERE pos = 'ADJ' QUALIFY rank <= 500
 )
 SELECT r.gender, r.rank, r.term, r.count, r.count / max(r.count) OVER (PARTITION BY r.gender) AS weight,
@@ -462,6 +462,6 @@ dims AS (
   UNION ALL
   SELECT gender, 'strength', strength, sum(count) FROM long GROUP BY ALL
 )
-SELECT gender, dimension, value, count,
+SELECT gender, dimension, value, count::BIGINT AS count,
        100.0 * count / sum(count) OVER (PARTITION BY gender, dimension) AS pct
 FROM dims""")

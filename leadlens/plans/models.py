@@ -497,10 +497,10 @@ def _sql_weights(vocab: str) -> str:
 
 def _sql_extremes(weights: str) -> str:
     return f"""
-SELECT * FROM (SELECT 'high' AS side, row_number() OVER (ORDER BY weight DESC, term) AS rank,
+SELECT * FROM (SELECT 'high' AS side, (row_number() OVER (ORDER BY weight DESC, term))::INTEGER AS rank,
                       term, weight FROM {weights} QUALIFY rank <= 5)
 UNION ALL
-SELECT * FROM (SELECT 'low' AS side, row_number() OVER (ORDER BY weight, term) AS rank,
+SELECT * FROM (SELECT 'low' AS side, (row_number() OVER (ORDER BY weight, term))::INTEGER AS rank,
                       term, weight FROM {weights} QUALIFY rank <= 5)"""
 
 
@@ -608,8 +608,8 @@ FIELD_TERM_FREQUENCY_SQL = sql_with(_MODEL_CTES, "SELECT * FROM ftf")
 FIELD_VOCABULARY_SQL = sql_with(_MODEL_CTES, "SELECT * FROM field_vocab")
 ENCODE_TERMS_SQL = sql_with(_MODEL_CTES, """
 SELECT r.id, r.gender, r.occupation, CASE WHEN r.gender = 'Q6581072' THEN 1 ELSE 0 END AS label,
-       coalesce((SELECT list_sort(list(v.idx)) FROM unnest(r.adjectives) u(t)
-                 JOIN adj_vocab v ON v.term = u.t), []) AS features
+       coalesce((SELECT list_sort(list(v.idx::INTEGER)) FROM unnest(r.adjectives) u(t)
+                 JOIN adj_vocab v ON v.term = u.t), [])::INTEGER[] AS features
 FROM model_rows r""")
 SPLIT_SIZES_SQL = sql_with(_MODEL_CTES, """,
 c AS (
@@ -629,7 +629,7 @@ FROM (VALUES (0), (1)) a(actual) CROSS JOIN (VALUES (0), (1)) p(predicted)
 LEFT JOIN scored2 s ON s.label = a.actual AND s.prediction = p.predicted
 GROUP BY ALL""")
 TEST_METRICS_SQL = sql_with(_MODEL_CTES, """
-SELECT count(*) AS rows, sum(label) AS positives,
+SELECT count(*) AS rows, sum(label)::BIGINT AS positives,
        avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS accuracy,
        (SELECT avg(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0.0 END)
         FROM scored2 p, scored2 n WHERE p.label = 1 AND n.label = 0) AS auc
@@ -652,5 +652,5 @@ grid AS (SELECT s.side, c.category FROM (VALUES ('female'), ('male')) s(side),
          (SELECT DISTINCT category FROM topic_words) c),
 sc AS (SELECT g.side, g.category, coalesce(h.h, 0) / z.n AS score
        FROM grid g LEFT JOIN hits h USING (side, category) LEFT JOIN sizes z USING (side))
-SELECT side, row_number() OVER (PARTITION BY side ORDER BY score DESC NULLS LAST, category) AS rank,
+SELECT side, (row_number() OVER (PARTITION BY side ORDER BY score DESC NULLS LAST, category))::INTEGER AS rank,
        category, score FROM sc QUALIFY rank <= 10""")

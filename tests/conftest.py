@@ -71,8 +71,23 @@ def sql_rows(scale, sql, columns):
     return Counter(tuple(_norm(row[i]) for i in idx) for row in res.fetchall())
 
 
+SQL_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE", "string": "VARCHAR",
+             "boolean": "BOOLEAN", "array<string>": "VARCHAR[]", "array<int>": "INTEGER[]",
+             "timestamp": "TIMESTAMP WITH TIME ZONE"}
+
+
+def assert_same_types(df, scale, sql):
+    rel = duck(scale).sql(sql)
+    got = dict(zip(rel.columns, [str(t) for t in rel.types]))
+    want = {f.name: SQL_TYPES.get(f.dataType.simpleString(), f.dataType.simpleString())
+            for f in df.schema.fields}
+    assert got == want
+
+
 def assert_same(df, scale, sql, columns=None):
     columns = columns or df.columns
+    if columns == df.columns:
+        assert_same_types(df, scale, sql)
     got, want = spark_rows(df, columns), sql_rows(scale, sql, columns)
     missing, extra = want - got, got - want
     assert not missing and not extra, (
