@@ -219,12 +219,6 @@ def _advance(s: _KeyState, obj: float, gnorm: float, gdot: float, step: np.ndarr
         s.w = s.w_acc - s.t * s.step_acc
 
 
-def weights_table(spark, fitted: dict[str, np.ndarray]) -> DataFrame:
-    """(key, w array<double>, b double) of fitted models."""
-    rows = [(k, [float(x) for x in v[:-1]], float(v[-1])) for k, v in fitted.items()]
-    return spark.createDataFrame(rows, "key string, w array<double>, b double")
-
-
 # -- scoring and metrics ----------------------------------------------------
 def score(rows: DataFrame, weights: DataFrame, keys: list[str] | None = None,
           features: str = "features") -> DataFrame:

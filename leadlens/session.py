@@ -7,12 +7,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Dictionaries (tags, lexicon, labels, ...) are broadcast to every task only
-# after a count shows they have at most this many rows; larger ones are
-# joined with a shuffle instead.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, under which stages go."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -28,17 +22,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows.
-
-    The count stops at ``max_rows + 1`` rows, so checking a large table is
-    cheap; a table above the bound is returned unmarked and joins by shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread ``df`` over the cluster when its scan yields fewer partitions than cores.
 
