@@ -6,9 +6,9 @@ where either part is empty are skipped.  Each group then gives ``n_train``
 rows to training and ``n_test`` other rows to testing, drawn without
 replacement; the rest of the larger group is left out.
 
-Draws rank rows by a hash of (seed, run, stratum, row, copy number), so a
-draw is reproducible whatever the partitioning, and many runs are drawn in
-one job.  Before ranking, each (run, stratum, group) keeps only rows whose
+Draws rank rows by a hash of (seed, run, row key), where the row key hashes
+the stratum, the row and its copy number once; a draw is reproducible
+whatever the partitioning, and many runs are drawn in one job.  Before ranking, each (run, stratum, group) keeps only rows whose
 hash falls below a threshold sized to leave about ``n + 10 sqrt(n) + 10``
 candidates; a group left with fewer than ``n`` candidates is ranked over all
 its rows instead, so the result is always exact.  This keeps a huge group
@@ -68,12 +68,12 @@ def matched_split(rows: DataFrame, stratum: list[str], runs: int = 1, seed: int
     sized = numbered.join(plan, stratum)
     size = F.when(F.col(group) == groups[0], F.col("size_a")).otherwise(F.col("size_b"))
     keep_share = F.least(F.lit(1.0), (F.col("n") + margin * F.sqrt("n") + margin) / size)
-    per_run = (sized.withColumn("_share", keep_share)
+    # each row is hashed once into a row key; a run's draw hashes (seed, run, key)
+    row_key = F.xxhash64(*[F.col(c) for c in stratum],
+                         *[F.col(c) for c in cols if c not in stratum], F.col("copy_no"))
+    per_run = (sized.withColumn("_share", keep_share).withColumn("_rk", row_key)
                .withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))))
-               .withColumn("_u", uniform(F.lit(seed), F.col("run"),
-                                         *[F.col(c) for c in stratum],
-                                         *[F.col(c) for c in cols if c not in stratum],
-                                         F.col("copy_no"))))
+               .withColumn("_u", uniform(F.lit(seed), F.col("run"), F.col("_rk"))))
     gkeys = ["run", *stratum, group]
     cand = per_run.where(F.col("_u") < F.col("_share"))
     # Candidate counts per (run, stratum, group) are small (runs x strata x 2
@@ -90,7 +90,8 @@ def matched_split(rows: DataFrame, stratum: list[str], runs: int = 1, seed: int
         pool = cand.unionByName(refill)
     else:
         pool = cand
-    order = [F.col("_u"), *[F.col(c) for c in cols if c not in stratum], F.col("copy_no")]
+    order = [F.col("_u"), F.col("_rk"), *[F.col(c) for c in cols if c not in stratum],
+             F.col("copy_no")]
     w = Window.partitionBy(*gkeys).orderBy(*order)
     ranked = pool.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= F.col("n"))
     split = F.when(F.col("_rn") <= F.col("n_train"), "train").otherwise("test")
