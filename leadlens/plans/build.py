@@ -184,15 +184,34 @@ class Build:
         from leadlens.operators.vocabulary import top_k
         return top_k(self.occupation_counts(), k, [F.desc("people"), F.asc("occupation")])
 
-    def model_rows(self, k: int = TOP_OCCUPATIONS) -> DataFrame:
-        """(id, gender, occupation, adjectives, nouns) rows in the top-k occupations."""
+    def model_rows(self, k: int = TOP_OCCUPATIONS, one_per_person: bool = False) -> DataFrame:
+        """(id, gender, occupation, adjectives, nouns) rows in the top-k occupations.
+
+        By default a row per listed top occupation, so a person with two of them
+        appears in both strata.  With ``one_per_person`` each person gives one row:
+        the first listed top occupation of one of its biographies, so a person can
+        never be trained and tested on at once.
+        """
         def make() -> DataFrame:
+            terms = self.doc_terms().select("id", "gender", "occupation", "adjectives", "nouns")
+            if one_per_person:
+                # the k top codes are bounded by construction and travel as a literal
+                top = F.lit([r.occupation for r in self.top_occupations(k).collect()])
+                listed = F.filter("occupation", lambda x: F.array_contains(
+                    top.cast("array<string>"), x))
+                rows = (terms.withColumn("occupation", F.try_element_at(listed, F.lit(1)))
+                        .where(F.col("occupation").isNotNull()))
+                # one row per person: the one whose content hashes lowest (combined
+                # map-side, so a person with very many rows costs no more)
+                content = ["gender", "occupation", "adjectives", "nouns"]
+                chosen = F.min_by(F.struct(*content), F.xxhash64(*content))
+                return rows.groupBy("id").agg(chosen.alias("_r")).select("id", "_r.*")
             top = F.broadcast(self.top_occupations(k).select("occupation"))
-            rows = records.explode_strata(
-                self.doc_terms().select("id", "gender", "occupation", "adjectives", "nouns"))
+            rows = records.explode_strata(terms)
             return rows.join(top, "occupation", "left_semi").select(
                 "id", "gender", "occupation", "adjectives", "nouns")
-        return self.stage(f"model_rows_{k}", make)
+        suffix = "_first" if one_per_person else ""
+        return self.stage(f"model_rows_{k}{suffix}", make)
 
     def gender_labels(self) -> DataFrame:
         return self.table("gender_labels").select(

@@ -74,8 +74,9 @@ def vocabulary_composition(spark: SparkSession, root: str) -> DataFrame:
     return b.labelled(out)
 
 
-def _field_model_rows(b: Build) -> DataFrame:
-    rows = enrich.assign_fields(b.model_rows(), b.table("occupation_labels"),
+def _field_model_rows(b: Build, one_per_person: bool = False) -> DataFrame:
+    rows = enrich.assign_fields(b.model_rows(one_per_person=one_per_person),
+                                b.table("occupation_labels"),
                                 b.table("occupation_fields"))
     return rows.where(F.col("field") != "other")
 
@@ -114,20 +115,22 @@ def _vocab_dims(vocab: DataFrame, keys: list[str]) -> dict[str, int]:
             for r in cnt.collect()}
 
 
-def _encoded(b: Build, kind: str) -> tuple[DataFrame, DataFrame, list[str]]:
+def _encoded(b: Build, kind: str,
+             one_per_person: bool = False) -> tuple[DataFrame, DataFrame, list[str]]:
     """Encoded model rows, the indexed vocabulary and the key columns of one model kind.
 
     kind 'adjectives': adjective vocabulary over adjectives; 'mixed': mixed
     vocabulary over adjectives followed by nouns; 'fields': each field's own
     adjective vocabulary, rows of field 'other' left out.
     """
+    suffix = "_first" if one_per_person else ""
     if kind == "fields":
-        rows = _field_model_rows(b).drop("label")
+        rows = _field_model_rows(b, one_per_person).drop("label")
         vocab = model.vocabulary_index(_field_vocab(b), ["field"])
         keys = ["field"]
         words = "adjectives"
     else:
-        rows = b.model_rows()
+        rows = b.model_rows(one_per_person=one_per_person)
         vocab = model.vocabulary_index(adjective_vocab(b) if kind == "adjectives"
                                        else mixed_vocab(b))
         keys = []
@@ -140,7 +143,7 @@ def _encoded(b: Build, kind: str) -> tuple[DataFrame, DataFrame, list[str]]:
     def make() -> DataFrame:
         enc = model.encode(rows, vocab, words, keys)
         return enc.withColumn("label", model.female_label())
-    return b.stage(f"encoded_{kind}", make), vocab, keys
+    return b.stage(f"encoded_{kind}{suffix}", make), vocab, keys
 
 
 def encode_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -170,16 +173,20 @@ def _key(keys: list[str]) -> F.Column:
 
 
 def holdout_runs(b: Build, kind: str, runs: int = RUNS, seed: int = SEED,
-                 c: float = C) -> dict[str, DataFrame]:
+                 c: float = C, one_per_person: bool = False) -> dict[str, DataFrame]:
     """Fit and score ``runs`` matched draws of one model kind, all models at once.
 
+    ``one_per_person`` keeps each person in one occupation only (see
+    ``Build.model_rows``), so no person is both trained and tested on.
+
     Returns 'runs' (keys..., run, n_train, n_test, accuracy, auc),
     'coefficients' (keys..., run, term, coefficient) and 'scored' test rows.
     """
-    enc, vocab, keys = _encoded(b, kind)
+    enc, vocab, keys = _encoded(b, kind, one_per_person)
     strata = [*keys, "occupation"]
     cols = [c_ for c_ in enc.columns]
-    drawn = b.stage(f"split_{kind}_{runs}_{seed}", lambda: matching.matched_split(
+    suffix = "_first" if one_per_person else ""
+    drawn = b.stage(f"split_{kind}_{runs}_{seed}{suffix}", lambda: matching.matched_split(
         enc.select(*cols), strata, runs=runs, seed=seed))
     mkey = keys + ["run"]
     drawn = drawn.withColumn("key", _key(mkey))

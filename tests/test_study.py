@@ -130,3 +130,15 @@ def test_approx_density_quantiles(spark):
         for p, q in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
             pos = np.flatnonzero(np.isclose(v, q, rtol=0, atol=1e-12)) + 1
             assert pos.size and np.min(np.abs(pos - math.ceil(p * n))) <= 0.01 * n + 1
+
+
+def test_one_stratum_per_person_removes_overlap(spark):
+    b = Build(spark, data_dir(ROOT))
+    rows = b.model_rows(one_per_person=True)
+    assert rows.count() == rows.select("id").distinct().count()
+    assert rows.select("id").distinct().count() == b.model_rows().select("id").distinct().count()
+    res = models.holdout_runs(b, "adjectives", runs=3, one_per_person=True)
+    drawn = b.read("split_adjectives_3_0_first")
+    both = drawn.groupBy("run", "id").agg(F.countDistinct("split").alias("s"))
+    assert both.where(F.col("s") > 1).count() == 0
+    assert res["runs"].count() == 3
