@@ -408,14 +408,19 @@ def _presence(rows: DataFrame, words: str, distinct_people: bool = False) -> Dat
         "pct_female", "pct_male")
 
 
-def term_presence(spark: SparkSession, root: str) -> DataFrame:
-    """Per adjective, the share of women's and of men's model rows holding it."""
-    return _presence(Build(spark, root).model_rows(), "adjectives")
+def term_presence(spark: SparkSession, root: str, distinct_people: bool = False) -> DataFrame:
+    """Per adjective, the share of women's and of men's model rows holding it.
+
+    Rows are person-occupation rows; ``distinct_people`` counts people instead.
+    """
+    return _presence(Build(spark, root).model_rows(), "adjectives", distinct_people)
 
 
-def mixed_term_presence(spark: SparkSession, root: str) -> DataFrame:
+def mixed_term_presence(spark: SparkSession, root: str,
+                        distinct_people: bool = False) -> DataFrame:
     """Per word of the mixed model, the share of women's and men's model rows holding it."""
-    return _presence(text.concat_terms(Build(spark, root).model_rows()), "words")
+    return _presence(text.concat_terms(Build(spark, root).model_rows()), "words",
+                     distinct_people)
 
 
 def extreme_term_presence(spark: SparkSession, root: str, k: int = EXTREMES) -> DataFrame:

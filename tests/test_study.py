@@ -142,3 +142,11 @@ def test_one_stratum_per_person_removes_overlap(spark):
     both = drawn.groupBy("run", "id").agg(F.countDistinct("split").alias("s"))
     assert both.where(F.col("s") > 1).count() == 0
     assert res["runs"].count() == 3
+
+
+def test_presence_in_distinct_people(spark):
+    root = data_dir(ROOT)
+    rows = {r.term: r for r in models.term_presence(spark, root).collect()}
+    people = {r.term: r for r in models.term_presence(spark, root, distinct_people=True).collect()}
+    assert set(people) <= set(rows)
+    assert all(people[t].count_female <= rows[t].count_female for t in people)
