@@ -24,14 +24,18 @@ RAW_TABLES = ["person_index", "entity_pages", "article_pages", "word_tags",
 
 
 def input_fingerprint(spark: SparkSession, root: str) -> str:
-    """A short hash of the input folder and the size and modification time of each table."""
+    """A short hash of the input folder and the size and modification time of each table.
+
+    Sizes are summed over a table's files, so tables stored as folders count too.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = [root.rstrip("/")]
     for name in RAW_TABLES:
         p = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
-        st = p.getFileSystem(conf).getFileStatus(p)
-        parts.append(f"{name}:{st.getLen()}:{st.getModificationTime()}")
+        fs = p.getFileSystem(conf)
+        size = fs.getContentSummary(p).getLength()
+        parts.append(f"{name}:{size}:{fs.getFileStatus(p).getModificationTime()}")
     return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
 
 
