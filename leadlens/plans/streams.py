@@ -12,7 +12,9 @@ from leadlens.streaming.overviews import run_overview_stream, run_term_count_str
 def stream_overviews(spark: SparkSession, root: str) -> DataFrame:
     """Clean article leads as pages arrive; the result table after all have arrived."""
     out = fresh_dir(spark, "stream-overviews")
-    source = f"{root.rstrip('/')}/article_pages*.parquet"
+    # a one-character class makes the path a glob (which the file source needs)
+    # that still matches only the table itself
+    source = f"{root.rstrip('/')}/article_pages.parque[t]"
     return run_overview_stream(spark, source, f"{out}/table", f"{out}/checkpoint",
                                max_files=1)
 
