@@ -109,10 +109,11 @@ def model_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _vocab_dims(vocab: DataFrame, keys: list[str]) -> dict[str, int]:
-    cnt = vocab.groupBy(*keys).agg(F.count(F.lit(1)).alias("d")) if keys else \
-        vocab.agg(F.count(F.lit(1)).alias("d"))
-    return {("\u001f".join(str(r[k]) for k in keys) if keys else "all"): r["d"]
-            for r in cnt.collect()}
+    """Vocabulary size per model group (joined key values), or under 'all' without keys."""
+    sizes = vocab.groupBy(*keys).agg(F.count(F.lit(1)).alias("d")).collect()
+    if not keys:
+        return {"all": sizes[0]["d"] if sizes else 0}
+    return {"\u001f".join(str(r[k]) for k in keys): r["d"] for r in sizes}
 
 
 def _encoded(b: Build, kind: str,
