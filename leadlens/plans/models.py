@@ -181,14 +181,14 @@ def holdout_runs(b: Build, kind: str, runs: int = RUNS, seed: int = SEED,
     ``Build.model_rows``), so no person is both trained and tested on.
 
     Returns 'runs' (keys..., run, n_train, n_test, accuracy, auc),
-    'coefficients' (keys..., run, term, coefficient) and 'scored' test rows.
+    'coefficients' (keys..., run, term, coefficient), the 'scored' test rows
+    and the 'drawn' rows of every run with their split.
     """
     enc, vocab, keys = _encoded(b, kind, one_per_person)
     strata = [*keys, "occupation"]
-    cols = [c_ for c_ in enc.columns]
     suffix = "_first" if one_per_person else ""
     drawn = b.stage(f"split_{kind}_{runs}_{seed}{suffix}", lambda: matching.matched_split(
-        enc.select(*cols), strata, runs=runs, seed=seed))
+        enc, strata, runs=runs, seed=seed))
     mkey = keys + ["run"]
     drawn = drawn.withColumn("key", _key(mkey))
     vocab_dims = _vocab_dims(vocab, keys)
