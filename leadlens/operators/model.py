@@ -186,6 +186,10 @@ def fit_logistic(rows: DataFrame, dims: Callable[[str], int], c: float = 1.0, ke
                  time.perf_counter() - started)
     if not cut_lineage:
         data.unpersist()
+    open_models = [s for s in state.values() if not s.done]
+    if open_models:
+        log.warning("%d of %d models stopped after %d Newton iterations; largest gradient %.3g",
+                    len(open_models), len(state), max_iter, max(s.gnorm for s in open_models))
     return {k: (s.w_acc if s.w_acc is not None else s.w) for k, s in state.items()}
 
 
