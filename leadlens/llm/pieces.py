@@ -172,7 +172,10 @@ class PieceModel:
         return text[1:] if text.startswith(" ") else text
 
 
-_model = lru_cache(maxsize=1)(PieceModel)
+@lru_cache(maxsize=1)
+def _model(content: bytes) -> PieceModel:
+    """One model for all batches that a Python worker encodes."""
+    return PieceModel(content)
 
 
 def _encode(content: bytes):
