@@ -223,7 +223,8 @@ def content_of(nodes: list[tuple[str, bool, int]]) -> tuple[str, list[str]]:
             break
         root = best
     article = re.search(r"/(article|main)\b", root)
-    return root or "/", [] if article else [p for p, same, _ in nodes if same and p.startswith(root + "/")]
+    parents = {path.rpartition("/")[0] for path, *_ in nodes}
+    return root or "/", [] if article else [p for p, same, chars in nodes if same and chars and p not in parents and p.startswith(root + "/")]
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
