@@ -105,12 +105,12 @@ def _partials(weights: dict[str, np.ndarray], c: float):
                 lens = g["f"].map(len).to_numpy()
                 if lens.sum():
                     x[np.repeat(np.arange(n), lens), np.concatenate(g["f"].to_numpy())] = 1.0
-                y = g["y"].to_numpy().astype(float)
+                y, copies = g["y"].to_numpy().astype(float), c * g["n"].to_numpy()
                 z = x @ w
                 p = 0.5 * (1.0 + np.tanh(0.5 * z))
-                loss = c * float(np.sum(np.logaddexp(0.0, -(2.0 * y - 1.0) * z)))
-                grad = x.T @ (c * (p - y))
-                hess = (x * (c * p * (1.0 - p))[:, None]).T @ x
+                loss = float(copies @ np.logaddexp(0.0, -(2.0 * y - 1.0) * z))
+                grad = x.T @ (copies * (p - y))
+                hess = (x * (copies * p * (1.0 - p))[:, None]).T @ x
                 if key in acc:
                     a = acc[key]
                     a[0] += grad
@@ -155,6 +155,10 @@ def fit_logistic(rows: DataFrame, dims: Callable[[str], int], c: float = 1.0, ke
     largest gradient component is at most ``tol`` times that at zero weights
     (and at least 1).
 
+    Rows with equal features and label are counted once and weighted, so frequent
+    feature sets do not gather in one task.  A fit that has not converged after
+    ``max_iter`` iterations raises ``RuntimeError``.
+
     The rows are read once per iteration.  With ``cut_lineage`` they are first
     checkpointed to the shared folder; callers whose rows come straight from
     a written table pass ``False`` and the rows are only persisted, since a
@@ -162,11 +166,12 @@ def fit_logistic(rows: DataFrame, dims: Callable[[str], int], c: float = 1.0, ke
     """
     spark = rows.sparkSession
     data = rows.select(F.col(key).cast("string").alias("key"), F.col(features).alias("f"),
-                       F.col(label).cast("int").alias("y"))
+                       F.col(label).cast("int").alias("y")).groupBy("key", "f", "y").agg(F.count(F.lit(1)).alias("n"))
     sizes = {r["key"]: r["n"] for r in data.groupBy("key").agg(
         F.count(F.lit(1)).alias("n")).collect()}
     salts = max(1, math.ceil(max(sizes.values(), default=1) / ROWS_PER_TASK))
-    parts = max(1, min(len(sizes) * salts, 2 * spark.sparkContext.defaultParallelism))
+    parts = max(1, math.ceil(sum(sizes.values()) / ROWS_PER_TASK),
+                min(len(sizes) * salts, 2 * spark.sparkContext.defaultParallelism))
     salt = F.pmod(F.xxhash64("key", "f", "y"), F.lit(salts)) if salts > 1 else F.lit(0)
     data = data.repartition(parts, "key", salt)
     data = checkpointed(data) if cut_lineage else data.persist(StorageLevel.MEMORY_AND_DISK)
@@ -188,8 +193,8 @@ def fit_logistic(rows: DataFrame, dims: Callable[[str], int], c: float = 1.0, ke
         data.unpersist()
     open_models = [s for s in state.values() if not s.done]
     if open_models:
-        log.warning("%d of %d models stopped after %d Newton iterations; largest gradient %.3g",
-                    len(open_models), len(state), max_iter, max(s.gnorm for s in open_models))
+        raise RuntimeError(f"{len(open_models)} of {len(state)} models did not converge in {max_iter} Newton iterations; "
+                           f"largest gradient {max(s.gnorm for s in open_models):.3g}")
     return {k: (s.w_acc if s.w_acc is not None else s.w) for k, s in state.items()}
 
 

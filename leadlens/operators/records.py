@@ -10,10 +10,6 @@ from leadlens.functions.hashing import uniform
 from leadlens.functions.lists import split_terminated
 from leadlens.functions.wikitext import clean_markup, lead_section, overview_of
 
-# The parts of an entity payload the build reads.
-ENTITY_SCHEMA = ("id string, redirect string, labels map<string, struct<value: string>>, "
-                 "sitelinks map<string, struct<title: string>>")
-
 
 def filter_index(index: DataFrame, site: str = "enwiki") -> DataFrame:
     """Index rows linked to ``site`` (a substring test) with a gender; lists split.
@@ -25,31 +21,34 @@ def filter_index(index: DataFrame, site: str = "enwiki") -> DataFrame:
                     split_terminated("occupation").alias("occupation")))
 
 
-def payload_reason(value: Column, title: Column, site: str = "enwiki",
-                   lang: str = "en") -> Column:
-    """The first reason an entity payload cannot yield a person, or 'ok'."""
-    keys = F.json_object_keys(value)
-    p = F.from_json(value, ENTITY_SCHEMA)
-    has_site = F.coalesce(F.map_contains_key(p["sitelinks"], F.lit(site)), F.lit(False))
-    has_label = F.coalesce(F.map_contains_key(p["labels"], F.lit(lang)), F.lit(False))
-    return (F.when(value.isNull(), "null")
-             .when(keys.isNull(), "unparsable")
-             .when(F.array_contains(keys, "redirect"), "redirect")
-             .when(~has_site, "no_enwiki")
-             .when(~has_label, "no_en_label")
-             .when(~F.coalesce(p["id"] == title, F.lit(False)), "id_mismatch")
-             .otherwise("ok"))
+def entity_person(value: Column, title: Column, site: str = "enwiki", lang: str = "en") -> Column:
+    """(reason, name, wiki_title) of an entity payload.
+
+    ``reason`` is the first one for which the payload yields no person, or 'ok'.
+    Only the label and site asked for are read, so faults under other languages
+    or sites do no harm; text after the closing brace makes a payload unparsable.
+    """
+    whole = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    keys = F.when(whole, F.json_object_keys(value))
+    labels, links = F.get_json_object(value, "$.labels"), F.get_json_object(value, "$.sitelinks")
+
+    def lacks(part: Column, key: str) -> Column:
+        return ~F.coalesce(F.array_contains(F.json_object_keys(part), key), F.lit(False))
+    reason = (F.when(value.isNull(), "null")
+              .when(keys.isNull(), "unparsable")
+              .when(F.array_contains(keys, "redirect"), "redirect")
+              .when(lacks(links, site), "no_enwiki")
+              .when(lacks(labels, lang), "no_en_label")
+              .when(~F.coalesce(F.get_json_object(value, "$.id") == title, F.lit(False)), "id_mismatch")
+              .otherwise("ok"))
+    return F.struct(reason.alias("reason"), F.get_json_object(labels, f"$.{lang}.value").alias("name"),
+                    F.get_json_object(links, f"$.{site}.title").alias("wiki_title"))
 
 
 def parse_entities(pages: DataFrame, site: str = "enwiki", lang: str = "en") -> DataFrame:
     """Entity pages with (title, reason, name, wiki_title) parsed from the payload."""
-    value = F.col("revision.text._VALUE")
-    p = F.from_json(value, ENTITY_SCHEMA)
-    return pages.select(
-        "title",
-        payload_reason(value, F.col("title"), site, lang).alias("reason"),
-        p["labels"][lang]["value"].alias("name"),
-        p["sitelinks"][site]["title"].alias("wiki_title"))
+    person = entity_person(F.col("revision.text._VALUE"), F.col("title"), site, lang)
+    return pages.select("title", F.explode(F.array(person)).alias("p")).select("title", "p.*")
 
 
 def collapse_copies(df: DataFrame) -> DataFrame:
@@ -83,18 +82,10 @@ def link_entities(index: DataFrame, pages: DataFrame, site: str = "enwiki",
     ents = pages.select("title", F.col("revision.text._VALUE").alias("payload"))
     distinct_index = collapse_copies(index.select("qid", "gender", "occupation"))
     joined = distinct_index.join(ents, distinct_index["qid"] == ents["title"])
-    is_object = F.col("payload").rlike(r"^\s*\{")
     parsed = joined.select("qid", "gender", "occupation", "_copies", F.explode(F.array(
-        F.when(is_object, F.from_json("payload", ENTITY_SCHEMA)))).alias("p"))
-    p = F.col("p")
-    ok = (p.isNotNull() & p["redirect"].isNull()
-          & F.coalesce(F.map_contains_key(p["sitelinks"], F.lit(site)), F.lit(False))
-          & F.coalesce(F.map_contains_key(p["labels"], F.lit(lang)), F.lit(False))
-          & F.coalesce(p["id"] == F.col("qid"), F.lit(False)))
-    people = parsed.where(ok).select(
-        F.col("qid").alias("id"), "gender", "occupation",
-        p["labels"][lang]["value"].alias("name"),
-        p["sitelinks"][site]["title"].alias("wiki_title"), "_copies")
+        entity_person(F.col("payload"), F.col("qid"), site, lang))).alias("p"))
+    people = parsed.where("p.reason = 'ok'").select(
+        F.col("qid").alias("id"), "gender", "occupation", "p.name", "p.wiki_title", "_copies")
     return expand_copies(people)
 
 

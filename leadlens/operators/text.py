@@ -74,17 +74,12 @@ def term_rows(tagged: DataFrame, lexicon_words: DataFrame, neutral: DataFrame,
     lexicon word exactly.  Noun terms: lemmas of non-stop NOUN tokens, replaced
     by their neutral noun where one is listed.
     """
-    content = tagged.where(~F.col("is_stop"))
     words = lexicon_words.select(F.col("word").alias("_w")).distinct()
-    adjs = (content.where(F.col("pos") == ADJ)
-            .join(words, F.col("token") == words["_w"], "left_semi")
-            .select(*keep, F.lit(ADJ).alias("pos"), F.col("token").alias("term")))
-    nmap = neutral.select(F.col("noun").alias("_n"), F.col("neutral").alias("_to"))
-    nouns = (content.where(F.col("pos") == NOUN)
-             .join(nmap, F.col("lemma") == nmap["_n"], "left")
-             .select(*keep, F.lit(NOUN).alias("pos"),
-                     F.coalesce(F.col("_to"), F.col("lemma")).alias("term")))
-    out = adjs.unionByName(nouns)
+    nouns = neutral.select(F.col("noun").alias("_n"), F.col("neutral").alias("_to"))
+    content = tagged.where(~F.col("is_stop") & F.col("pos").isin(ADJ, NOUN))
+    term = F.when(F.col("pos") == ADJ, F.col("_w")).otherwise(F.coalesce("_to", "lemma"))
+    out = (content.join(words, F.col("token") == F.col("_w"), "left").join(nouns, F.col("lemma") == F.col("_n"), "left")
+           .select(*keep, "pos", term.alias("term")).where((F.col("pos") == NOUN) | F.col("term").isNotNull()))
     return out.distinct() if distinct else out
 
 

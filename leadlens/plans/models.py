@@ -436,36 +436,28 @@ def extreme_term_presence(spark: SparkSession, root: str, k: int = EXTREMES) ->
 def _jaccard(rows: DataFrame, words: str, terms: DataFrame) -> DataFrame:
     """Per gender and ordered term pair: people with both / people with either.
 
-    Each person's terms (at most the few extreme ones) become a bit mask;
-    people are counted per mask, and each pair is read off the mask counts,
-    so no pairs of people or of rows are ever formed.
+    Each person's own terms are paired and the pairs counted per gender, so no
+    pairs of people are formed.  A term paired with itself counts 0; a pair of
+    terms that nobody of the gender has is null.
     """
-    idx = model.vocabulary_index(terms)
-    n_terms = idx.count()
-    if n_terms > 62:
-        raise ValueError("co-occurrence masks hold at most 62 terms")
-    has = (rows.select("gender", "id", F.explode(words).alias("term"))
-           .join(F.broadcast(idx), "term").select("gender", "id", "idx").distinct())
-    masks = (has.groupBy("gender", "id")
-             .agg(F.sum(F.pow(F.lit(2.0), F.col("idx")).cast("bigint")).alias("mask"))
-             .groupBy("gender", "mask").agg(F.count(F.lit(1)).alias("people")))
-    genders = rows.select("gender").distinct()
-    pairs = (genders.select("gender", F.explode(F.sequence(F.lit(0), F.lit(n_terms - 1)))
-                            .alias("a"))
-             .select("gender", "a", F.explode(F.sequence(F.lit(0), F.lit(n_terms - 1)))
-                     .alias("b")))
-    def bit(i: str) -> F.Column:
-        return F.col("mask").bitwiseAND(F.pow(F.lit(2.0), F.col(i)).cast("bigint")) != 0
-    joined = pairs.join(masks, "gender", "left")
-    agg = joined.groupBy("gender", "a", "b").agg(
-        F.sum(F.when(bit("a") & bit("b"), F.col("people")).otherwise(0)).alias("both"),
-        F.sum(F.when(bit("a") | bit("b"), F.col("people")).otherwise(0)).alias("either"))
-    ta = idx.select(F.col("idx").alias("a"), F.col("term").alias("term_a"))
-    tb = idx.select(F.col("idx").alias("b"), F.col("term").alias("term_b"))
-    jac = F.when(F.col("a") == F.col("b"), F.when(F.col("either") > 0, 0.0)) \
-        .otherwise(F.try_divide(F.col("both").cast("double"), F.col("either")))
-    return (agg.join(F.broadcast(ta), "a").join(F.broadcast(tb), "b")
-            .select("gender", "term_a", "term_b", jac.alias("jaccard")))
+    terms = terms.select("term").distinct()
+    held = (rows.select("gender", "id", F.explode(words).alias("term")).join(F.broadcast(terms), "term")
+            .groupBy("gender", "id").agg(F.collect_set("term").alias("terms")))
+    both = (held.select("gender", "terms", F.explode("terms").alias("term_a"))
+            .select("gender", "term_a", F.explode("terms").alias("term_b"))
+            .groupBy("gender", "term_a", "term_b").agg(F.count(F.lit(1)).alias("both")))
+    people = both.where("term_a = term_b").select("gender", F.col("term_a").alias("term"), F.col("both").alias("n"))
+    every = terms.agg(F.collect_set("term").alias("terms"))
+    pairs = (rows.select("gender").distinct().join(F.broadcast(every))
+             .select("gender", "terms", F.explode("terms").alias("term_a"))
+             .select("gender", "term_a", F.explode("terms").alias("term_b")))
+    counted = (pairs.join(both, ["gender", "term_a", "term_b"], "left")
+               .join(people.withColumnsRenamed({"term": "term_a", "n": "n_a"}), ["gender", "term_a"], "left")
+               .join(people.withColumnsRenamed({"term": "term_b", "n": "n_b"}), ["gender", "term_b"], "left")
+               .na.fill(0, ["both", "n_a", "n_b"]))
+    either = F.col("n_a") + F.col("n_b") - F.col("both")
+    jaccard = F.when(F.col("term_a") == F.col("term_b"), 0.0).otherwise(F.try_divide(F.col("both").cast("double"), either))
+    return counted.select("gender", "term_a", "term_b", jaccard.alias("jaccard"))
 
 
 def term_jaccard(spark: SparkSession, root: str, k: int = EXTREMES) -> DataFrame:
@@ -597,8 +589,8 @@ both_ AS (
 ),
 cnt AS (SELECT gender, term, count(*) AS n FROM has GROUP BY ALL)
 SELECT p.gender, p.term_a, p.term_b,
-       CASE WHEN coalesce(ca.n, 0) + coalesce(cb.n, 0) - coalesce(b.n, 0) = 0 THEN NULL
-            WHEN p.term_a = p.term_b THEN 0.0
+       CASE WHEN p.term_a = p.term_b THEN 0.0
+            WHEN coalesce(ca.n, 0) + coalesce(cb.n, 0) - coalesce(b.n, 0) = 0 THEN NULL
             ELSE coalesce(b.n, 0) / (coalesce(ca.n, 0) + coalesce(cb.n, 0) - coalesce(b.n, 0)) END
        AS jaccard
 FROM pairs p

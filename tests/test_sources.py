@@ -93,3 +93,13 @@ def test_lexicon_last_entry_wins(spark):
     _write(path, [json.dumps(entries)])
     got = sorted(map(tuple, text_files.read_lexicon(spark, path).collect()))
     assert got == [("Good", "strongsubj", ""), ("good", "strongsubj", "both")]
+
+
+def test_quoted_csv_reads_back_exactly(spark, tmp_path):
+    """Made-up fields with quotes and commas, written by Python's csv module."""
+    import csv
+    rows = [("Q1", 'The "Rock", actor', "o|", 'a "b" c'), ("Q2", "x,y", '"', "e")]
+    with open(tmp_path / "index.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("qid", "gender", "occupation", "site_links"), *rows])
+    got = text_files.read_person_index_csv(spark, str(tmp_path / "index.csv"))
+    assert sorted(map(tuple, got.collect())) == rows

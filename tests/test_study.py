@@ -150,3 +150,23 @@ def test_presence_in_distinct_people(spark):
     people = {r.term: r for r in models.term_presence(spark, root, distinct_people=True).collect()}
     assert set(people) <= set(rows)
     assert all(people[t].count_female <= rows[t].count_female for t in people)
+
+
+def test_studies_of_other_sizes_do_not_share_answers(spark):
+    root = data_dir("sf0.001")
+    one = study.run_study(spark, root, runs=1, name="study-sizes").collect()
+    two = study.run_study(spark, root, runs=2, name="study-sizes").collect()
+    assert {r.runs for r in one} == {1} and {r.runs for r in two} == {2}
+
+
+def test_cooccurrence_of_many_terms(spark):
+    rows = models.term_jaccard(spark, data_dir("sf0.01"), k=40).collect()
+    terms = {r.term_a for r in rows}
+    assert len(terms) > 62 and len(rows) == 2 * len(terms) ** 2
+    assert all(r.jaccard == 0 for r in rows if r.term_a == r.term_b)
+
+
+def test_unfinished_fit_is_an_error(spark):
+    rows = spark.createDataFrame([("m", [0], 1), ("m", [], 0), ("m", [0], 0)] * 20, "key string, features array<int>, label int")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        model.fit_logistic(rows, lambda key: 1, max_iter=1)
