@@ -95,17 +95,20 @@ def fingerprint_robustness(spark: SparkSession, root: str) -> DataFrame:
     beginning of the next document.
     """
     docs = documents(spark, root).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    own = written(winnowed(docs.withColumn("n_chars", F.length("text").cast("long")), "text", "marks").drop("text"), "marks")
-    links = following(own.select("doc_id", "n_chars"), "doc_id")
-    heads = links.select(F.col("doc_id").alias("for_id"), F.col("next_id").alias("doc_id"), F.floor(F.col("n_chars") / 4).cast("int").alias("quarter"))
-    heads = docs.join(heads, "doc_id").join(own.select("doc_id", F.col("marks").alias("next_marks")), "doc_id").select(
-        F.col("for_id").alias("doc_id"), F.substring("text", F.lit(1), F.col("quarter")).alias("head"), "next_marks")
-    pairs = docs.join(heads, "doc_id").join(own, "doc_id")
-    stays = F.col("n_chars") - F.floor(F.col("n_chars") / 4)
-    edited = pairs.withColumn("edited", F.concat(F.substring("text", F.lit(1), stays.cast("int")), "head")).drop("text", "head")
-    marked = winnowed(edited, "edited", "edited_marks")
-    digest = marked.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), *(
-        hashes(F.col(c)).alias(c) for c in ("marks", "edited_marks", "next_marks")))
+    short = lambda c: F.transform(hashes(F.col(c)), lambda h: F.shiftright(h, 1).cast("int"))  # half the size to move
+    own = written(winnowed(docs.withColumn("n_chars", F.length("text").cast("long")), "text", "marks")
+                  .select("doc_id", "n_chars", short("marks").alias("marks")), "marks")
+    links = following(own.select("doc_id", "n_chars"), "doc_id").select(
+        F.col("doc_id").alias("for_id"), F.col("next_id").alias("doc_id"), F.floor(F.col("n_chars") / 4).cast("int").alias("quarter"))
+    # Both sides read the same joined texts and marks, which Spark then moves only once.
+    texts = docs.join(own.select("doc_id", "marks"), "doc_id")
+    heads = texts.join(links, "doc_id").select(
+        F.col("for_id").alias("doc_id"), F.substring("text", F.lit(1), F.col("quarter")).alias("head"), F.col("marks").alias("next_marks"))
+    n = F.length("text")
+    edited = texts.join(heads, "doc_id").select("doc_id", n.cast("long").alias("n_chars"), "marks", "next_marks", F.concat(
+        F.substring("text", F.lit(1), (n - F.floor(n / 4)).cast("int")), "head").alias("edited"))
+    digest = winnowed(edited, "edited", "edited_marks").select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "marks", "next_marks", short("edited_marks").alias("edited_marks"))
     line = lambda c: F.concat_ws(" ", F.transform(c, lambda h: F.hex(h)))
     return digest.select("doc_id", "n_chars", "edited_sha256", line(F.col("marks")).alias("fingerprint"),
                          line(F.col("edited_marks")).alias("edited_fingerprint"),
