@@ -131,7 +131,7 @@ def blocks(node: Node, dropped: frozenset[int] = frozenset()) -> list[str]:
 class Shape:
     """A run of like siblings as one node of the tree to align."""
 
-    __slots__ = ("label", "nodes", "parts", "text")
+    __slots__ = ("label", "nodes", "parts")
 
     def __init__(self, label: str, nodes: list[Node]):
         self.label, self.nodes = label, nodes
@@ -144,8 +144,12 @@ class Shape:
             else:
                 runs.append((child.label, [child]))
         self.parts = [Shape(*run) for run in runs]
-        own = (c for n in nodes for c in (n.children if self.parts else blocks(n)) if isinstance(c, str))
-        self.text = SPACES.sub(" ", " ".join(own)).strip()
+
+    @property
+    def text(self) -> str:
+        """The run's own text, without that of its parts."""
+        own = (c for n in self.nodes for c in (n.children if self.parts else blocks(n)) if isinstance(c, str))
+        return SPACES.sub(" ", " ".join(own)).strip()
 
     def named(self, path: str = "") -> Iterator[tuple[str, Shape]]:
         """This node and all below it by path: labels from the root on, numbered among equal ones."""
@@ -196,7 +200,8 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 models[host] = shape, {id(s): path for path, s in shape.named()}
             model, names = models[host]
             for known, ours in matching(model, shape)[1]:
-                votes[host, names[id(known)], _digest(ours.text), len(ours.text)] += 1
+                text = ours.text
+                votes[host, names[id(known)], _digest(text), len(text)] += 1
         rows = [(host, path, text, n, n * chars) for (host, path, text, chars), n in votes.items()]
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 5, schema)], schema=schema)
 
