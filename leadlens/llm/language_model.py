@@ -4,44 +4,92 @@ Counts of pairs and of single words are discounted by Good and Turing's estimate
 What that frees is given to the words not seen after a history, in proportion to
 their own probability, by a weight that makes the probabilities after each history
 sum to one.  Words outside the training texts count together as one unknown word.
-The model is three stored tables: pairs, words and back-off weights.  A token is
-looked up as a pair first; without one it falls back to its word and weight.
+A pair seen in training has its own probability; any other falls back to its
+word's and the weight of what stands before.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.llm.tables import documents, written
-from leadlens.llm.words import hashed_words
+from leadlens.llm.words import STEP, Words, hashed_words, mixed
 
 BEGIN, END = 1, 2
 DISCOUNTED = 5
+FREQUENT = 1 << 19  # 25 MB in each task
+PARTS = ["id", "before", "word", "n", "known", "base", "score"]
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each distinct pair of neighbouring tokens of a text and how often it occurs there."""
+def _neighbours(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(row, before, word)`` of every token; each row's last token is its end."""
+    n, rows = len(words.hashes), words.rows
+    place = np.arange(n) + words.row_of(np.arange(n))
+    after = np.full(n + rows, END, np.uint64)
+    after[place] = words.hashes
+    before = np.roll(after, 1)
+    before[words.bounds[:-1] + np.arange(rows)] = BEGIN
+    return np.repeat(np.arange(rows), np.diff(words.bounds) + 1), before, after
+
+
+def _firsts(*sorted_columns: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows begins."""
+    new = np.zeros(len(sorted_columns[0]), bool)
+    new[:1] = True
+    for column in sorted_columns:
+        new[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(new)
+
+
+def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct pairs of neighbouring tokens: occurrences in training texts and in all."""
     for batch in batches:
+        trains = batch.column("trains").to_numpy(zero_copy_only=False)
         for words in hashed_words(batch.column("text"), lower=True):
-            n, rows = len(words.hashes), words.rows
-            place = np.arange(n) + words.row_of(np.arange(n))
-            after = np.full(n + rows, END, np.uint64)
-            after[place] = words.hashes
-            before = np.roll(after, 1)
-            before[words.bounds[:-1] + np.arange(rows)] = BEGIN
-            row = np.repeat(np.arange(rows), np.diff(words.bounds) + 1)
-            order = np.lexsort((after, before, row))
-            row, before, after = row[order], before[order], after[order]
-            new = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (before[1:] != before[:-1]) | (after[1:] != after[:-1])))
-            at = pa.array(row[new] + words.first)
+            row, before, word = _neighbours(words)
+            order = np.lexsort((word, before))
+            before, word, taught = before[order], word[order], trains[words.first + row[order]].astype(np.int64)
+            new = _firsts(before, word)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(at), batch.column("trains").take(at), pa.array(before[new].view(np.int64)),
-                 pa.array(after[new].view(np.int64)), pa.array(np.diff(np.append(new, len(row))))], ["id", "trains", "before", "word", "n"])
+                [pa.array(before[new].view(np.int64)), pa.array(word[new].view(np.int64)),
+                 pa.array(np.add.reduceat(taught, new)), pa.array(np.diff(np.append(new, len(word))))], ["before", "word", "n", "uses"])
+
+
+def _pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mixed(before * STEP + word)
+
+
+def _partly_scored(shared: Broadcast):
+    """One row of sums per text over its frequent pairs, and one per other distinct pair."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, befores, nexts, known, base, score = shared.value
+        for batch in batches:
+            for words in hashed_words(batch.column("text"), lower=True):
+                row, before, word = _neighbours(words)
+                at = np.minimum(np.searchsorted(keys, _pair_key(before, word)), len(keys) - 1)
+                hit = (befores[at] == before) & (nexts[at] == word)
+                sums = [np.bincount(row[hit], x, words.rows) for x in (None, known[at[hit]], base[at[hit]], score[at[hit]])]
+                ids = batch.column("id").slice(words.first, words.rows)
+                none = pa.nulls(words.rows, pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [ids, none, none, *(pa.array(x.astype(np.int64)) for x in sums[:2]), *map(pa.array, sums[2:])], PARTS)
+                row, before, word = row[~hit], before[~hit], word[~hit]
+                if len(row):
+                    order = np.lexsort((word, before, row))
+                    row, before, word = row[order], before[order], word[order]
+                    new = _firsts(row, before, word)
+                    none = pa.nulls(len(new), pa.float64())
+                    yield pa.RecordBatch.from_arrays(
+                        [ids.take(pa.array(row[new])), pa.array(before[new].view(np.int64)), pa.array(word[new].view(np.int64)),
+                         pa.array(np.diff(np.append(new, len(row)))), none.cast(pa.int64()), none, none], PARTS)
+    return run
 
 
 def discounts(counts: dict[int, int]) -> dict[int, float]:
@@ -67,12 +115,12 @@ def _discounted(table: DataFrame, count: str) -> Column:
 
 
 def language_model(pairs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, int, float]:
-    """``(pairs, words, weights, tokens, unknown)`` of training ``pairs(before, word, n)``.
+    """``(pairs, words, weights, tokens, unknown)`` of training ``pairs(before, word, n)``, each pair once.
 
     Probabilities are log10; ``unknown`` is that of all words not in the table.
     One is added to every denominator, so that some part is always left over.
     """
-    seen = written(pairs.groupBy("before", "word").agg(F.sum("n").alias("c")), "pairs")
+    seen = pairs.withColumnRenamed("n", "c")
     words = written(seen.groupBy("word").agg(F.sum("c").alias("c")), "words")
     total = words.agg(F.sum("c")).first()[0] or 0
     words = words.withColumn("p", _discounted(words, "c") / (total + 1))
@@ -85,25 +133,55 @@ def language_model(pairs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, i
             weights, total, float(np.log10(unknown)))
 
 
-def text_scores(docs: DataFrame, trains: Column, id: str = "doc_id", text: str = "text") -> DataFrame:
+def _frequent(entries: DataFrame, most: int) -> tuple[np.ndarray, ...]:
+    """The most used entries, ``most`` at most, ordered by key for a binary search."""
+    level = F.floor(F.log2("uses") * 8)
+    total, lowest = 0, math.inf
+    for r in sorted(entries.groupBy(level.alias("level")).count().collect(), reverse=True):
+        total += r["count"]
+        if total > most:
+            break
+        lowest = r["level"]
+    table = entries.where(level >= lowest).select("before", "word", "known", "base", "score").toArrow()
+    before, word, *values = (table.column(c).to_numpy() for c in table.column_names)
+    # One entry that no pair equals keeps an empty table searchable.
+    before, word = (np.append(x.view(np.uint64), np.uint64(0)) for x in (before, word))
+    keys = _pair_key(before, word)
+    order = np.argsort(keys)
+    return tuple(x[order] for x in (keys, before, word, *(np.append(v.astype(float), 0.0) for v in values)))
+
+
+def text_scores(docs: DataFrame, trains: Column, id: str = "doc_id", text: str = "text", frequent: int = FREQUENT) -> DataFrame:
     """``id, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``docs``.
 
     Texts for which ``trains`` holds teach the model.  Tokens are the words, A-Z read
     as a-z, and one end.  ``score`` is the text's log10 probability; ``base_score``
     that under single words with one added to each count.  A null or empty text is
     its end alone.  Rows that share an id, null too, are scored as one text.
+
+    Each distinct pair is scored once for the whole corpus.  Every task holds the
+    ``frequent`` most used ones at most and adds them up where it reads the text;
+    only a text's rarer pairs are joined with the stored scores.
     """
     rows = docs.select(F.col(id).alias("id"), F.coalesce(trains, F.lit(False)).alias("trains"), F.col(text).alias("text"))
     key = docs.schema[id].dataType.simpleString()
-    pairs = rows.mapInArrow(_pairs, f"id {key}, trains boolean, before long, word long, n long")
-    seen, words, weights, total, unknown = language_model(pairs.where("trains").select("before", "word", "n"))
+    pairs = written(rows.select("trains", "text").mapInArrow(_pair_counts, "before long, word long, n long, uses long")
+                    .groupBy("before", "word").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")), "pairs")
+    seen, words, weights, total, unknown = language_model(pairs.where("n > 0").select("before", "word", "n"))
     size = total + words.count() + 1
     count = F.coalesce("c", F.lit(0))
-    return (pairs.join(seen, ["before", "word"], "left").join(words, "word", "left").join(weights, "before", "left").groupBy("id").agg(
-        F.sum("n").alias("n_tokens"), F.sum(F.when(count > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), F.sum(F.col("n") * F.log10((count + 1) / F.lit(float(size)))).alias("base_score"),
-        F.sum(F.col("n") * F.coalesce("pair", F.coalesce("weight", F.lit(0.0)) + F.coalesce("single", F.lit(unknown)))).alias("score"))
-        .withColumnRenamed("id", id))
+    entries = written(pairs.join(seen, ["before", "word"], "left").join(words, "word", "left").join(weights, "before", "left").select(
+        "before", "word", "uses", (count > 0).cast("long").alias("known"), F.log10((count + 1) / F.lit(float(size))).alias("base"),
+        F.coalesce("pair", F.coalesce("weight", F.lit(0.0)) + F.coalesce("single", F.lit(unknown))).alias("score")), "pair-scores")
+
+    shared = docs.sparkSession.sparkContext.broadcast(_frequent(entries, frequent))
+    parts = written(rows.select("id", "text").mapInArrow(
+        _partly_scored(shared), f"id {key}, before long, word long, n long, known long, base double, score double"), "text-parts")
+    rare = parts.where("before is not null").select("id", "before", "word", "n").join(entries, ["before", "word"]).select(
+        "id", "n", *((F.col("n") * F.col(c)).alias(c) for c in ("known", "base", "score")))
+    return (parts.where("before is null").select(rare.columns).unionAll(rare).groupBy("id").agg(
+        F.sum("n").alias("n_tokens"), F.sum("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        F.sum("base").alias("base_score"), F.sum("score").alias("score")).withColumnRenamed("id", id))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
