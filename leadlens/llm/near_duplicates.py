@@ -28,6 +28,7 @@ from leadlens.llm.words import Words, hashed_words, mixed
 PLACES = 64
 MISSES = 1e-4
 BLOCK_SHINGLES = 2_000_000
+COPIED_MEMBERS = 2_000_000  # 40 MB of ids and clusters
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, (PLACES, 2), dtype=np.uint64) | np.uint64(1)
 
 
@@ -173,6 +174,24 @@ def _links(percent: int):
     return run
 
 
+def _text_links(size: int, percent: int):
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        sets = []
+        for words in hashed_words(pa.array(group["text"], pa.large_string()), lower=True):
+            shingles, bounds = shingle_sets(words, size)
+            sets += [shingles[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+        return _links(percent)(group.drop(columns="text").assign(shingles=sets, probe=False))
+    return run
+
+
+def _beside_texts(members: DataFrame) -> DataFrame:
+    """``members`` for a join with whole texts: copied to every task while that moves less than the texts would.
+
+    Beyond ``COPIED_MEMBERS`` rows both sides are shuffled instead.
+    """
+    return F.broadcast(members) if members.count() <= COPIED_MEMBERS else members
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
                     shingle: int = 5, percent: int = 80) -> DataFrame:
     """``id, n_shingles, component`` for every row of ``docs``.
@@ -211,18 +230,19 @@ def _exact_links(source: DataFrame, classes: DataFrame, clusters: DataFrame, shi
     members = written(members, "members")
     weights = members.groupBy("cluster").agg(F.sum("n_shingles").alias("weight")).select(
         "cluster", F.ceil(F.col("weight") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = members.join(weights, "cluster").select("id", "cluster", "blocks")
-    sets = written(source.where("id is not null").join(members, "id").select("id", "text", "cluster", "blocks")
-                   .mapInArrow(_full_sets(shingle), "id long, cluster long, blocks int, shingles binary"), "sets")
+    members = written(members.join(weights, "cluster").select("id", "cluster", "blocks"), "placed-members")
+    texts = source.where("id is not null").join(_beside_texts(members), "id")
 
     # Clusters that fit one task, many to a task; each larger one in blocks that share its first members.
+    # Texts travel to the task that compares them: packed, they take less room than their sets.
     packs = 4 * tasks(source)
-    small = sets.where("blocks <= 1").withColumns({"pack": F.pmod(F.xxhash64("cluster"), F.lit(packs)), "probe": F.lit(False)})
+    small = texts.where("blocks <= 1").select(F.pmod(F.xxhash64("cluster"), F.lit(packs)).alias("pack"), "cluster", "id", "text")
     schema, columns = "a long, b long", ["pack", "cluster", "id", "shingles", "probe"]
-    links = small.select(columns).groupBy("pack").applyInPandas(_links(percent), schema)
-    large = sets.where("blocks > 1")
-    if large.isEmpty():
+    links = small.groupBy("pack").applyInPandas(_text_links(shingle, percent), schema)
+    if members.where("blocks > 1").isEmpty():
         return links
+    large = written(texts.where("blocks > 1").mapInArrow(
+        _full_sets(shingle), "id long, cluster long, blocks int, shingles binary"), "sets")
     block = F.pmod(F.xxhash64("id"), F.col("blocks"))
     pivots = large.groupBy("cluster").agg(F.min("id").alias("id"))
     everywhere = large.join(pivots, ["cluster", "id"]).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
