@@ -8,11 +8,11 @@ replacement; the rest of the larger group is left out.
 
 Draws rank rows by a hash of (seed, run, row key), where the row key hashes
 the stratum, the row and its copy number once; a draw is reproducible
-whatever the partitioning, and many runs are drawn in one job.  Before ranking, each (run, stratum, group) keeps only rows whose
-hash falls below a threshold sized to leave about ``n + 10 sqrt(n) + 10``
-candidates; a group left with fewer than ``n`` candidates is ranked over all
-its rows instead, so the result is always exact.  This keeps a huge group
-(a third of all rows, say) from being sorted whole for every run.
+whatever the partitioning, and many runs are drawn in one job.  The hash range
+of a (run, stratum, group) is cut into about as many buckets as the square root
+of its size.  Rows are counted per bucket, buckets beyond the first ``n`` rows
+are left out, and the others are ranked one by one, so no task ever sorts a
+whole group.
 """
 
 from __future__ import annotations
@@ -56,44 +56,29 @@ def split_sizes(plan: DataFrame, stratum: list[str], group: str = "gender",
 
 def matched_split(rows: DataFrame, stratum: list[str], runs: int = 1, seed: int = 0,
                   group: str = "gender", groups: tuple[str, str] = (FEMALE, MALE),
-                  train: float = TRAIN_SHARE, margin: float = 10.0) -> DataFrame:
+                  train: float = TRAIN_SHARE) -> DataFrame:
     """Rows drawn for each run 0..runs-1, with ``run`` and ``split`` ('train'/'test').
 
     Repeated input rows are separate rows.  Columns: the input columns, run,
     split.
     """
     cols = rows.columns
+    others = [F.col(c) for c in cols if c not in stratum]
     plan = F.broadcast(split_plan(rows, stratum, group, groups, train))
-    numbered = with_copy_numbers(rows)
-    sized = numbered.join(plan, stratum)
     size = F.when(F.col(group) == groups[0], F.col("size_a")).otherwise(F.col("size_b"))
-    keep_share = F.least(F.lit(1.0), (F.col("n") + margin * F.sqrt("n") + margin) / size)
-    # each row is hashed once into a row key; a run's draw hashes (seed, run, key)
-    row_key = F.xxhash64(*[F.col(c) for c in stratum],
-                         *[F.col(c) for c in cols if c not in stratum], F.col("copy_no"))
-    per_run = (sized.withColumn("_share", keep_share).withColumn("_rk", row_key)
+    per_run = (with_copy_numbers(rows.where(F.col(group).isin(*groups))).join(plan, stratum)
+               .withColumn("_rk", F.xxhash64(*[F.col(c) for c in stratum], *others, F.col("copy_no")))
                .withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))))
-               .withColumn("_u", uniform(F.lit(seed), F.col("run"), F.col("_rk"))))
+               .withColumn("_u", uniform(F.lit(seed), F.col("run"), F.col("_rk")))
+               .withColumn("_bucket", F.floor(F.col("_u") * F.ceil(F.sqrt(size)))))
     gkeys = ["run", *stratum, group]
-    cand = per_run.where(F.col("_u") < F.col("_share"))
-    # Candidate counts per (run, stratum, group) are small (runs x strata x 2
-    # rows); a group left with fewer than n candidates, which the margin makes
-    # vanishingly rare, is ranked over all of its rows instead.
-    passed = F.sum(F.when(F.col("_u") < F.col("_share"), 1).otherwise(0))
-    short = (per_run.groupBy(*gkeys, "n").agg(passed.alias("_c"))
-             .where(F.col("_c") < F.col("n")).select(*gkeys))
-    short_rows = short.collect()
-    if short_rows:
-        short_df = rows.sparkSession.createDataFrame(short_rows, short.schema)
-        refill = per_run.where(F.col("_u") >= F.col("_share")).join(
-            F.broadcast(short_df), gkeys, "left_semi")
-        pool = cand.unionByName(refill)
-    else:
-        pool = cand
-    order = [F.col("_u"), F.col("_rk"), *[F.col(c) for c in cols if c not in stratum],
-             F.col("copy_no")]
-    w = Window.partitionBy(*gkeys).orderBy(*order)
-    ranked = pool.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= F.col("n"))
+    before = Window.partitionBy(*gkeys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (per_run.groupBy(*gkeys, "n", "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+               .withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+               .where(F.col("_before") < F.col("n")).select(*gkeys, "_bucket", "_before"))
+    within = Window.partitionBy(*gkeys, "_bucket").orderBy("_u", "_rk", *others, "copy_no")
+    ranked = (per_run.join(buckets, [*gkeys, "_bucket"])
+              .withColumn("_rn", F.col("_before") + F.row_number().over(within)).where(F.col("_rn") <= F.col("n")))
     split = F.when(F.col("_rn") <= F.col("n_train"), "train").otherwise("test")
     return ranked.select(*cols, "run", split.alias("split"))
 

@@ -36,6 +36,7 @@ log = logging.getLogger("leadlens")
 
 INTERCEPT = "(intercept)"
 ROWS_PER_TASK = 500_000
+SCORE_RANGES = 1024
 
 
 # -- features ---------------------------------------------------------------
@@ -265,8 +266,9 @@ def accuracy_auc(scored: DataFrame, keys: list[str] | None = None, label: str =
                  score_col: str = "score") -> DataFrame:
     """Per key: rows, positives, accuracy and exact ROC area (ties count one half).
 
-    Rows are first counted per distinct score, so the ordered running sum
-    runs over distinct scores only.  AUC is null when a class is absent.
+    Rows are first counted per distinct score.  Scores are ordered within
+    ``SCORE_RANGES`` ranges, each of which starts from the count below it, so no
+    task orders all of a model's scores.  AUC is null when a class is absent.
     """
     keys = keys or []
     y = F.col(label)
@@ -274,8 +276,14 @@ def accuracy_auc(scored: DataFrame, keys: list[str] | None = None, label: str =
         F.sum(F.when(y == 1, 1).otherwise(0)).alias("_pos"),
         F.sum(F.when(y == 1, 0).otherwise(1)).alias("_neg"),
         F.sum(F.when(F.col("prediction") == y, 1).otherwise(0)).alias("_hit"))
-    below = Window.partitionBy(*keys).orderBy(score_col).rowsBetween(Window.unboundedPreceding, -1)
-    per = per.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
+    place = F.floor(SCORE_RANGES / (1.0 + F.exp(-F.col(score_col))))
+    per = per.withColumn("_range", F.coalesce(place, F.lit(-1)))
+    lower = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = per.groupBy(*keys, "_range").agg(F.sum("_neg").alias("_all")).select(
+        *keys, "_range", F.coalesce(F.sum("_all").over(lower), F.lit(0)).alias("_start"))
+    below = Window.partitionBy(*keys, "_range").orderBy(score_col).rowsBetween(Window.unboundedPreceding, -1)
+    per = per.join(ranges, [*keys, "_range"]).withColumn(
+        "_neg_below", F.col("_start") + F.coalesce(F.sum("_neg").over(below), F.lit(0)))
     agg = per.groupBy(*keys).agg(
         F.sum(F.col("_pos") + F.col("_neg")).cast("bigint").alias("rows"),
         F.sum("_pos").cast("bigint").alias("positives"),

@@ -38,8 +38,13 @@ class Build:
     """Stages of one build over the raw tables in ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, out: str | None = None,
-                 resume: bool = False, staged: bool = False):
+                 resume: bool = False, staged: bool = False, tables: dict[str, DataFrame] | None = None,
+                 tagger: Callable[[list[str]], list] | None = None):
+        """``tables`` are used in place of those under ``root``; ``tagger`` (see
+        ``text.tag_tokens_with``) in place of the word dictionary."""
         self.spark = spark
+        self.tables = tables or {}
+        self.tagger = tagger
         self.root = root
         self.out = out or fresh_dir(spark, "build")
         self.resume = resume
@@ -53,6 +58,8 @@ class Build:
     # -- inputs ---------------------------------------------------------
     def table(self, name: str) -> DataFrame:
         """A raw table; dictionaries come marked for broadcast when their size allows."""
+        if name in self.tables:
+            return self.tables[name]
         df = read_table(self.spark, self.root, name)
         if name in DICTIONARIES and self._small(name):
             return F.broadcast(df)
@@ -105,11 +112,13 @@ class Build:
         return records.cut_overviews(b)
 
     def corpus_plan(self, overviews: DataFrame | None = None) -> DataFrame:
-        """The corpus as one plan; from raw tables the leads are cut before the article join."""
-        if overviews is None:
-            leads = records.attach_leads(self.people_plan(), self.table("article_pages"))
-            overviews = records.cut_overviews(leads, is_lead=True)
-        return records.select_two_genders(overviews)
+        """The corpus as one plan."""
+        return records.select_two_genders(overviews if overviews is not None else self.lead_overviews_plan())
+
+    def lead_overviews_plan(self) -> DataFrame:
+        """The overviews in one plan from the raw tables; leads are cut before the article join."""
+        leads = records.attach_leads(self.people_plan(), self.table("article_pages"))
+        return records.cut_overviews(leads, is_lead=True)
 
     # -- materialised stages --------------------------------------------
     def index(self) -> DataFrame:
@@ -148,7 +157,8 @@ class Build:
             # corpus is spread over all cores first when its table has few files
             docs = text.overview_key(spread(self.corpus()))
             keep = ["id", "gender", "okey1", "okey2"]
-            tagged = text.tag_tokens(docs, self.table("word_tags"), keep)
+            tagged = (text.tag_tokens_with(docs, self.tagger, keep) if self.tagger
+                      else text.tag_tokens(docs, self.table("word_tags"), keep))
             return text.term_rows(tagged, self.table("subjectivity_lexicon"),
                                   self.table("neutral_nouns"), keep)
         return self.stage("term_rows", make)

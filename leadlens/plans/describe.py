@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,11 @@ CLOUD_TERMS = 500
 # -- representation -------------------------------------------------------
 def gender_code_counts(spark: SparkSession, root: str) -> DataFrame:
     """Overview rows per first listed gender code, before the two-gender filter."""
-    ovs = Build(spark, root).overviews_plan()
+    return _code_counts(Build(spark, root))
+
+
+def _code_counts(b: Build) -> DataFrame:
+    ovs = b.lead_overviews_plan()
     return (first_listed(ovs, "gender", "code").groupBy("code")
             .agg(F.count(F.lit(1)).alias("count")))
 
@@ -26,7 +32,7 @@ def gender_code_counts(spark: SparkSession, root: str) -> DataFrame:
 def gender_shares(spark: SparkSession, root: str) -> DataFrame:
     """Codes folded into male, female and other, with shares of all overview rows."""
     b = Build(spark, root)
-    codes = gender_code_counts(spark, root)
+    codes = b.stage("gender_codes", lambda: _code_counts(b))
     folded = (b.labelled(codes, "code").groupBy(F.col("code").alias("gender"))
               .agg(F.sum("count").alias("count")))
     return stats.share(folded, "count")
@@ -165,6 +171,13 @@ def build_term_tables(spark: SparkSession, root: str) -> DataFrame:
     return b.doc_terms()
 
 
+def terms_with_tagger(spark: SparkSession, root: str, tagger: Callable[[list[str]], list]) -> DataFrame:
+    """:func:`build_term_tables` with a caller's tagger, which sees all tokens of an overview at once."""
+    b = Build(spark, root, tagger=tagger)
+    b.term_counts()
+    return b.doc_terms()
+
+
 def term_document_counts(spark: SparkSession, root: str) -> DataFrame:
     """Biographies (distinct ids) per gender, part of speech and term."""
     return Build(spark, root).term_counts()

@@ -81,7 +81,8 @@ def _field_model_rows(b: Build, one_per_person: bool = False) -> DataFrame:
     return rows.where(F.col("field") != "other")
 
 
-def _field_term_frequency(b: Build) -> DataFrame:
+def field_term_counts(b: Build) -> DataFrame:
+    """(field, gender, term, people) over the model rows of known fields."""
     rows = _field_model_rows(b).select("field", "gender", "id",
                                        F.explode("adjectives").alias("term"))
     return rows.groupBy("field", "gender", "term").agg(F.count_distinct("id").alias("people"))
@@ -89,11 +90,11 @@ def _field_term_frequency(b: Build) -> DataFrame:
 
 def field_term_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Distinct people per adjective within each occupation field and gender."""
-    return _field_term_frequency(Build(spark, root))
+    return field_term_counts(Build(spark, root))
 
 
 def _field_vocab(b: Build, k: int = TOP_TERMS) -> DataFrame:
-    ranked = top_terms(_field_term_frequency(b), k, ["field", "gender"], count="people")
+    ranked = top_terms(field_term_counts(b), k, ["field", "gender"], count="people")
     return ranked.select("field", "term").distinct()
 
 
@@ -187,8 +188,9 @@ def holdout_runs(b: Build, kind: str, runs: int = RUNS, seed: int = SEED,
     enc, vocab, keys = _encoded(b, kind, one_per_person)
     strata = [*keys, "occupation"]
     suffix = "_first" if one_per_person else ""
+    needed = enc.select(*strata, "id", "gender", "features", "label")
     drawn = b.stage(f"split_{kind}_{runs}_{seed}{suffix}", lambda: matching.matched_split(
-        enc, strata, runs=runs, seed=seed))
+        needed, strata, runs=runs, seed=seed))
     mkey = keys + ["run"]
     drawn = drawn.withColumn("key", _key(mkey))
     vocab_dims = _vocab_dims(vocab, keys)
@@ -383,7 +385,7 @@ def extreme_terms(spark: SparkSession, root: str, k: int = EXTREMES) -> DataFram
     return model.extremes(_term_weights(Build(spark, root)), k)
 
 
-def _presence(rows: DataFrame, words: str, distinct_people: bool = False) -> DataFrame:
+def presence(rows: DataFrame, words: str, distinct_people: bool = False) -> DataFrame:
     """Per term: rows of each gender holding it (per occurrence) and percentages.
 
     With ``distinct_people`` both counts are of distinct ids instead of
@@ -414,13 +416,13 @@ def term_presence(spark: SparkSession, root: str, distinct_people: bool = False)
 
     Rows are person-occupation rows; ``distinct_people`` counts people instead.
     """
-    return _presence(Build(spark, root).model_rows(), "adjectives", distinct_people)
+    return presence(Build(spark, root).model_rows(), "adjectives", distinct_people)
 
 
 def mixed_term_presence(spark: SparkSession, root: str,
                         distinct_people: bool = False) -> DataFrame:
     """Per word of the mixed model, the share of women's and men's model rows holding it."""
-    return _presence(text.concat_terms(Build(spark, root).model_rows()), "words",
+    return presence(text.concat_terms(Build(spark, root).model_rows()), "words",
                      distinct_people)
 
 
@@ -428,12 +430,12 @@ def extreme_term_presence(spark: SparkSession, root: str, k: int = EXTREMES) ->
     """Presence of the most gender-leaning fixed-weight terms in each gender's rows."""
     b = Build(spark, root)
     ext = model.extremes(_term_weights(b), k).select("side", "term")
-    pres = _presence(b.model_rows(), "adjectives")
+    pres = presence(b.model_rows(), "adjectives")
     return ext.join(pres, "term").select("side", "term", "count_female", "count_male",
                                          "pct_female", "pct_male")
 
 
-def _jaccard(rows: DataFrame, words: str, terms: DataFrame) -> DataFrame:
+def jaccard(rows: DataFrame, words: str, terms: DataFrame) -> DataFrame:
     """Per gender and ordered term pair: people with both / people with either.
 
     Each person's own terms are paired and the pairs counted per gender, so no
@@ -464,21 +466,25 @@ def term_jaccard(spark: SparkSession, root: str, k: int = EXTREMES) -> DataFrame
     """Co-occurrence (Jaccard over people) of the most gender-leaning adjectives, per gender."""
     b = Build(spark, root)
     terms = model.extremes(_term_weights(b), k).select("term").distinct()
-    return _jaccard(b.model_rows(), "adjectives", terms)
+    return jaccard(b.model_rows(), "adjectives", terms)
 
 
 def mixed_term_jaccard(spark: SparkSession, root: str, k: int = EXTREMES) -> DataFrame:
     """The same co-occurrence for the most gender-leaning words of the mixed vocabulary."""
     b = Build(spark, root)
     terms = model.extremes(_term_weights(b, "mixed"), k).select("term").distinct()
-    return _jaccard(text.concat_terms(b.model_rows()), "words", terms)
+    return jaccard(text.concat_terms(b.model_rows()), "words", terms)
 
 
 def topic_scores(spark: SparkSession, root: str, k: int = TOPICS) -> DataFrame:
     """Topic categories best represented among female-leaning and male-leaning terms."""
     b = Build(spark, root)
-    wt = _term_weights(b)
-    listed = wt.where(F.col("weight") != 0).select(
+    return topics_of(b, _term_weights(b), k)
+
+
+def topics_of(b: Build, weights: DataFrame, k: int = TOPICS) -> DataFrame:
+    """Per side, the k categories that hold most of its terms in ``weights(term, weight)``."""
+    listed = weights.where(F.col("weight") != 0).select(
         F.when(F.col("weight") > 0, "female").otherwise("male").alias("side"),
         F.lower("term").alias("word"))
     sizes = listed.groupBy("side").agg(F.count(F.lit(1)).alias("_n"))
@@ -509,7 +515,7 @@ SELECT * FROM (SELECT 'low' AS side, (row_number() OVER (ORDER BY weight, term))
                       term, weight FROM {weights} QUALIFY rank <= 5)"""
 
 
-_MODEL_CTES = TERM_CTES + f""",
+MODEL_CTES = TERM_CTES + f""",
 olab AS (SELECT code, arg_max(label, line_no) AS label FROM occupation_labels GROUP BY code),
 mfields AS (
   SELECT m.*, coalesce(f.field, 'other') AS field
@@ -599,24 +605,24 @@ LEFT JOIN cnt ca ON ca.gender = p.gender AND ca.term = p.term_a
 LEFT JOIN cnt cb ON cb.gender = p.gender AND cb.term = p.term_b"""
 
 
-MODEL_ROWS_SQL = sql_with(_MODEL_CTES, "SELECT * FROM model_rows")
-ADJECTIVE_VOCABULARY_SQL = sql_with(_MODEL_CTES, "SELECT term FROM adj_vocab")
-MIXED_VOCABULARY_SQL = sql_with(_MODEL_CTES, "SELECT term FROM mixed_vocab")
-VOCABULARY_COMPOSITION_SQL = sql_with(_MODEL_CTES, """
+MODEL_ROWS_SQL = sql_with(MODEL_CTES, "SELECT * FROM model_rows")
+ADJECTIVE_VOCABULARY_SQL = sql_with(MODEL_CTES, "SELECT term FROM adj_vocab")
+MIXED_VOCABULARY_SQL = sql_with(MODEL_CTES, "SELECT term FROM mixed_vocab")
+VOCABULARY_COMPOSITION_SQL = sql_with(MODEL_CTES, """
 SELECT coalesce(g.label, 'other') AS gender, p.pos, count(k.term) AS terms
 FROM (SELECT DISTINCT gender FROM pool) d
 CROSS JOIN (VALUES ('ADJ'), ('NOUN')) p(pos)
 LEFT JOIN pool k ON k.gender = d.gender AND k.pos = p.pos
 LEFT JOIN glabel g ON g.code = d.gender
 GROUP BY ALL""")
-FIELD_TERM_FREQUENCY_SQL = sql_with(_MODEL_CTES, "SELECT * FROM ftf")
-FIELD_VOCABULARY_SQL = sql_with(_MODEL_CTES, "SELECT * FROM field_vocab")
-ENCODE_TERMS_SQL = sql_with(_MODEL_CTES, """
+FIELD_TERM_FREQUENCY_SQL = sql_with(MODEL_CTES, "SELECT * FROM ftf")
+FIELD_VOCABULARY_SQL = sql_with(MODEL_CTES, "SELECT * FROM field_vocab")
+ENCODE_TERMS_SQL = sql_with(MODEL_CTES, """
 SELECT r.id, r.gender, r.occupation, CASE WHEN r.gender = 'Q6581072' THEN 1 ELSE 0 END AS label,
        coalesce((SELECT list_sort(list(v.idx::INTEGER)) FROM unnest(r.adjectives) u(t)
                  JOIN adj_vocab v ON v.term = u.t), [])::INTEGER[] AS features
 FROM model_rows r""")
-SPLIT_SIZES_SQL = sql_with(_MODEL_CTES, """,
+SPLIT_SIZES_SQL = sql_with(MODEL_CTES, """,
 c AS (
   SELECT occupation, count(*) FILTER (WHERE gender = 'Q6581072') AS a,
          count(*) FILTER (WHERE gender = 'Q6581097') AS b FROM model_rows GROUP BY occupation
@@ -627,28 +633,28 @@ q AS (SELECT occupation, n_train, n - n_train AS n_test FROM p
       WHERE n_train > 0 AND n - n_train > 0)
 SELECT occupation, g.gender, s.split, CASE WHEN s.split = 'train' THEN n_train ELSE n_test END AS rows
 FROM q, (VALUES ('Q6581072'), ('Q6581097')) g(gender), (VALUES ('train'), ('test')) s(split)""")
-SCORE_ROWS_SQL = sql_with(_MODEL_CTES, "SELECT * FROM scored2")
-CONFUSION_MATRIX_SQL = sql_with(_MODEL_CTES, """
+SCORE_ROWS_SQL = sql_with(MODEL_CTES, "SELECT * FROM scored2")
+CONFUSION_MATRIX_SQL = sql_with(MODEL_CTES, """
 SELECT a.actual, p.predicted, count(s.id) AS count
 FROM (VALUES (0), (1)) a(actual) CROSS JOIN (VALUES (0), (1)) p(predicted)
 LEFT JOIN scored2 s ON s.label = a.actual AND s.prediction = p.predicted
 GROUP BY ALL""")
-TEST_METRICS_SQL = sql_with(_MODEL_CTES, """
+TEST_METRICS_SQL = sql_with(MODEL_CTES, """
 SELECT count(*) AS rows, sum(label)::BIGINT AS positives,
        avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS accuracy,
        (SELECT avg(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0.0 END)
         FROM scored2 p, scored2 n WHERE p.label = 1 AND n.label = 0) AS auc
 FROM scored2""")
-EXTREME_TERMS_SQL = sql_with(_MODEL_CTES, _sql_extremes("weights"))
-TERM_PRESENCE_SQL = sql_with(_MODEL_CTES, _sql_presence("adjectives"))
-MIXED_TERM_PRESENCE_SQL = sql_with(_MODEL_CTES, _sql_presence("list_concat(adjectives, nouns)"))
-EXTREME_TERM_PRESENCE_SQL = sql_with(_MODEL_CTES, f"""
+EXTREME_TERMS_SQL = sql_with(MODEL_CTES, _sql_extremes("weights"))
+TERM_PRESENCE_SQL = sql_with(MODEL_CTES, _sql_presence("adjectives"))
+MIXED_TERM_PRESENCE_SQL = sql_with(MODEL_CTES, _sql_presence("list_concat(adjectives, nouns)"))
+EXTREME_TERM_PRESENCE_SQL = sql_with(MODEL_CTES, f"""
 SELECT e.side, e.term, p.count_female, p.count_male, p.pct_female, p.pct_male
 FROM ({_sql_extremes('weights')}) e JOIN ({_sql_presence('adjectives')}) p ON p.term = e.term""")
-TERM_JACCARD_SQL = sql_with(_MODEL_CTES, _sql_jaccard("adjectives", "weights"))
-MIXED_TERM_JACCARD_SQL = sql_with(_MODEL_CTES, _sql_jaccard("list_concat(adjectives, nouns)",
+TERM_JACCARD_SQL = sql_with(MODEL_CTES, _sql_jaccard("adjectives", "weights"))
+MIXED_TERM_JACCARD_SQL = sql_with(MODEL_CTES, _sql_jaccard("list_concat(adjectives, nouns)",
                                                             "mixed_weights"))
-TOPIC_SCORES_SQL = sql_with(_MODEL_CTES, """,
+TOPIC_SCORES_SQL = sql_with(MODEL_CTES, """,
 listed AS (SELECT CASE WHEN weight > 0 THEN 'female' ELSE 'male' END AS side, lower(term) AS word
            FROM weights WHERE weight <> 0),
 sizes AS (SELECT side, count(*) AS n FROM listed GROUP BY side),

@@ -12,3 +12,13 @@ def sql_over(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
     registered in the session catalog and the result stays one lazy plan.
     """
     return spark.sql(query, **tables)
+
+
+def sql_over_names(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
+    """Run any SELECT in which the keyword DataFrames are plain table names.
+
+    The names hold for this statement alone; no view is left in the session.
+    """
+    bound = ", ".join(f"`{name}` AS (SELECT * FROM {{{name}}})" for name in tables)
+    text = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {bound} SELECT * FROM (\n{text}\n)", **tables)

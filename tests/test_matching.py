@@ -33,10 +33,10 @@ def test_split_plan_sizes(spark):
         assert got.get(f"s{n}") == want
 
 
-@pytest.mark.parametrize("margin", [10.0, 0.0])
-def test_draw_is_exact_and_within_input(spark, margin):
-    rows = _rows(spark, SIZES)
-    drawn = matching.matched_split(rows, ["occupation"], runs=3, seed=7, margin=margin)
+@pytest.mark.parametrize("extra", [3, 400])
+def test_draw_is_exact_and_within_input(spark, extra):
+    rows = _rows(spark, SIZES, extra)
+    drawn = matching.matched_split(rows, ["occupation"], runs=3, seed=7)
     plan = {r.occupation: (r.n_train, r.n_test)
             for r in matching.split_plan(rows, ["occupation"]).collect()}
     counts = Counter((r.run, r.occupation, r.gender, r.split) for r in drawn.collect())
