@@ -3,10 +3,9 @@
 Pages of one host come from few templates.  Their DOM trees are aligned by simple
 tree matching; runs of like siblings count as one node, since lists and paragraphs
 vary in number.  A node whose text stays the same on nearly all of a host's pages is
-template; the others are slots.  The smallest part of the tree that holds nearly all
-varying text outside menus, forms and the like is the host's content, and every page
-gives the text of that part.  Counts for all pages of a host are summed by Spark, so
-no task or group ever holds a host.
+template; the others are slots.  Every page gives all its text outside menus, forms
+and the like but for that of template nodes.  Counts for all pages of a host are
+summed by Spark, so no task or group ever holds a host.
 """
 
 from __future__ import annotations
@@ -34,8 +33,8 @@ OUTSIDE_ROLES = frozenset("navigation banner contentinfo complementary search fo
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 LISTS = frozenset("ul ol dl table tbody thead select".split())
 SPACES = re.compile(r"\s+")
-SECTIONS = re.compile(r"(body|div|section|article|main|center|table|tbody|tr|td)\b")
-LEAST_PAGES, USUAL, NEARLY_ALL = 4, 0.8, 0.95
+ARTICLE = re.compile(r"/(article|main)\b")
+LEAST_PAGES, USUAL = 4, 0.8
 MODELS = 2_000
 
 
@@ -206,30 +205,17 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 5, schema)], schema=schema)
 
 
-def content_of(nodes: list[tuple[str, bool, int]]) -> tuple[str, list[str]]:
-    """A host's content and the template nodes in it, from ``(path, constant, characters)`` of all nodes.
+def template_of(nodes: list[tuple[str, bool, int]]) -> list[str]:
+    """A host's template nodes, from ``(path, constant, characters)`` of all nodes.
 
-    Content is the smallest sectioning node with nearly all varying text.  An
-    article's own lines stay even if they recur, and so does everything on a host
+    An article's own lines stay even if they recur, and so does everything on a host
     where more text is constant than not, as when all of its pages are copies.
     """
     constant = sum(chars for _, same, chars in nodes if same)
-    total = sum(chars for *_, chars in nodes) - constant
-    if constant >= total:
-        nodes, total = [(path, False, chars) for path, _, chars in nodes], total + constant
-    root = ""
-    while total:
-        inside: Counter = Counter()
-        for path, same, chars in nodes:
-            if not same and path.startswith(root + "/") and path != "/":
-                inside[root + "/" + path[len(root) + 1:].split("/")[0]] += chars
-        best, chars = max(inside.items(), key=lambda x: x[1], default=("", 0))
-        if chars < NEARLY_ALL * total or not SECTIONS.match(best[len(root) + 1:]):
-            break
-        root = best
-    article = re.search(r"/(article|main)\b", root)
+    if 2 * constant >= sum(chars for *_, chars in nodes):
+        return []
     parents = {path.rpartition("/")[0] for path, *_ in nodes}
-    return root or "/", [] if article else [p for p, same, chars in nodes if same and chars and p not in parents and p.startswith(root + "/")]
+    return [path for path, same, chars in nodes if same and chars and path not in parents and not ARTICLE.search(path)]
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,12 +223,11 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, wrappers = [], {}
         for host, html, nodes in zip(*(batch.column(c).to_pylist() for c in ("host", "html", "nodes"))):
             if host not in wrappers:
-                wrappers[host] = content_of([(n["path"], n["constant"], n["chars"]) for n in nodes or []])
-            root, template = wrappers[host]
+                wrappers[host] = template_of([(n["path"], n["constant"], n["chars"]) for n in nodes or []])
             shape = Shape("html", [parse(html or "")])
             named = dict(shape.named())
-            dropped = frozenset(id(n) for path in template if path in named for n in named[path].nodes)
-            texts.append("\n".join(line for n in named.get(root, shape).nodes for line in blocks(n, dropped)))
+            dropped = frozenset(id(n) for path in wrappers[host] if path in named for n in named[path].nodes)
+            texts.append("\n".join(line for n in shape.nodes for line in blocks(n, dropped)))
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"])
 
 
@@ -250,9 +235,9 @@ def main_texts(pages: DataFrame, id: str = "page_id", url: str = "url", html: st
     """``id, url, text`` for every page: its main text, one line for each block.
 
     Character references are decoded and white space inside a block is one space.
-    A page on which its host's content is missing gives all text outside menus,
-    forms and the like.  Null or empty pages have an empty text; pages without a
-    host in their URL count as one host.  Other columns are ignored.
+    Only menus, forms and the like and text that stays the same on nearly all pages
+    of a host are left out.  Null or empty pages have an empty text; pages without
+    a host in their URL count as one host.  Other columns are ignored.
     """
     rows = pages.select(F.col(id).alias("id"), F.col(url).alias("url"), F.col(html).alias("html"),
                         F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[^:/?#]+://([^/?#]*)", 1)).alias("host"))

@@ -207,6 +207,19 @@ def test_main_text_of_unmarked_and_marked_pages(spark):
     assert [got[i].text for i in (6, 7, 8)] == ["", "", "a\nb <"]
 
 
+def page_lines(spark, pages):
+    """Main texts of one host's pages, read by one task."""
+    rows = spark.createDataFrame([(i, "http://a.example/", html) for i, html in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text.split("\n") for r in main_text.main_texts(rows.coalesce(1)).orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_main_text_keeps_short_parts_beside_a_long_one(spark, tag):
+    page = "<div class='top'>Site name</div><{0}><h1>Title {1}</h1><div class='entry'><p>{2}</p></div></{0}>"
+    bodies = [f"long text {i} " * 60 + "end" for i in range(6)]
+    assert page_lines(spark, [page.format(tag, i, b) for i, b in enumerate(bodies)]) == [[f"Title {i}", b] for i, b in enumerate(bodies)]
+
+
 def test_pipeline_stages_keep_their_columns(spark):
     root = data_dir("sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet")
