@@ -2,21 +2,26 @@
 
 Pages of one host come from few templates.  Their DOM trees are aligned by simple
 tree matching; runs of like siblings count as one node, since lists and paragraphs
-vary in number.  A node whose text stays the same on nearly all of a host's pages is
-template; the others are slots.  Every page gives all its text outside menus, forms
-and the like but for that of template nodes.  Counts for all pages of a host are
-summed by Spark, so no task or group ever holds a host.
+vary in number.  Each task takes one tree, the wrapper, for every host from the first
+page it reads, and the wrappers of a host are aligned with each other in the same way.  A
+slot whose text stays the same on nearly all of a host's pages is template.  Every
+page is then aligned with its host's wrapper and gives all its text outside menus,
+forms and the like but for what repeats the template.  Spark sums the texts in each
+slot, so no task or group ever holds a host.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
+from itertools import count
 
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +38,6 @@ OUTSIDE_ROLES = frozenset("navigation banner contentinfo complementary search fo
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 LISTS = frozenset("ul ol dl table tbody thead select".split())
 SPACES = re.compile(r"\s+")
-ARTICLE = re.compile(r"/(article|main)\b")
 LEAST_PAGES, USUAL = 4, 0.8
 MODELS = 2_000
 
@@ -144,22 +148,24 @@ class Shape:
                 runs.append((child.label, [child]))
         self.parts = [Shape(*run) for run in runs]
 
+    def below(self) -> frozenset[int]:
+        """Ids of the elements that belong to the parts."""
+        return frozenset(id(n) for part in self.parts for n in part.nodes)
+
     @property
     def text(self) -> str:
         """The run's own text, without that of its parts."""
-        own = (c for n in self.nodes for c in (n.children if self.parts else blocks(n)) if isinstance(c, str))
-        return SPACES.sub(" ", " ".join(own)).strip()
+        parts = self.below()
+        return "\n".join(line for n in self.nodes for line in blocks(n, parts))
 
-    def named(self, path: str = "") -> Iterator[tuple[str, Shape]]:
-        """This node and all below it by path: labels from the root on, numbered among equal ones."""
-        yield path or "/", self
-        seen: Counter = Counter()
-        for part in self.parts:
-            seen[part.label] += 1
-            yield from part.named(f"{path}/{part.label}[{seen[part.label]}]")
+    def clear(self) -> None:
+        """Take the run's own text off the page; that of its parts stays."""
+        parts = self.below()
+        for n in self.nodes:
+            n.children = [c for c in n.children if id(c) in parts]
 
 
-def matching(a: Shape, b: Shape) -> tuple[int, list[tuple[Shape, Shape]]]:
+def matching(a: Slot | Shape, b: Slot | Shape) -> tuple[int, list[tuple]]:
     """The largest order-keeping match of two trees whose roots match, and its pairs."""
     if a.label != b.label:
         return 0, []
@@ -185,49 +191,139 @@ def _digest(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
-def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page aligned with the first one seen of its host: the nodes found, their texts' digests and lengths."""
-    schema = pa.schema([("host", pa.string()), ("path", pa.string()), *((c, pa.int64()) for c in ("text", "pages", "chars"))])
-    models: dict[str | None, tuple[Shape, dict[int, str]]] = {}
+class Slot:
+    """A node of a wrapper: one place on the pages of a host."""
+
+    __slots__ = ("label", "number", "parts")
+
+    def __init__(self, label: str, number: int):
+        self.label, self.number = label, number
+        self.parts: list[Slot] = []
+
+    def walk(self, depth: int = 0) -> Iterator[tuple[int, Slot]]:
+        """This slot and all below it in page order, with their depths."""
+        yield depth, self
+        for part in self.parts:
+            yield from part.walk(depth + 1)
+
+
+class Wrapper:
+    """The tree of the first page seen of a host.  Text in no slot is never template."""
+
+    def __init__(self):
+        self.root, self.size, self.numbers = Slot("html", 0), 1, count(1)
+
+    def add(self, tree: Slot | Shape) -> list[tuple[Slot, Slot | Shape]]:
+        """Align ``tree``, insert its other nodes, and give the slot of each node."""
+        pairs = matching(self.root, tree)[1]
+        if self.size > 1:
+            return pairs
+        slots = {id(node): slot for slot, node in pairs}
+        for slot, node in pairs:  # grows by the nodes inserted
+            at = 0
+            for part in node.parts:
+                if id(part) in slots:
+                    at = slot.parts.index(slots[id(part)]) + 1
+                else:
+                    slot.parts.insert(at, Slot(part.label, next(self.numbers)))
+                    pairs.append((slot.parts[at], part))
+                    self.size, at = self.size + 1, at + 1
+        return pairs
+
+
+def planted(slots: Iterable[tuple[int, str, int]]) -> Slot:
+    """The tree whose ``(depth, label, number)`` in page order are given."""
+    path: list[Slot] = []
+    for depth, label, number in slots:
+        del path[depth:]
+        slot = Slot(label, number)
+        if path:
+            path[-1].parts.append(slot)
+        path.append(slot)
+    return path[0]
+
+
+FOUND = pa.schema([("host", pa.string()), ("wrapper", pa.int64()), ("slot", pa.int64()), ("text", pa.int64()), ("pages", pa.int64()),
+                   ("chars", pa.int64()), ("depths", pa.list_(pa.int32())), ("labels", pa.list_(pa.string())), ("numbers", pa.list_(pa.int64()))])
+
+
+def _induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A wrapper for each host among a task's pages, and the digests and lengths of the texts in its slots."""
+    names = count(TaskContext.get().partitionId() << 32)
+    wrappers: dict[str, tuple[int, Wrapper]] = {}
+
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * len(FOUND), FOUND)], schema=FOUND)
+
+    def trees() -> pa.RecordBatch:
+        rows = []
+        for host, (name, wrapper) in wrappers.items():
+            depths, slots = zip(*wrapper.root.walk())
+            rows.append((host, name, None, None, None, None, depths, [s.label for s in slots], [s.number for s in slots]))
+        return packed(rows)
+
     for batch in batches:
         votes: Counter = Counter()
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            shape = Shape("html", [parse(html or "")])
-            if host not in models:
-                if len(models) >= MODELS:
-                    models.clear()
-                models[host] = shape, {id(s): path for path, s in shape.named()}
-            model, names = models[host]
-            for known, ours in matching(model, shape)[1]:
-                text = ours.text
-                votes[host, names[id(known)], _digest(text), len(text)] += 1
-        rows = [(host, path, text, n, n * chars) for (host, path, text, chars), n in votes.items()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 5, schema)], schema=schema)
-
-
-def template_of(nodes: list[tuple[str, bool, int]]) -> list[str]:
-    """A host's template nodes, from ``(path, constant, characters)`` of all nodes.
+            if not html:
+                continue
+            if host not in wrappers:
+                if len(wrappers) >= MODELS:
+                    yield trees()
+                    wrappers.clear()
+                wrappers[host] = next(names), Wrapper()
+            name, wrapper = wrappers[host]
+            for slot, node in wrapper.add(Shape("html", [parse(html)])):
+                text = node.text
+                votes[host, name, slot.number, _digest(text), len(text)] += 1
+        yield packed([(*key, n, n * chars, None, None, None) for (*key, chars), n in votes.items()])
+    yield trees()
+
+
+def _joined(group: pd.DataFrame) -> pd.DataFrame:
+    """One wrapper from those that tasks induced for a host: the slot of each of theirs, its depth and its label."""
+    whole, found = Wrapper(), []
+    for row in group.sort_values("wrapper").itertuples():
+        found += [(row.wrapper, theirs.number, slot) for slot, theirs in whole.add(planted(zip(row.depths, row.labels, row.numbers)))]
+    places = {id(slot): (at, depth) for at, (depth, slot) in enumerate(whole.root.walk())}
+    rows = [(wrapper, number, *places[id(slot)], slot.label) for wrapper, number, slot in found if id(slot) in places]
+    return pd.DataFrame(rows, columns=["wrapper", "slot", "place", "depth", "label"])
+
+
+def template_of(slots: list[dict]) -> tuple[Slot, dict[int, int]]:
+    """A host's wrapper, and the digest of the text in each template slot.
 
     An article's own lines stay even if they recur, and so does everything on a host
     where more text is constant than not, as when all of its pages are copies.
     """
-    constant = sum(chars for _, same, chars in nodes if same)
-    if 2 * constant >= sum(chars for *_, chars in nodes):
-        return []
-    parents = {path.rpartition("/")[0] for path, *_ in nodes}
-    return [path for path, same, chars in nodes if same and chars and path not in parents and not ARTICLE.search(path)]
+    slots = sorted(slots, key=lambda s: s["place"])
+    root = planted((s["depth"], s["label"], s["place"]) for s in slots)
+    if 2 * sum(s["chars"] for s in slots if s["constant"]) >= sum(s["chars"] for s in slots):
+        return root, {}
+    texts, article = {}, None
+    for s in slots:
+        if article is not None and s["depth"] <= article:
+            article = None
+        if article is None and s["label"].split(".")[0] in ("article", "main"):
+            article = s["depth"]
+        if article is None and s["constant"] and s["chars"]:
+            texts[s["place"]] = s["text"]
+    return root, texts
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, wrappers = [], {}
-        for host, html, nodes in zip(*(batch.column(c).to_pylist() for c in ("host", "html", "nodes"))):
-            if host not in wrappers:
-                wrappers[host] = template_of([(n["path"], n["constant"], n["chars"]) for n in nodes or []])
-            shape = Shape("html", [parse(html or "")])
-            named = dict(shape.named())
-            dropped = frozenset(id(n) for path in wrappers[host] if path in named for n in named[path].nodes)
-            texts.append("\n".join(line for n in shape.nodes for line in blocks(n, dropped)))
+        for row, (host, html) in enumerate(zip(batch.column("host").to_pylist(), batch.column("html").to_pylist())):
+            page = parse(html or "")
+            if html and host not in wrappers:
+                wrappers[host] = template_of(batch.column("slots")[row].as_py())
+            root, template = wrappers[host] if html else (None, {})
+            if template:
+                for slot, node in matching(root, Shape("html", [page]))[1]:
+                    if slot.number in template and _digest(node.text) == template[slot.number]:
+                        node.clear()
+            texts.append("\n".join(blocks(page)))
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"])
 
 
@@ -241,13 +337,19 @@ def main_texts(pages: DataFrame, id: str = "page_id", url: str = "url", html: st
     """
     rows = pages.select(F.col(id).alias("id"), F.col(url).alias("url"), F.col(html).alias("html"),
                         F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[^:/?#]+://([^/?#]*)", 1)).alias("host"))
-    texts = (rows.select("host", "html").mapInArrow(_votes, "host string, path string, text long, pages long, chars long")
-             .groupBy("host", "path", "text").agg(F.sum("pages").alias("pages"), F.sum("chars").alias("chars")))
-    nodes = texts.groupBy("host", "path").agg(F.sum("pages").alias("pages"), F.max("pages").alias("same"), F.sum("chars").alias("chars"))
-    constant = (F.col("pages") >= LEAST_PAGES) & (F.col("same") >= USUAL * F.col("pages"))
-    wrappers = written(nodes.groupBy("host").agg(F.collect_list(F.struct("path", constant.alias("constant"), "chars")).alias("nodes")), "wrappers")
+    found = written(rows.select("host", "html").mapInArrow(
+        _induce, "host string, wrapper long, slot long, text long, pages long, chars long, depths array<int>, labels array<string>, numbers array<long>"), "slots")
+    slots = found.where("labels IS NOT NULL").select("host", "wrapper", "depths", "labels", "numbers").groupBy("host").applyInPandas(
+        _joined, "wrapper long, slot long, place int, depth int, label string")
+    texts = (found.where("labels IS NULL").join(slots, ["wrapper", "slot"]).groupBy("host", "place", "depth", "label", "text")
+             .agg(F.sum("pages").alias("pages"), F.sum("chars").alias("chars")))
+    nodes = texts.groupBy("host", "place", "depth", "label").agg(
+        F.sum("pages").alias("pages"), F.max(F.struct("pages", "text")).alias("most"), F.sum("chars").alias("chars"))
+    constant = (F.col("pages") >= LEAST_PAGES) & (F.col("most.pages") >= USUAL * F.col("pages"))
+    wrappers = written(nodes.groupBy("host").agg(F.collect_list(F.struct(
+        "place", "depth", "label", constant.alias("constant"), F.col("most.text").alias("text"), "chars")).alias("slots")), "wrappers")
     key = pages.schema[id].dataType.simpleString()
-    return rows.join(wrappers, "host", "left").select("id", "url", "host", "html", "nodes").mapInArrow(
+    return rows.join(wrappers, "host", "left").select("id", "url", "host", "html", "slots").mapInArrow(
         _extract, f"id {key}, url string, text string").withColumnsRenamed({"id": id, "url": url})
 
 

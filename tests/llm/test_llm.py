@@ -220,6 +220,14 @@ def test_main_text_keeps_short_parts_beside_a_long_one(spark, tag):
     assert page_lines(spark, [page.format(tag, i, b) for i, b in enumerate(bodies)]) == [[f"Title {i}", b] for i, b in enumerate(bodies)]
 
 
+def test_main_text_aligns_pages_that_have_one_more_part(spark):
+    page = "{}<h1>Title {}</h1><div>{}</div><h2>About</h2><section>Site name</section>"
+    bodies = [f"long text {i} " * 9 + "end" for i in range(8)]
+    more = "<div>Read this first</div><section>Only here</section>"
+    assert page_lines(spark, [page.format(more * (i == 5), i, b) for i, b in enumerate(bodies)]) == [
+        ["Read this first", "Only here"] * (i == 5) + [f"Title {i}", b] for i, b in enumerate(bodies)]
+
+
 def test_pipeline_stages_keep_their_columns(spark):
     root = data_dir("sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet")
