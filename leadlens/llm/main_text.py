@@ -2,8 +2,8 @@
 
 Pages of one host come from few templates.  Their DOM trees are aligned by simple
 tree matching; runs of like siblings count as one node, since lists and paragraphs
-vary in number.  Each task takes one tree, the wrapper, for every host from the first
-page it reads, and the wrappers of a host are aligned with each other in the same way.  A
+vary in number.  Each task grows one tree, the wrapper, for every host from all pages
+it reads, and the wrappers of a host are aligned with each other in the same way.  A
 slot whose text stays the same on nearly all of a host's pages is template.  Every
 page is then aligned with its host's wrapper and gives all its text outside menus,
 forms and the like but for what repeats the template.  Spark sums the texts in each
@@ -39,7 +39,7 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 LISTS = frozenset("ul ol dl table tbody thead select".split())
 SPACES = re.compile(r"\s+")
 LEAST_PAGES, USUAL = 4, 0.8
-MODELS = 2_000
+MODELS, LARGEST = 2_000, 1_000
 
 
 class Node:
@@ -194,10 +194,10 @@ def _digest(text: str) -> int:
 class Slot:
     """A node of a wrapper: one place on the pages of a host."""
 
-    __slots__ = ("label", "number", "parts")
+    __slots__ = ("label", "number", "trees", "parts")
 
     def __init__(self, label: str, number: int):
-        self.label, self.number = label, number
+        self.label, self.number, self.trees = label, number, 0
         self.parts: list[Slot] = []
 
     def walk(self, depth: int = 0) -> Iterator[tuple[int, Slot]]:
@@ -208,18 +208,22 @@ class Slot:
 
 
 class Wrapper:
-    """The tree of the first page seen of a host.  Text in no slot is never template."""
+    """The common tree of a host's pages, grown by what each further tree has and it has not.
+
+    Beyond ``LARGEST`` slots the rarest go.  Text in no slot is never template.
+    """
 
     def __init__(self):
         self.root, self.size, self.numbers = Slot("html", 0), 1, count(1)
 
     def add(self, tree: Slot | Shape) -> list[tuple[Slot, Slot | Shape]]:
         """Align ``tree``, insert its other nodes, and give the slot of each node."""
+        if self.size > LARGEST:
+            self._thin()
         pairs = matching(self.root, tree)[1]
-        if self.size > 1:
-            return pairs
         slots = {id(node): slot for slot, node in pairs}
         for slot, node in pairs:  # grows by the nodes inserted
+            slot.trees += 1
             at = 0
             for part in node.parts:
                 if id(part) in slots:
@@ -230,6 +234,14 @@ class Wrapper:
                     self.size, at = self.size + 1, at + 1
         return pairs
 
+    def _thin(self) -> None:
+        least = 1
+        while self.size > LARGEST // 2:
+            least *= 2
+            for _, slot in list(self.root.walk()):
+                slot.parts = [p for p in slot.parts if p.trees >= least]
+            self.size = sum(1 for _ in self.root.walk())
+
 
 def planted(slots: Iterable[tuple[int, str, int]]) -> Slot:
     """The tree whose ``(depth, label, number)`` in page order are given."""

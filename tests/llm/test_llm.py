@@ -228,6 +228,12 @@ def test_main_text_aligns_pages_that_have_one_more_part(spark):
         ["Read this first", "Only here"] * (i == 5) + [f"Title {i}", b] for i, b in enumerate(bodies)]
 
 
+@pytest.mark.parametrize("first", [None, "<p>Moved</p>", "<table><tr><td>Other type</table>"])
+def test_main_text_finds_the_template_whatever_page_comes_first(spark, first):
+    pages = [first] + [f"<div class='top'>Site name</div><h1>Title {i}</h1><p>text {i} goes on for a while</p>" for i in range(6)]
+    assert page_lines(spark, pages)[1:] == [[f"Title {i}", f"text {i} goes on for a while"] for i in range(6)]
+
+
 def test_pipeline_stages_keep_their_columns(spark):
     root = data_dir("sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet")
