@@ -42,12 +42,15 @@ VECTORS = _byte_vectors()
 
 
 def _chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Overlapping chunks of some texts as rows of features, each text padded to whole sections, and the sections by text."""
+    """Overlapping chunks of some texts as rows of features, each text padded to whole sections, and the sections by text.
+
+    A text starts one step into its first section, so the last chunk of the text before ends in padding.
+    """
     sizes = np.diff(offsets)
-    sections = np.maximum(1, -(-sizes // (SECTION * STEP)))
+    sections = -(-(sizes + STEP) // (SECTION * STEP))
     begins = np.cumsum(sections) - sections
     padded = np.zeros(sections.sum() * SECTION * STEP + STEP, np.uint8)
-    padded[np.arange(len(data)) + np.repeat(begins * SECTION * STEP - offsets[:-1], sizes)] = data
+    padded[np.arange(len(data)) + np.repeat(begins * SECTION * STEP + STEP - offsets[:-1], sizes)] = data
     features = VECTORS[padded]
     chunks = np.lib.stride_tricks.as_strided(features, (len(padded) // STEP - 1, WIDTH * features.shape[1]),
                                              (STEP * features.strides[0], features.strides[1]), writeable=False)

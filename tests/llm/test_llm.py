@@ -207,6 +207,15 @@ def test_main_text_of_unmarked_and_marked_pages(spark):
     assert [got[i].text for i in (6, 7, 8)] == ["", "", "a\nb <"]
 
 
+def test_scores_do_not_depend_on_neighbours():
+    texts = [b"", b"x" * 504, b"### $$$", b"", b"good words " * 93, b"y" * 512, b"Another text"]
+    net = quality_model.train([b"good words stand here, " * 9, b"### $$$ !!! " * 20] * 20, [1, 0] * 20, epochs=2)
+
+    def scores(parts):
+        return net.scores(np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)]))
+    assert np.allclose(scores(texts), [scores([t])[0] for t in texts], rtol=0, atol=1e-6)
+
+
 def page_lines(spark, pages):
     """Main texts of one host's pages, read by one task."""
     rows = spark.createDataFrame([(i, "http://a.example/", html) for i, html in enumerate(pages)], "page_id long, url string, html string")
