@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm.tables import documents, tasks
+from leadlens.llm.tables import documents, tasks, written
 from leadlens.llm.words import Words, hashed_words
 
 # Perfect difference sets: every remainder is a difference of two members.
@@ -53,8 +53,12 @@ def runs(*columns: np.ndarray) -> np.ndarray:
 
 
 def _repeats(hashes: np.ndarray, ids: np.ndarray, keys: np.ndarray, places: np.ndarray, later: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Indexes of repeated hashes' places (``later``: but for the first one), and of every hash's first place."""
+    """Indexes of repeated hashes' places (``later``: but for the first one), and of every hash's first place.
+
+    Equal places, which repeated rows send, count once.
+    """
     order = np.lexsort((places, keys, ids, hashes))
+    order = order[runs(*(x[order] for x in (hashes, ids, keys, places)))[:-1]]
     begins = runs(hashes[order])
     counts = np.diff(begins)
     again = np.repeat(counts > 1, counts)
@@ -182,13 +186,16 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
     All windows are judged on the texts as given.  A text that loses words keeps
     the others joined by single spaces; any other text stays as it is, null too.
 
-    ``id`` is a long; null ids count as the largest, equal ids are ordered by a
-    hash of their texts, and fully repeated rows count as one document.  Columns
+    ``id`` is a long; equal ids are ordered by a hash of their texts, and rows that
+    repeat both id and text count as one document.  Rows with a null id come last,
+    each as a document of its own, in the order in which they are read.  Columns
     already named ``n_words`` or ``n_removed`` are replaced.
     """
     rest = [F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(docs.columns) if c != text]
-    rows = docs.select(F.coalesce(F.col(id), F.lit(2**63 - 1)).alias("id"), F.xxhash64(F.col(text)).alias("key"),
-                       F.col(text).alias("text"), F.struct(*rest).alias("rest"))
+    rows = docs.select(F.col(id).alias("id"), F.xxhash64(F.col(text)).alias("key"), F.col(text).alias("text"), F.struct(*rest).alias("rest"))
+    unnamed = written(rows.where("id IS NULL").withColumns({"id": F.lit(2**63 - 1), "key": F.monotonically_increasing_id()}), "unnamed")
+    if not unnamed.isEmpty():
+        rows = rows.where("id IS NOT NULL").unionAll(unnamed)
     anchors = repeated(rows.select("id", "key", "text"), _anchors(window), later=False)
     windows = repeated(rows.join(anchors, PLACE).select("id", "key", "text", "places"), _extended(window), later=True)
     kind = docs.select(F.struct(*rest)).schema[0].dataType.simpleString()

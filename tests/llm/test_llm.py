@@ -92,6 +92,14 @@ def test_repeated_passages_match_a_scan(docs, empty):
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_first_of_repeated_rows_keeps_its_passages(spark):
+    text, other = (" ".join(f"{w}{i}" for i in range(30)) for w in "ab")
+    rows = [(1, text), (1, text), (2, text), (None, other), (None, other), (None, text)]
+    for parts in (1, 6):
+        got = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)).collect()
+        assert Counter((r.doc_id, r.text) for r in got) == Counter([(1, text), (1, text), (2, ""), (None, other), (None, ""), (None, "")])
+
+
 @pytest.mark.parametrize("period, members", repeated_passages.COVERS.items())
 def test_covers_hold_every_difference(period, members):
     assert {(a - b) % period for a in members for b in members} == set(range(period))
