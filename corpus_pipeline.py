@@ -17,6 +17,17 @@ from leadlens.llm.repeated_passages import remove_repeated_passages
 from leadlens.llm.tables import documents, written
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` plus ``row``, a number that no two rows share, in the order of ``doc_id``, null last.
+
+    It is ``doc_id`` itself unless that is null or repeated somewhere.
+    """
+    if docs.select(F.count("*") == F.count_distinct("doc_id")).first()[0]:
+        return docs.withColumn("row", F.col("doc_id"))
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return written(ordered.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality rules keep, with cutoffs proven on the labels under ``root``."""
     measured = written(text_measures(docs), "measures")
@@ -25,9 +36,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The first document of every group of near duplicates: five-word shingles, 80 % overlap."""
-    groups = near_duplicates(docs.select("doc_id", "text"))
-    return docs.join(groups.where("id = component").select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").select(docs.columns)
+    """The first document of every group of near duplicates: five-word shingles, 80 % overlap.
+
+    Every row is a document of its own, also where ``doc_id`` is null or repeated.
+    """
+    rows = numbered(docs)
+    groups = near_duplicates(rows, "row")
+    return rows.join(groups.where("id = component").select(F.col("id").alias("row")), "row", "left_semi").select(docs.columns)
 
 
 def without_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -37,10 +52,14 @@ def without_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def mixture(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Each document as often as a 5 : 2 : 1 mixture of the sources reads it."""
-    rows = written(docs.select("doc_id", F.col("doc_id").alias("key"), "source", word_count().alias("size")), "sizes")
-    copies = mixed_sources(rows).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    """Each document as often as a 5 : 2 : 1 mixture of the sources reads it.
+
+    Every row is a document of its own, also where ``doc_id`` is null or repeated.
+    """
+    rows = numbered(docs)
+    sizes = written(rows.select(F.col("row").alias("key"), "source", word_count().alias("size")), "sizes")
+    copies = mixed_sources(sizes).where("copies > 0").select(F.col("key").alias("row"), "copies")
+    return rows.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
 def pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

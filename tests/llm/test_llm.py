@@ -251,6 +251,16 @@ def test_main_text_finds_the_template_whatever_page_comes_first(spark, first):
     assert page_lines(spark, pages)[1:] == [[f"Title {i}", f"text {i} goes on for a while"] for i in range(6)]
 
 
+def test_pipeline_stages_keep_rows_without_an_id_of_their_own(spark):
+    texts = [" ".join(f"{w}{i}" for i in range(30)) for w in "abcdef"]
+    ids = [None, None, 7, 7, 7, 8]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in zip(ids + [7, None], texts + [texts[5], texts[2]])],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.distinct_documents(spark, docs, "")
+    assert sorted(r.text for r in got.collect()) == sorted(texts) and got.where("doc_id IS NULL").count() == 2
+    assert sorted(r.text for r in corpus_pipeline.mixture(spark, docs, "").collect()) == sorted(texts + [texts[5], texts[2]])
+
+
 def test_pipeline_stages_keep_their_columns(spark):
     root = data_dir("sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet")
