@@ -106,7 +106,10 @@ def sharded(rows: DataFrame, shards: int = 16, tolerance: float = 0.02) -> DataF
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """All documents in 16 shards of near equal bytes; equal texts stay together unless they outgrow a shard."""
+    """All documents in 16 shards of near equal bytes.
+
+    Equal texts stay together unless a border cannot come within 2 % of a mean shard without parting them.
+    """
     text = F.coalesce("text", F.lit(""))
     rows = written(documents(spark, root).select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
