@@ -45,7 +45,7 @@ def _codes(words: np.ndarray, length: int) -> np.ndarray:
 def _letter_counts(codes: np.ndarray, letters: np.ndarray) -> np.ndarray:
     """How often each of the sorted ``letters`` stands in each word; others go to a last column."""
     place = np.searchsorted(letters, codes)
-    place[~np.isin(codes, letters)] = len(letters)
+    place[letters[np.minimum(place, len(letters) - 1)] != codes] = len(letters)
     width = len(letters) + 1
     cells = place + np.arange(len(codes))[:, None] * width
     return np.bincount(cells.ravel(), minlength=len(codes) * width).reshape(-1, width).astype(np.int32)
@@ -70,8 +70,11 @@ def _grown(points: np.ndarray, most: int) -> Tree:
     return root[0]
 
 
-def _reached(tree: Tree, points: np.ndarray, more: int, fewer: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """``(leaf, rows of points)`` for leaves whose box has a point with up to ``more`` letters added and ``fewer`` taken away."""
+def _reached(tree: Tree, points: np.ndarray, more: int, fewer: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Leaves that points reach with up to ``more`` letters added and ``fewer`` taken away.
+
+    Yields the leaf, the rows of such points, and which of them lie in its box unchanged.
+    """
     n = len(points)
     stack = [(tree, np.arange(n), np.full(n, more), np.full(n, fewer))]
     while stack:
@@ -79,7 +82,7 @@ def _reached(tree: Tree, points: np.ndarray, more: int, fewer: int) -> Iterator[
         if not len(rows):
             continue
         if isinstance(node, np.ndarray):
-            yield node, rows
+            yield node, rows, (up == more) & (down == fewer)
             continue
         letter, least, below, above = node
         counts = points[rows, letter]
@@ -99,10 +102,10 @@ def _links(words: np.ndarray, length: int, home: np.ndarray) -> tuple[np.ndarray
     letters = np.unique(targets)
     tree = _grown(_letter_counts(targets, letters), LEAF_WORDS)
     found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-    for leaf, rows in _reached(tree, _letter_counts(codes, letters), 1, 1):
+    for leaf, rows, _ in _reached(tree, _letter_counts(codes, letters), 1, 1):
         i, j = np.nonzero((codes[rows, None] != targets[leaf]).sum(axis=2) == 1)
         found.append((same[rows[i]], at_home[leaf[j]]))
-    for leaf, rows in _reached(tree, _letter_counts(shorter, letters), 1, 0):
+    for leaf, rows, _ in _reached(tree, _letter_counts(shorter, letters), 1, 0):
         left = shorter[rows, None] == targets[leaf][:, :-1]
         right = shorter[rows, None] == targets[leaf][:, 1:]
         kept = np.logical_and.accumulate(left, axis=2).sum(axis=2) + np.logical_and.accumulate(right[:, :, ::-1], axis=2).sum(axis=2)
@@ -154,20 +157,14 @@ def _dealt(vocabulary: DataFrame) -> DataFrame:
             lengths = batch["word"].str.len().to_numpy()
             for length in np.unique(lengths):
                 rows = batch[lengths == length]
-                for target, more, fewer in ((length, 0, 0), (length, 1, 1), (length + 1, 1, 0)):
-                    home = not more
-                    if target not in sizes:
-                        continue
-                    if target not in trees:
-                        if home or target > length:
-                            yield rows.assign(length=target, cell=0, home=home)
-                        continue
-                    letters, tree = trees[target]
-                    points = _letter_counts(_codes(rows["word"].to_numpy(object), length), letters)
-                    own = {id(leaf): set(at) for leaf, at in _reached(tree, points, 0, 0)} if more and target == length else {}
-                    for leaf, at in _reached(tree, points, more, fewer):
-                        at = [i for i in at if i not in own.get(id(leaf), ())]
-                        yield rows.iloc[at].assign(length=target, cell=int(leaf[0]), home=home)
+                for target, fewer in (length, 1), (length + 1, 0):
+                    if target in trees:
+                        letters, tree = trees[target]
+                        points = _letter_counts(_codes(rows["word"].to_numpy(object), length), letters)
+                        for leaf, at, inside in _reached(tree, points, 1, fewer):
+                            yield rows.iloc[at].assign(length=target, cell=int(leaf[0]), home=inside & (target == length))
+                    elif target in sizes:
+                        yield rows.assign(length=target, cell=0, home=target == length)
 
     return vocabulary.mapInPandas(deal, "word string, n long, length int, cell int, home boolean")
 
@@ -203,9 +200,9 @@ def spelling_variants(texts: DataFrame, text: str = "text", shortest: int = 5, r
     found = _dealt(vocabulary).groupBy("length", "cell").applyInPandas(
         _searched, "word string, n long, n_near long, near string, near_n long")
     # The least of (-uses, word) is the most used near word, the smallest of equals.
-    best = F.min(F.when(F.col("near").isNotNull(), F.struct(-F.col("near_n"), "near")))
+    best = F.min(F.when(F.col("near").isNotNull(), F.struct((-F.col("near_n")).alias("less"), "near")))
     merged = found.groupBy("word").agg(F.max("n").alias("n"), F.sum("n_near").alias("n_near"), best.alias("best"))
-    near_n = -F.col("best")["col1"]
+    near_n = -F.col("best.less")
     has_form = near_n >= times * F.col("n")
     words = written(merged.select("word", "n", "n_near", F.when(has_form, F.col("best.near")).alias("form"),
                                   F.when(has_form, near_n).alias("form_n")), "near-words")
