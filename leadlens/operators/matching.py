@@ -17,7 +17,7 @@ whole group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens import FEMALE, MALE
@@ -54,6 +54,27 @@ def split_sizes(plan: DataFrame, stratum: list[str], group: str = "gender",
     return plan.select(*stratum, parts.alias("p")).select(*stratum, "p.*")
 
 
+def ranked_by_hash(rows: DataFrame, keys: list[str], size: Column, u: str, order: list[str],
+                   most: Column | None = None) -> DataFrame:
+    """``rows`` with ``_rn``, their place by ``u`` (in [0, 1)) and then ``order`` within ``keys``.
+
+    ``size`` is about the number of rows of a group, whose range of ``u`` is cut into
+    buckets by its square root, so that no task ranks a whole group.  With ``most`` only
+    the rows up to that place are returned, and buckets beyond it are never ranked.
+    """
+    rows = rows.withColumn("_bucket", F.floor(F.col(u) * F.ceil(F.sqrt(size))))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    limit = [] if most is None else [most.alias("_most")]
+    buckets = (rows.groupBy(*keys, *limit, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+               .withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0))))
+    if most is not None:
+        buckets = buckets.where(F.col("_before") < F.col("_most"))
+    within = Window.partitionBy(*keys, "_bucket").orderBy(u, *order)
+    ranked = (rows.join(buckets.select(*keys, "_bucket", "_before"), [*keys, "_bucket"])
+              .withColumn("_rn", F.col("_before") + F.row_number().over(within)).drop("_bucket", "_before"))
+    return ranked if most is None else ranked.where(F.col("_rn") <= most)
+
+
 def matched_split(rows: DataFrame, stratum: list[str], runs: int = 1, seed: int = 0,
                   group: str = "gender", groups: tuple[str, str] = (FEMALE, MALE),
                   train: float = TRAIN_SHARE) -> DataFrame:
@@ -63,26 +84,36 @@ def matched_split(rows: DataFrame, stratum: list[str], runs: int = 1, seed: int
     split.
     """
     cols = rows.columns
-    others = [F.col(c) for c in cols if c not in stratum]
+    others = [c for c in cols if c not in stratum]
     plan = F.broadcast(split_plan(rows, stratum, group, groups, train))
     size = F.when(F.col(group) == groups[0], F.col("size_a")).otherwise(F.col("size_b"))
     per_run = (with_copy_numbers(rows.where(F.col(group).isin(*groups))).join(plan, stratum)
-               .withColumn("_rk", F.xxhash64(*[F.col(c) for c in stratum], *others, F.col("copy_no")))
+               .withColumn("_rk", F.xxhash64(*stratum, *others, "copy_no"))
                .withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))))
-               .withColumn("_u", uniform(F.lit(seed), F.col("run"), F.col("_rk")))
-               .withColumn("_bucket", F.floor(F.col("_u") * F.ceil(F.sqrt(size)))))
-    gkeys = ["run", *stratum, group]
-    before = Window.partitionBy(*gkeys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = (per_run.groupBy(*gkeys, "n", "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-               .withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-               .where(F.col("_before") < F.col("n")).select(*gkeys, "_bucket", "_before"))
-    within = Window.partitionBy(*gkeys, "_bucket").orderBy("_u", "_rk", *others, "copy_no")
-    ranked = (per_run.join(buckets, [*gkeys, "_bucket"])
-              .withColumn("_rn", F.col("_before") + F.row_number().over(within)).where(F.col("_rn") <= F.col("n")))
+               .withColumn("_u", uniform(F.lit(seed), F.col("run"), F.col("_rk"))))
+    ranked = ranked_by_hash(per_run, ["run", *stratum, group], size, "_u", ["_rk", *others, "copy_no"], F.col("n"))
     split = F.when(F.col("_rn") <= F.col("n_train"), "train").otherwise("test")
     return ranked.select(*cols, "run", split.alias("split"))
 
 
+def permuted_labels(rows: DataFrame, within: list[str], times: int, seed: int = 0, label: str = "label") -> DataFrame:
+    """``rows`` once as they are (``run`` 0) and ``times`` times with their labels dealt out anew.
+
+    Labels are 0 or 1.  Each deal keeps how many rows of every group ``within`` have
+    label 1; which do depends on a hash of the seed, the run and the row.  Repeated rows
+    are separate rows.
+    """
+    others = [c for c in rows.columns if c not in (*within, label)]
+    sizes = rows.groupBy(*within).agg(F.count(F.lit(1)).alias("_size"), F.sum(label).alias("_ones"))
+    # A row's own label must not decide its place, so copies are numbered without it.
+    dealt = (with_copy_numbers(rows.select(*within, *others)).join(F.broadcast(sizes), within)
+             .withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(times))))
+             .withColumn("_u", uniform(F.lit(seed), F.col("run"), *within, *others, F.col("copy_no"))))
+    ranked = ranked_by_hash(dealt, ["run", *within], F.col("_size"), "_u", [*others, "copy_no"])
+    anew = ranked.select(*within, *others, (F.col("_rn") <= F.col("_ones")).cast("int").alias(label), "run")
+    return rows.select(*within, *others, label, F.lit(0).alias("run")).unionByName(anew)
+
+
 def split_overlap(drawn: DataFrame, id_col: str = "id", by: list[str] | None = None) -> DataFrame:
     """Per run (and ``by``): people drawn into both training and test rows.
 

@@ -158,7 +158,8 @@ def fit_logistic(rows: DataFrame, dims: Callable[[str], int], c: float = 1.0, ke
 
     Rows with equal features and label are counted once and weighted, so frequent
     feature sets do not gather in one task.  A fit that has not converged after
-    ``max_iter`` iterations raises ``RuntimeError``.
+    ``max_iter`` iterations, or whose line search fails away from the optimum, raises
+    ``RuntimeError``.
 
     The rows are read once per iteration.  With ``cut_lineage`` they are first
     checkpointed to the shared folder; callers whose rows come straight from
@@ -224,6 +225,8 @@ def _advance(s: _KeyState, obj: float, gnorm: float, gdot: float, step: np.ndarr
     else:
         s.t *= 0.5
         if s.t < 1e-6:
+            if s.gnorm > 1e-5 * s.g0:
+                raise RuntimeError(f"no step lowers a model's objective, although its gradient is {s.gnorm:.3g}")
             s.done = True
             return
         s.w = s.w_acc - s.t * s.step_acc

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.wikitext import letter_tokens, strip_punctuation
 
-ADJ, NOUN = "ADJ", "NOUN"
+ADJ, NOUN, VERB = "ADJ", "NOUN", "VERB"
 
 
 def overview_key(df: DataFrame, col: str = "overview") -> DataFrame:
@@ -67,19 +67,21 @@ def tag_tokens_with(docs: DataFrame, tagger, keep: list[str],
 
 
 def term_rows(tagged: DataFrame, lexicon_words: DataFrame, neutral: DataFrame,
-              keep: list[str], distinct: bool = True) -> DataFrame:
+              keep: list[str], distinct: bool = True, verbs: bool = False) -> DataFrame:
     """Distinct (keep..., pos, term) rows of adjective and noun terms.
 
     Adjective terms: non-stop ADJ tokens as written (case kept) that equal a
     lexicon word exactly.  Noun terms: lemmas of non-stop NOUN tokens, replaced
-    by their neutral noun where one is listed.
+    by their neutral noun where one is listed.  With ``verbs``, lemmas of non-stop
+    VERB tokens are terms too.
     """
     words = lexicon_words.select(F.col("word").alias("_w")).distinct()
     nouns = neutral.select(F.col("noun").alias("_n"), F.col("neutral").alias("_to"))
-    content = tagged.where(~F.col("is_stop") & F.col("pos").isin(ADJ, NOUN))
-    term = F.when(F.col("pos") == ADJ, F.col("_w")).otherwise(F.coalesce("_to", "lemma"))
+    content = tagged.where(~F.col("is_stop") & F.col("pos").isin(ADJ, NOUN, *[VERB] * verbs))
+    term = (F.when(F.col("pos") == ADJ, F.col("_w")).when(F.col("pos") == VERB, F.col("lemma"))
+            .otherwise(F.coalesce("_to", "lemma")))
     out = (content.join(words, F.col("token") == F.col("_w"), "left").join(nouns, F.col("lemma") == F.col("_n"), "left")
-           .select(*keep, "pos", term.alias("term")).where((F.col("pos") == NOUN) | F.col("term").isNotNull()))
+           .select(*keep, "pos", term.alias("term")).where((F.col("pos") != ADJ) | F.col("term").isNotNull()))
     return out.distinct() if distinct else out
 
 

@@ -249,7 +249,7 @@ GENDERS = [FEMALE, MALE]
 # DuckDB SQL over the raw tables registered as views under their names.  The
 # markup rewrites come from the same list as the Spark build (RE2's '.' already
 # stops only at '\n', so the Java-only '(?d)' flag is dropped).
-def _sql_clean(expr: str) -> str:
+def sql_clean(expr: str) -> str:
     from leadlens.functions.wikitext import CLEAN_PASSES, MARKUP_REWRITES
     out = expr
     for _ in range(CLEAN_PASSES):
@@ -304,7 +304,7 @@ leads AS (
 ),
 overviews_all AS (
   SELECT id, gender, occupation, name, wiki_title, page_id, revision_id,
-         {_sql_clean('lead')} AS overview
+         {sql_clean('lead')} AS overview
   FROM leads
 ),
 overviews AS (SELECT * FROM overviews_all WHERE overview <> ''),

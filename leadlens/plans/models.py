@@ -20,6 +20,7 @@ from leadlens.plans.build import TERM_CTES, Build, sql_with
 from leadlens.plans.describe import TOP_TERMS
 
 RUNS = 50
+PERMUTATIONS = 100
 SEED = 0
 C = 1.0
 EXTREMES = 5
@@ -180,17 +181,26 @@ def holdout_runs(b: Build, kind: str, runs: int = RUNS, seed: int = SEED,
 
     ``one_per_person`` keeps each person in one occupation only (see
     ``Build.model_rows``), so no person is both trained and tested on.
+    Returns what :func:`fitted_draws` does.
+    """
+    enc, vocab, keys = _encoded(b, kind, one_per_person)
+    suffix = "_first" if one_per_person else ""
+    return fitted_draws(b, _drawn(b, f"{kind}_{runs}_{seed}{suffix}", enc, [*keys, "occupation"], runs, seed), vocab, keys, c)
+
+
+def _drawn(b: Build, name: str, encoded: DataFrame, strata: list[str], runs: int, seed: int) -> DataFrame:
+    """The stage ``split_<name>``: rows of ``runs`` matched draws within ``strata``, with their split."""
+    needed = encoded.select(*strata, "id", "gender", "features", "label")
+    return b.stage(f"split_{name}", lambda: matching.matched_split(needed, strata, runs=runs, seed=seed))
+
+
+def fitted_draws(b: Build, drawn: DataFrame, vocab: DataFrame, keys: list[str], c: float = C) -> dict[str, DataFrame]:
+    """Fit every run of the stored rows ``drawn`` on its training part and score its test part.
 
     Returns 'runs' (keys..., run, n_train, n_test, accuracy, auc),
     'coefficients' (keys..., run, term, coefficient), the 'scored' test rows
     and the 'drawn' rows of every run with their split.
     """
-    enc, vocab, keys = _encoded(b, kind, one_per_person)
-    strata = [*keys, "occupation"]
-    suffix = "_first" if one_per_person else ""
-    needed = enc.select(*strata, "id", "gender", "features", "label")
-    drawn = b.stage(f"split_{kind}_{runs}_{seed}{suffix}", lambda: matching.matched_split(
-        needed, strata, runs=runs, seed=seed))
     mkey = keys + ["run"]
     drawn = drawn.withColumn("key", _key(mkey))
     vocab_dims = _vocab_dims(vocab, keys)
@@ -224,14 +234,16 @@ def holdout_runs(b: Build, kind: str, runs: int = RUNS, seed: int = SEED,
             "drawn": drawn}
 
 
-def _summary(runs: DataFrame, by: list[str]) -> DataFrame:
+def metric_spread(runs: DataFrame, by: list[str]) -> DataFrame:
+    """Mean and population deviation of accuracy and ROC area per ``by``."""
     return runs.groupBy(*by).agg(
         F.count(F.lit(1)).alias("runs"),
         F.avg("accuracy").alias("mean_accuracy"), F.stddev_pop("accuracy").alias("std_accuracy"),
         F.avg("auc").alias("mean_auc"), F.stddev_pop("auc").alias("std_auc"))
 
 
-def _coefficient_table(b: Build, coef: DataFrame) -> DataFrame:
+def ranked_coefficients(b: Build, coef: DataFrame) -> DataFrame:
+    """One model's terms by coefficient, largest first, with their lexicon strength and polarity."""
     terms = coef.where(F.col("term") != model.INTERCEPT)
     w = Window.orderBy(F.desc("coefficient"), F.asc("term"))
     ranked = terms.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -264,11 +276,11 @@ def _bias_model(b: Build, kind: str, runs: int) -> DataFrame:
             res()
         return matching.split_overlap(b.stage(split_name, lambda: res()["drawn"]))
     b.stage(f"split_overlap_{kind}", overlap)
-    b.stage(f"coefficients_{kind}_run0", lambda: _coefficient_table(
+    b.stage(f"coefficients_{kind}_run0", lambda: ranked_coefficients(
         b, res()["coefficients"].where(F.col("run") == 0).drop("run")))
     b.stage(f"confusion_{kind}_run0", lambda: model.confusion(
         res()["scored"].where(F.col("run") == 0)))
-    b.stage(f"summary_{kind}", lambda: _summary(run_table, []))
+    b.stage(f"summary_{kind}", lambda: metric_spread(run_table, []))
     return run_table
 
 
@@ -295,6 +307,36 @@ def field_bias_model(spark: SparkSession, root: str, runs: int = RUNS) -> DataFr
         "field", "run", "n_train", "n_test", "accuracy", "auc")
 
 
+def permutation_accuracies(b: Build, permutations: int, seed: int = SEED) -> DataFrame:
+    """(run, n_train, n_test, accuracy, auc) of the adjective model on one matched draw.
+
+    Run 0 has the real labels; in each other run they are dealt out anew within every
+    occupation and split.  All models are fitted together.
+    """
+    enc, vocab, _ = _encoded(b, "adjectives")
+    drawn = _drawn(b, f"adjectives_1_{seed}", enc, ["occupation"], 1, seed).select(
+        "occupation", "split", "id", "features", "label")
+    dealt = b.stage(f"permuted_{permutations}_{seed}", lambda: matching.permuted_labels(
+        drawn, ["occupation", "split"], permutations, seed))
+    return b.stage(f"permutation_accuracies_{permutations}_{seed}", lambda: fitted_draws(b, dealt, vocab, [])["runs"])
+
+
+def bias_permutation_test(spark: SparkSession, root: str, permutations: int = PERMUTATIONS) -> DataFrame:
+    """Whether the adjective model's accuracy could be chance: its accuracy with real and with reassigned genders.
+
+    ``p_value`` is the share of fits at or above the real one's accuracy, itself
+    included.  No row is returned when no occupation can be matched.
+    """
+    runs = permutation_accuracies(Build(spark, root), permutations)
+    real, chance = F.when(F.col("run") == 0, F.col("accuracy")), F.when(F.col("run") > 0, F.col("accuracy"))
+    observed = runs.where("run = 0").select("accuracy").scalar()
+    return runs.agg(
+        F.count(chance).cast("int").alias("permutations"), F.max("n_train").alias("n_train"), F.max("n_test").alias("n_test"),
+        F.max(real).alias("observed_accuracy"), F.avg(chance).alias("mean_permuted"),
+        F.stddev_pop(chance).alias("std_permuted"),
+        F.try_divide(F.count_if(F.col("accuracy") >= observed), F.count(F.lit(1))).alias("p_value")).where("p_value IS NOT NULL")
+
+
 def fit_classifier(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Coefficients of the adjective model fitted on one matched training draw."""
     b = Build(spark, root)
@@ -306,7 +348,7 @@ def coefficient_table(spark: SparkSession, root: str, seed: int = SEED) -> DataF
     """Vocabulary terms ranked by fitted coefficient, with lexicon strength and polarity."""
     b = Build(spark, root)
     res = holdout_runs(b, "adjectives", runs=1, seed=seed)
-    return _coefficient_table(b, res["coefficients"].drop("run"))
+    return ranked_coefficients(b, res["coefficients"].drop("run"))
 
 
 def metric_summary_of(b: Build, runs: int = RUNS) -> DataFrame:
@@ -316,7 +358,7 @@ def metric_summary_of(b: Build, runs: int = RUNS) -> DataFrame:
         F.lit("mixed").alias("model"), F.lit("all").alias("field"), "accuracy", "auc")
     fields = _field_runs(b, runs).select(
         F.lit("adjectives").alias("model"), "field", "accuracy", "auc")
-    return _summary(adj.unionByName(mixed).unionByName(fields), ["model", "field"])
+    return metric_spread(adj.unionByName(mixed).unionByName(fields), ["model", "field"])
 
 
 def metric_summary(spark: SparkSession, root: str, runs: int = RUNS) -> DataFrame:
