@@ -101,12 +101,16 @@ PEOPLE_COLUMNS = ["id", "gender", "occupation", "name", "wiki_title"]
 
 
 def attach_articles(people: DataFrame, pages: DataFrame) -> DataFrame:
-    """Every (person, non-redirect page) pair with an exactly equal title.
+    """Every (person, non-redirect page) pair with an exactly equal title."""
+    return join_texts(people, article_texts(pages))
+
+
+def join_texts(people: DataFrame, texts: DataFrame) -> DataFrame:
+    """People with the ``page_id, revision_id, text`` of each row of ``texts`` titled like their article.
 
     Repeated people rows are joined once and repeated afterwards.
     """
-    arts = article_texts(pages)
-    joined = collapse_copies(people.select(*PEOPLE_COLUMNS)).join(arts, "wiki_title")
+    joined = collapse_copies(people.select(*PEOPLE_COLUMNS)).join(texts, "wiki_title")
     return expand_copies(joined.select(*PEOPLE_COLUMNS, "page_id", "revision_id", "text",
                                        "_copies"))
 
@@ -117,10 +121,7 @@ def attach_leads(people: DataFrame, pages: DataFrame) -> DataFrame:
     The lead is cut on the article side before the join, so the shuffle moves
     leads rather than whole articles; cleaning then gives the same overviews.
     """
-    arts = article_texts(pages).withColumn("text", lead_section("text"))
-    joined = collapse_copies(people.select(*PEOPLE_COLUMNS)).join(arts, "wiki_title")
-    return expand_copies(joined.select(*PEOPLE_COLUMNS, "page_id", "revision_id", "text",
-                                       "_copies"))
+    return join_texts(people, article_texts(pages).withColumn("text", lead_section("text")))
 
 
 def cut_overviews(bios: DataFrame, text: str = "text", is_lead: bool = False) -> DataFrame:

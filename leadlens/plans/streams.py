@@ -31,13 +31,13 @@ def stream_term_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # -- checks in SQL (DuckDB over the raw tables) -------------------------------
 def _overview_sql() -> str:
-    from leadlens.plans.build import _sql_clean
+    from leadlens.plans.build import sql_clean
     lead = ("CASE WHEN strpos(t, '==') > 0 THEN left(t, strpos(t, '==') - 1) "
             "WHEN strpos(t, '[[Category:') > 0 THEN left(t, strpos(t, '[[Category:') - 1) ELSE t END")
     return f"""
 WITH p AS (SELECT page_id, revision.id AS revision_id, title, revision.text._VALUE AS t
            FROM article_pages WHERE redirect IS NULL AND revision.text._VALUE IS NOT NULL),
-o AS (SELECT page_id, revision_id, title, {_sql_clean(lead)} AS overview FROM p)
+o AS (SELECT page_id, revision_id, title, {sql_clean(lead)} AS overview FROM p)
 SELECT * FROM o WHERE overview <> ''"""
 
 
