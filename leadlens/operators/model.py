@@ -11,6 +11,10 @@ together, a grouped task solves the Newton system, and only the step of
 length d+1 per model reaches the driver.  Rows are spread over tasks by
 (model, salt), so no task has to hold a whole model's rows.
 
+Models of more than ``DENSE_TERMS`` terms are fitted by L-BFGS instead: tasks sum
+gradients only, and each step follows from the last few changes of the gradient.
+It reaches the same weights in more, lighter iterations without any matrix.
+
 Scoring and metrics are plain Spark expressions and aggregations.
 """
 
@@ -37,6 +41,8 @@ log = logging.getLogger("leadlens")
 INTERCEPT = "(intercept)"
 ROWS_PER_TASK = 500_000
 SCORE_RANGES = 1024
+DENSE_TERMS = 500
+REMEMBERED = 10  # changes of the gradient that an L-BFGS step follows from
 
 
 # -- features ---------------------------------------------------------------
@@ -89,8 +95,8 @@ class _KeyState:
     g0: float | None = None
     gnorm: float = math.inf
     done: bool = False
-    iters: int = 0
-    history: list = field(default_factory=list)
+    grad_acc: np.ndarray | None = None
+    changes: list = field(default_factory=list)
 
 
 def _partials(weights: dict[str, np.ndarray], c: float):
@@ -147,8 +153,59 @@ def _newton(weights: dict[str, np.ndarray]):
     return run
 
 
+def _gradients(weights: dict[str, np.ndarray], c: float):
+    """Per model, the gradient and loss of a task's rows, from the present terms alone."""
+    def run(batches):
+        acc: dict[str, list] = {}
+        for pdf in batches:
+            for key, g in pdf.groupby("key", sort=False):
+                w = weights[key]
+                lens = g["f"].map(len).to_numpy()
+                row = np.repeat(np.arange(len(g)), lens)
+                terms = np.concatenate([*g["f"], np.empty(0)]).astype(np.int64)
+                y, copies = g["y"].to_numpy().astype(float), c * g["n"].to_numpy()
+                z = w[-1] + np.bincount(row, w[terms], len(g))
+                off = copies * (0.5 * (1.0 + np.tanh(0.5 * z)) - y)
+                grad = np.append(np.bincount(terms, off[row], len(w) - 1), off.sum())
+                sums = acc.setdefault(key, [np.zeros(len(w)), 0.0])
+                sums[0] += grad
+                sums[1] += float(copies @ np.logaddexp(0.0, -(2.0 * y - 1.0) * z))
+        if acc:
+            yield pd.DataFrame({"key": list(acc), "grad": [a[0].tolist() for a in acc.values()], "loss": [a[1] for a in acc.values()]})
+    return run
+
+
+def _summed(pdf: pd.DataFrame) -> pd.DataFrame:
+    total = np.zeros(len(pdf["grad"].iloc[0]))
+    for g in pdf["grad"]:
+        total += g
+    return pd.DataFrame({"key": [pdf["key"].iloc[0]], "grad": [total.tolist()], "loss": [float(pdf["loss"].sum())]})
+
+
+def _follow_gradient(s: _KeyState, grad: np.ndarray, loss: float, tol: float) -> None:
+    """One L-BFGS step of a model whose rows have this gradient and loss at ``s.w``."""
+    ridge = np.append(s.w[:-1], 0.0)
+    grad = grad + ridge
+    changes = s.changes
+    if s.w_acc is not None:
+        moved, turned = s.w - s.w_acc, grad - s.grad_acc
+        if moved @ turned > 1e-14 * (turned @ turned):
+            changes = [*changes, (moved, turned)][-REMEMBERED:]
+    step, shares = grad.copy(), []
+    for moved, turned in reversed(changes):
+        shares.append(moved @ step / (moved @ turned))
+        step -= shares[-1] * turned
+    step *= changes[-1][0] @ changes[-1][1] / (changes[-1][1] @ changes[-1][1]) if changes else 1.0 / max(1.0, float(np.linalg.norm(grad)))
+    for moved, turned in changes:
+        step += (shares.pop() - turned @ step / (moved @ turned)) * moved
+    tried = s.w
+    _advance(s, loss + 0.5 * float(ridge @ ridge), float(np.max(np.abs(grad))), float(grad @ step), step, tol)
+    if np.array_equal(s.w_acc, tried):
+        s.grad_acc, s.changes = grad, changes
+
+
 def fit_logistic(rows: DataFrame, dims: Callable[[str], int], c: float = 1.0, key: str = "key",
-                 features: str = "features", label: str = "label", max_iter: int = 60,
+                 features: str = "features", label: str = "label", max_iter: int | None = None,
                  tol: float = 1e-8, cut_lineage: bool = True) -> dict[str, np.ndarray]:
     """Fit one L2 logistic regression per ``key``; returns key -> [w_0..w_{d-1}, b].
 
@@ -158,8 +215,8 @@ def fit_logistic(rows: DataFrame, dims: Callable[[str], int], c: float = 1.0, ke
 
     Rows with equal features and label are counted once and weighted, so frequent
     feature sets do not gather in one task.  A fit that has not converged after
-    ``max_iter`` iterations, or whose line search fails away from the optimum, raises
-    ``RuntimeError``.
+    ``max_iter`` iterations (60 by default, 1,000 for more than ``DENSE_TERMS`` terms), or
+    whose line search fails away from the optimum, raises ``RuntimeError``.
 
     The rows are read once per iteration.  With ``cut_lineage`` they are first
     checkpointed to the shared folder; callers whose rows come straight from
@@ -178,24 +235,30 @@ def fit_logistic(rows: DataFrame, dims: Callable[[str], int], c: float = 1.0, ke
     data = data.repartition(parts, "key", salt)
     data = checkpointed(data) if cut_lineage else data.persist(StorageLevel.MEMORY_AND_DISK)
     state = {k: _KeyState(dim=dims(k), w=np.zeros(dims(k) + 1)) for k in sizes}
+    dense = max((x.dim for x in state.values()), default=0) <= DENSE_TERMS
+    max_iter = max_iter or (60 if dense else 1000)
     for it in range(max_iter):
         live = {k: s.w for k, s in state.items() if not s.done}
         if not live:
             break
         started = time.perf_counter()
-        part = data.where(F.col("key").isin(list(live))).mapInPandas(
-            _partials(live, c), "key string, grad array<double>, hess array<double>, loss double")
-        steps = part.groupBy("key").applyInPandas(
-            _newton(live), "key string, obj double, gnorm double, gdot double, step array<double>")
-        for r in steps.collect():
-            _advance(state[r["key"]], r["obj"], r["gnorm"], r["gdot"], np.asarray(r["step"]), tol)
-        log.info("newton iteration %d: %d models in %.2fs", it, len(live),
-                 time.perf_counter() - started)
+        rows_left = data.where(F.col("key").isin(list(live)))
+        if dense:
+            part = rows_left.mapInPandas(_partials(live, c), "key string, grad array<double>, hess array<double>, loss double")
+            steps = part.groupBy("key").applyInPandas(
+                _newton(live), "key string, obj double, gnorm double, gdot double, step array<double>")
+            for r in steps.collect():
+                _advance(state[r["key"]], r["obj"], r["gnorm"], r["gdot"], np.asarray(r["step"]), tol)
+        else:
+            sums = "key string, grad array<double>, loss double"
+            for r in rows_left.mapInPandas(_gradients(live, c), sums).groupBy("key").applyInPandas(_summed, sums).collect():
+                _follow_gradient(state[r["key"]], np.asarray(r["grad"]), r["loss"], tol)
+        log.info("iteration %d: %d models in %.2fs", it, len(live), time.perf_counter() - started)
     if not cut_lineage:
         data.unpersist()
     open_models = [s for s in state.values() if not s.done]
     if open_models:
-        raise RuntimeError(f"{len(open_models)} of {len(state)} models did not converge in {max_iter} Newton iterations; "
+        raise RuntimeError(f"{len(open_models)} of {len(state)} models did not converge in {max_iter} iterations; "
                            f"largest gradient {max(s.gnorm for s in open_models):.3g}")
     return {k: (s.w_acc if s.w_acc is not None else s.w) for k, s in state.items()}
 
@@ -208,7 +271,6 @@ def _advance(s: _KeyState, obj: float, gnorm: float, gdot: float, step: np.ndarr
     so a decrease within that noise counts as no increase, and a model stops
     when its gradient is small relative to the start or its step vanishes.
     """
-    s.iters += 1
     if s.g0 is None:
         s.g0 = max(1.0, gnorm)
     noise = 1e-12 * max(1.0, abs(s.obj_acc)) if s.w_acc is not None else 0.0

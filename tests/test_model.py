@@ -52,6 +52,37 @@ def test_fit_matches_single_machine_newton(spark):
         assert np.max(np.abs(grad)) < 1e-6
 
 
+def test_fit_without_a_matrix_reaches_the_same_weights(spark, monkeypatch):
+    data = {"a": _synthetic(1, 400, 6), "b": _synthetic(2, 250, 9)}
+    rows = [(k, f, int(l)) for k, (fs, ys) in data.items() for f, l in zip(fs, ys)]
+    df = spark.createDataFrame(rows, "key string, features array<int>, label int")
+    newton = model.fit_logistic(df, {"a": 6, "b": 9}.get)
+    monkeypatch.setattr(model, "DENSE_TERMS", 5)
+    followed = model.fit_logistic(df, {"a": 6, "b": 9}.get)
+    assert all(np.allclose(newton[k], followed[k], atol=1e-6) for k in data)
+
+
+def test_twenty_thousand_terms_fit(spark):
+    d = 20_000
+    feats, y = _synthetic(4, 3000, d)
+    rows = spark.createDataFrame([("k", f, int(l)) for f, l in zip(feats, y)], "key string, features array<int>, label int")
+    w = model.fit_logistic(rows, lambda k: d)["k"]
+    p = np.array([1 / (1 + np.exp(-(w[-1] + w[f].sum()))) for f in feats])
+    grad = np.append(w[:-1], 0.0)
+    for f, off in zip(feats, p - y):
+        grad[f] += off
+        grad[-1] += off
+    assert len(w) == d + 1 and np.max(np.abs(grad)) < 1e-5
+
+
+def test_a_failed_line_search_is_an_error():
+    s = model._KeyState(dim=1, w=np.zeros(2))
+    step = np.ones(2)
+    with pytest.raises(RuntimeError, match="no step lowers"):
+        for k in range(40):  # an objective that only ever rises
+            model._advance(s, 1.0 + k, 5.0, 1.0, step, 1e-8)
+
+
 def test_planted_terms_get_their_signs(spark):
     rng = np.random.default_rng(5)
     rows = []
