@@ -181,8 +181,17 @@ def sample_rows(df: DataFrame, fraction: float = 0.003, seed: int = 0) -> DataFr
     The decision for a row is a hash of the seed, the row and its copy
     number, so the sample does not depend on partitioning or task retries,
     and each copy of a repeated row is decided on its own.
+
+    Only rows of which some copy is kept are shuffled.  A first copy is decided where it is
+    read; whether a later one of a repeated row is kept follows from counts per row hash.
     """
     cols = df.columns
-    numbered = with_copy_numbers(df)
-    u = uniform(F.lit(seed), *[F.col(c) for c in cols], F.col("copy_no"))
-    return numbered.where(u < fraction).select(*cols)
+    rows = df.withColumn("_h1", F.xxhash64(*cols)).withColumn("_h2", F.hash(*cols))
+
+    def kept(copy: Column) -> Column:
+        return uniform(F.lit(seed), F.col("_h1"), F.col("_h2"), copy.cast("long")) < fraction
+    first = kept(F.lit(1))
+    counts = rows.where(~first).groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_m")).where(F.col("_m") > 1)
+    later = counts.where(F.exists(F.sequence(F.lit(2), F.col("_m")), kept)).select("_h1", "_h2")
+    some = rows.where(first).unionAll(rows.where(~first).join(later, ["_h1", "_h2"], "left_semi").select(rows.columns))
+    return with_copy_numbers(some).where(kept(F.col("copy_no"))).select(*cols)

@@ -9,6 +9,9 @@ would tag some ambiguous words differently.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,35 +38,27 @@ def tag_tokens(docs: DataFrame, tags: DataFrame, keep: list[str],
             .select(*keep, "token", "lemma", "pos", "is_stop"))
 
 
-TAG_SCHEMA = "lemma string, pos string, is_stop boolean"
+# Reads a text and returns its tokens in order, each as (token, lemma, pos, is_stop).
+Tagger = Callable[[str], list[tuple[str, str, str, bool]]]
 
 
-def tag_tokens_with(docs: DataFrame, tagger, keep: list[str],
-                    text: str = "overview") -> DataFrame:
-    """Tag tokens with a caller's tagger instead of the dictionary join.
+def tag_tokens_with(docs: DataFrame, tagger: Tagger, keep: list[str], text: str = "overview") -> DataFrame:
+    """Tag texts with a caller's tagger instead of the dictionary join.
 
-    ``tagger(tokens: list[str]) -> list[tuple[lemma, pos, is_stop]]`` is called
-    once per document inside ``mapInPandas`` (Arrow batches, one Python
-    worker per task), so a contextual tagger sees whole sentences; it is
-    loaded once per task.  Returns the same columns as :func:`tag_tokens`.
+    ``tagger`` is called with each text as it stands, punctuation included, inside
+    ``mapInPandas`` (Arrow batches, one Python worker per task) and decides itself what a
+    token is.  It is loaded once per task.  Null texts have no tokens.  Returns the same
+    columns as :func:`tag_tokens`.
     """
-    import pandas as pd
-
-    toks = docs.select(*keep, letter_tokens(text).alias("_tokens"))
-    schema = toks.select(*keep).schema.simpleString()[len("struct<"):-1]
-    out_schema = f"{schema}, token string, lemma string, pos string, is_stop boolean"
+    texts = docs.select(*keep, F.col(text).alias("_text"))
+    schema = texts.select(*keep).schema.simpleString()[len("struct<"):-1]
 
     def run(batches):
         for pdf in batches:
-            rows = []
-            for rec in pdf.itertuples(index=False):
-                tokens = list(rec[-1]) if rec[-1] is not None else []
-                for tok, tag in zip(tokens, tagger(tokens)):
-                    if tag is not None:
-                        rows.append((*rec[:-1], tok, *tag))
+            rows = [(*rec[:-1], *tag) for rec in pdf.itertuples(index=False) if rec[-1] is not None for tag in tagger(rec[-1])]
             yield pd.DataFrame(rows, columns=[*keep, "token", "lemma", "pos", "is_stop"])
 
-    return toks.mapInPandas(run, out_schema)
+    return texts.mapInPandas(run, f"{schema}, token string, lemma string, pos string, is_stop boolean")
 
 
 def term_rows(tagged: DataFrame, lexicon_words: DataFrame, neutral: DataFrame,

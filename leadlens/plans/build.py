@@ -39,7 +39,7 @@ class Build:
 
     def __init__(self, spark: SparkSession, root: str, out: str | None = None,
                  resume: bool = False, staged: bool = False, tables: dict[str, DataFrame] | None = None,
-                 tagger: Callable[[list[str]], list] | None = None):
+                 tagger: text.Tagger | None = None):
         """``tables`` are used in place of those under ``root``; ``tagger`` (see
         ``text.tag_tokens_with``) in place of the word dictionary."""
         self.spark = spark
@@ -172,13 +172,16 @@ class Build:
 
     def doc_terms(self) -> DataFrame:
         """Distinct corpus rows with at least one adjective and one noun term, plus both arrays."""
-        def make() -> DataFrame:
-            arrays = text.term_arrays(self.term_rows(), ["okey1", "okey2"]).where(
-                (F.size("adjectives") > 0) & (F.size("nouns") > 0))
-            docs = text.overview_key(self.corpus().distinct())
-            return (docs.join(arrays, ["okey1", "okey2"])
-                    .select(*CORPUS_COLUMNS, "adjectives", "nouns"))
-        return self.stage("doc_terms", make)
+        return self.stage("doc_terms", self.doc_terms_plan)
+
+    def doc_terms_plan(self) -> DataFrame:
+        """Each distinct overview is shuffled once, by its keys; rows without it are made distinct and joined to it."""
+        keys = ["okey1", "okey2"]
+        arrays = text.term_arrays(self.term_rows(), keys).where((F.size("adjectives") > 0) & (F.size("nouns") > 0))
+        docs = text.overview_key(self.corpus())
+        overviews = docs.select(*keys, "overview").dropDuplicates(keys)
+        return (docs.drop("overview").distinct().join(arrays.join(overviews, keys), keys)
+                .select(*CORPUS_COLUMNS, "adjectives", "nouns"))
 
     # -- occupations and model rows ------------------------------------
     def occupation_rows(self) -> DataFrame:

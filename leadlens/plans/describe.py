@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -64,7 +63,7 @@ def approx_occupation_counts(spark: SparkSession, root: str, rsd: float = 0.01,
     est = rows.groupBy("occupation").agg(
         F.approx_count_distinct("id", rsd).alias("approx"))
     small_codes = est.where(F.col("approx") <= exact_below).select("occupation")
-    exact = (rows.join(F.broadcast(small_codes), "occupation", "left_semi")
+    exact = (rows.join(small_codes, "occupation", "left_semi")
              .groupBy("occupation").agg(F.count_distinct("id").alias("exact")))
     return (est.join(exact, "occupation", "left")
             .select("occupation", F.coalesce("exact", "approx").cast("bigint").alias("people")))
@@ -171,8 +170,8 @@ def build_term_tables(spark: SparkSession, root: str) -> DataFrame:
     return b.doc_terms()
 
 
-def terms_with_tagger(spark: SparkSession, root: str, tagger: Callable[[list[str]], list]) -> DataFrame:
-    """:func:`build_term_tables` with a caller's tagger, which sees all tokens of an overview at once."""
+def terms_with_tagger(spark: SparkSession, root: str, tagger: text.Tagger) -> DataFrame:
+    """:func:`build_term_tables` with a caller's tagger, which reads each overview as it stands."""
     b = Build(spark, root, tagger=tagger)
     b.term_counts()
     return b.doc_terms()

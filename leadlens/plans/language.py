@@ -81,7 +81,7 @@ def adjective_noun_pairs(spark: SparkSession, root: str) -> DataFrame:
     # words and what stands between them alternate
     follows = F.filter(F.transform("p", lambda x, i: F.struct(
         x.alias("word"), F.get("p", i + 1).alias("gap"), F.get("p", i + 2).alias("next"))),
-        lambda x: x["next"].isNotNull() & x["gap"].rlike("^ +$"))
+        lambda x: x["next"].isNotNull() & x["gap"].rlike(r"^ +\z"))
     pairs = pieces.select("id", "gender", F.explode(follows).alias("x")).select("id", "gender", "x.word", "x.next")
     tags = b.table("word_tags").where((F.col("pos") == text.NOUN) & ~F.col("is_stop")).select(
         F.col("form").alias("noun_form"), "lemma")

@@ -95,11 +95,12 @@ def test_unicode_strip_and_word_unit(spark):
 
 
 def test_caller_tagger_path(spark):
-    # a made-up tagger: words ending in 'ous' are adjectives, the rest nouns
-    def tagger(tokens):
-        return [(t.lower(), "ADJ" if t.endswith("ous") else "NOUN", False) for t in tokens]
-    docs = spark.createDataFrame([("Q1", "A famous actor"), ("Q2", None)],
-                                 "id string, overview string")
-    got = sorted((r.id, r.token, r.pos) for r in
-                 text.tag_tokens_with(docs, tagger, ["id"]).collect())
-    assert got == [("Q1", "A", "NOUN"), ("Q1", "actor", "NOUN"), ("Q1", "famous", "ADJ")]
+    # a made-up tagger: words ending in 'ous' are adjectives, those before a full stop nouns
+    def tagger(text):
+        tokens = text.replace(".", " .").split()
+        return [(t, t.lower(), "ADJ" if t.endswith("ous") else "NOUN" if after == "." else "X", False)
+                for t, after in zip(tokens, [*tokens[1:], None])]
+    docs = spark.createDataFrame([("Q1", "A famous actor. Two"), ("Q2", None), ("Q3", "")], "id string, overview string")
+    got = [(r.id, r.token, r.lemma, r.pos) for r in text.tag_tokens_with(docs, tagger, ["id"]).collect()]
+    assert got == [("Q1", "A", "a", "X"), ("Q1", "famous", "famous", "ADJ"), ("Q1", "actor", "actor", "NOUN"),
+                   ("Q1", ".", ".", "X"), ("Q1", "Two", "two", "X")]
