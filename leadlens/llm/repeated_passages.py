@@ -23,12 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.llm.tables import documents, tasks, written
-from leadlens.llm.words import Words, hashed_words
+from leadlens.llm.words import Words, hashed_words, mixed
 
 # Perfect difference sets: every remainder is a difference of two members.
 COVERS = {3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18), 57: (0, 1, 3, 13, 32, 36, 43, 52)}
 MARKS = 2_000_000
+PART_BYTES = 128 << 20  # text whose hashes meet in one task
 PLACE = ["id", "key"]
+PACKED = "part long, known boolean, hashes binary, ids binary, keys binary, places binary"
 Marks = tuple[np.ndarray, np.ndarray]
 
 
@@ -38,10 +40,23 @@ def cover(window: int) -> tuple[int, tuple[int, ...]]:
     return period, COVERS.get(period, (0,))
 
 
-def binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Each run ``bounds[i]:bounds[i + 1]`` of ``values`` as one binary value."""
-    offsets = (bounds * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(values.tobytes())])
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each run ``bounds[i]:bounds[i + 1]`` of ``values`` as one binary value.
+
+    All first bytes of a run come first, then all second ones and so on: in sorted or small
+    numbers most of these are equal, and compression removes them.
+    """
+    size = values.itemsize
+    data = np.ascontiguousarray(values).view(np.uint8).reshape(-1, size)
+    planes = [data[a:b].T.tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+    return pa.array(planes, pa.binary())
+
+
+def unpacked(column: pd.Series, kind: type) -> np.ndarray:
+    """The numbers of some :func:`packed` runs, one run after the other."""
+    size = np.dtype(kind).itemsize
+    parts = [np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(size, -1).T).view(kind).ravel() for x in column]
+    return np.concatenate([np.empty(0, kind), *parts])
 
 
 def runs(*columns: np.ndarray) -> np.ndarray:
@@ -67,24 +82,31 @@ def _repeats(hashes: np.ndarray, ids: np.ndarray, keys: np.ndarray, places: np.n
     return order[again], order[begins[:-1]]
 
 
+def _parcels(to: np.ndarray, known: bool, hashes: np.ndarray, ids: np.ndarray, keys: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    """One row for every part in ``to``, holding what is sent there in the order of its documents."""
+    order = np.lexsort((places, keys, ids, to))
+    to = to[order]
+    bounds = runs(to) if len(to) else np.zeros(1, np.int64)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(to[bounds[:-1]], pa.int64()), pa.array(np.full(len(bounds) - 1, known)),
+         *(packed(x[order], bounds) if len(x) else pa.array([b""] * (len(bounds) - 1), pa.binary()) for x in (hashes, ids, keys, places))],
+        ["part", "known", "hashes", "ids", "keys", "places"])
+
+
+def _home(ids: np.ndarray, parts: int) -> np.ndarray:
+    """The part where a document's places are gathered."""
+    return (mixed(ids.view(np.uint64)) >> np.uint64(33)).astype(np.int64) % parts
+
+
 def _send(marks: Callable[[Words, pa.RecordBatch], Marks], parts: int, later: bool):
-    """Rows ``part, known, hashes, ids, keys, places``: each hash once to its part, places already settled to any."""
+    """Each hash once to its part; places already settled go straight to their document's."""
     def flush(rows: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         hashes, ids, keys, places = (np.concatenate(x) for x in zip(*rows))
         if not len(hashes):
             return
         settled, firsts = _repeats(hashes, ids, keys, places, later)
-        for known, at in ((True, settled), (False, firsts)):
-            to = (hashes[at] >> np.uint64(33)).astype(np.int64) % parts
-            if known:  # a batch's own repeats stay together by document
-                to = ids[at] % parts
-            order = np.lexsort((places[at], keys[at], ids[at], to))
-            at, to = at[order], to[order]
-            bounds = runs(to) if len(to) else np.zeros(1, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(to[bounds[:-1]], pa.int64()), pa.array(np.full(len(bounds) - 1, known)),
-                 *(binaries(x[at], bounds) for x in (hashes, ids, keys, places))],
-                ["part", "known", "hashes", "ids", "keys", "places"])
+        yield _parcels(_home(ids[settled], parts), True, hashes[:0], ids[settled], keys[settled], places[settled])
+        yield _parcels((hashes[firsts] >> np.uint64(33)).astype(np.int64) % parts, False, *(x[firsts] for x in (hashes, ids, keys, places)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, waiting = [], 0
@@ -103,28 +125,33 @@ def _send(marks: Callable[[Words, pa.RecordBatch], Marks], parts: int, later: bo
     return run
 
 
-def _settle(later: bool):
+def _settle(parts: int, later: bool):
+    """The places of hashes that other rows sent too, each for its document's part."""
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for known, rows in group.groupby("known"):
-            hashes, ids, keys, places = (np.frombuffer(b"".join(rows[c]), t) for c, t in (
-                ("hashes", np.uint64), ("ids", np.int64), ("keys", np.int64), ("places", np.int32)))
-            at = np.arange(len(ids)) if known else _repeats(hashes, ids, keys, places, later)[0]
-            found.append((ids[at], keys[at], places[at]))
-        ids, keys, places = (np.concatenate(x) for x in zip(*found))
-        order = np.lexsort((places, keys, ids))
-        ids, keys, places = ids[order], keys[order], places[order]
-        bounds = runs(ids, keys) if len(ids) else np.zeros(1, np.int64)
-        return pd.DataFrame({"id": ids[bounds[:-1]], "key": keys[bounds[:-1]], "places": binaries(places, bounds).to_pandas()})
+        if group["known"].iloc[0]:
+            return group
+        columns = [unpacked(group[c], t) for c, t in (("hashes", np.uint64), ("ids", np.int64), ("keys", np.int64), ("places", np.int32))]
+        hashes, ids, keys, places = columns
+        at = _repeats(hashes, ids, keys, places, later)[0]
+        return _parcels(_home(ids[at], parts), True, hashes[:0], ids[at], keys[at], places[at]).to_pandas()
     return run
 
 
-def repeated(rows: DataFrame, marks: Callable[[Words, pa.RecordBatch], Marks], later: bool) -> DataFrame:
+def _gathered(group: pd.DataFrame) -> pd.DataFrame:
+    """One row for every document, with all its places."""
+    ids, keys, places = (unpacked(group[c], t) for c, t in (("ids", np.int64), ("keys", np.int64), ("places", np.int32)))
+    order = np.lexsort((places, keys, ids))
+    ids, keys, places = ids[order], keys[order], places[order]
+    bounds = runs(ids, keys) if len(ids) else np.zeros(1, np.int64)
+    return pd.DataFrame({"id": ids[bounds[:-1]], "key": keys[bounds[:-1]],
+                         "places": [places[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]})
+
+
+def repeated(rows: DataFrame, marks: Callable[[Words, pa.RecordBatch], Marks], parts: int, later: bool) -> DataFrame:
     """``id, key, places``: word positions whose mark occurs elsewhere too (``later``: earlier)."""
-    return (rows.mapInArrow(_send(marks, tasks(rows), later),
-                            "part long, known boolean, hashes binary, ids binary, keys binary, places binary")
-            .groupBy("part").applyInPandas(_settle(later), "id long, key long, places binary")
-            .groupBy(*PLACE).agg(F.collect_list("places").alias("places")))
+    sent = rows.mapInArrow(_send(marks, parts, later), PACKED)
+    met = sent.groupBy("known", "part").applyInPandas(_settle(parts, later), PACKED)
+    return met.groupBy("part").applyInPandas(_gathered, "id long, key long, places binary")
 
 
 def _anchors(window: int) -> Callable[[Words, pa.RecordBatch], Marks]:
@@ -144,7 +171,7 @@ def _marked(words: Words, batch: pa.RecordBatch, before: int, after: int) -> np.
     edges = np.zeros(n + 1, np.int64)
     for row, places in enumerate(batch.column("places")[words.first:words.first + words.rows].to_pylist()):
         if places:
-            at = np.frombuffer(b"".join(places), np.int32) + words.bounds[row]
+            at = np.frombuffer(places, np.int32) + words.bounds[row]
             np.add.at(edges, np.maximum(at - before, words.bounds[row]), 1)
             np.add.at(edges, np.minimum(at + after, words.bounds[row + 1]), -1)
     return np.cumsum(edges[:n]) > 0
@@ -192,12 +219,16 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
     already named ``n_words`` or ``n_removed`` are replaced.
     """
     rest = [F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(docs.columns) if c != text]
-    rows = docs.select(F.col(id).alias("id"), F.xxhash64(F.col(text)).alias("key"), F.col(text).alias("text"), F.struct(*rest).alias("rest"))
-    unnamed = written(rows.where("id IS NULL").withColumns({"id": F.lit(2**63 - 1), "key": F.monotonically_increasing_id()}), "unnamed")
+    named = docs.select(F.col(id).alias("id"), F.xxhash64(F.col(text)).alias("key"), F.col(text).alias("text"), F.struct(*rest).alias("rest"))
+    size = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
+    parts = max(tasks(docs), size // PART_BYTES)
+    unnamed = written(named.where("id IS NULL").withColumns({"id": F.lit(2**63 - 1), "key": F.monotonically_increasing_id()}), "unnamed")
     if not unnamed.isEmpty():
-        rows = rows.where("id IS NOT NULL").unionAll(unnamed)
-    anchors = repeated(rows.select("id", "key", "text"), _anchors(window), later=False)
-    windows = repeated(rows.join(anchors, PLACE).select("id", "key", "text", "places"), _extended(window), later=True)
+        named = named.where("id IS NOT NULL").unionAll(unnamed)
+    # Ids that cannot be null and equal columns let both joins below use one shuffle of the texts.
+    rows = named.withColumn("id", F.coalesce("id", F.lit(2**63 - 1))).withColumn("key", F.coalesce("key", F.lit(0)))
+    anchors = repeated(rows.select("id", "key", "text"), _anchors(window), parts, later=False)
+    windows = repeated(rows.join(anchors, PLACE), _extended(window), parts, later=True)
     kind = docs.select(F.struct(*rest)).schema[0].dataType.simpleString()
     cut = rows.join(windows, PLACE, "left").select("rest", "text", "places").mapInArrow(
         _cut(window), f"rest {kind}, text string, n_words long, n_removed long")
