@@ -25,6 +25,7 @@ from leadlens.llm.words import text_slices
 WIDTH, STEP, SECTION = 16, 8, 64
 FILTERS = 24
 SCORE_BYTES = 1 << 19
+HELD_SECTIONS = 1024
 
 
 def _byte_vectors() -> np.ndarray:
@@ -41,8 +42,8 @@ def _byte_vectors() -> np.ndarray:
 VECTORS = _byte_vectors()
 
 
-def _chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Overlapping chunks of some texts as rows of features, each text padded to whole sections, and the sections by text.
+def _padded(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some texts, each padded to whole sections, and the sections by text.
 
     A text starts one step into its first section, so the last chunk of the text before ends in padding.
     """
@@ -50,11 +51,16 @@ def _chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     sections = -(-(sizes + STEP) // (SECTION * STEP))
     begins = np.cumsum(sections) - sections
     padded = np.zeros(sections.sum() * SECTION * STEP + STEP, np.uint8)
-    padded[np.arange(len(data)) + np.repeat(begins * SECTION * STEP + STEP - offsets[:-1], sizes)] = data
+    for begin, first, last in zip((begins * SECTION * STEP + STEP).tolist(), offsets[:-1].tolist(), offsets[1:].tolist()):
+        padded[begin:begin + last - first] = data[first:last]
+    return padded, np.append(begins, sections.sum())
+
+
+def _chunks(padded: np.ndarray) -> np.ndarray:
+    """Overlapping chunks of padded bytes as rows of features."""
     features = VECTORS[padded]
-    chunks = np.lib.stride_tricks.as_strided(features, (len(padded) // STEP - 1, WIDTH * features.shape[1]),
-                                             (STEP * features.strides[0], features.strides[1]), writeable=False)
-    return chunks, np.append(begins, sections.sum())
+    return np.lib.stride_tricks.as_strided(features, (len(padded) // STEP - 1, WIDTH * features.shape[1]),
+                                           (STEP * features.strides[0], features.strides[1]), writeable=False)
 
 
 @dataclass
@@ -66,12 +72,16 @@ class ByteNetwork:
     output: np.ndarray
 
     def _pooled(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        chunks, bounds = _chunks(data, offsets)
-        responses = (chunks @ self.filters).reshape(-1, SECTION, FILTERS)
-        strongest = responses.argmax(1)
-        peaks = np.tanh(np.take_along_axis(responses, strongest[:, None], 1)[:, 0] + self.offsets)
+        padded, bounds = _padded(data, offsets)
+        strongest, peaks = (np.empty((bounds[-1], FILTERS), t) for t in (np.int64, np.float32))
+        for first in range(0, bounds[-1], HELD_SECTIONS):  # features take 64 times the room of their bytes
+            held = slice(first, min(first + HELD_SECTIONS, bounds[-1]))
+            chunks = _chunks(padded[held.start * SECTION * STEP:held.stop * SECTION * STEP + STEP])
+            responses = (chunks @ self.filters).reshape(-1, SECTION, FILTERS)
+            strongest[held] = responses.argmax(1)
+            peaks[held] = np.tanh(np.take_along_axis(responses, strongest[held][:, None], 1)[:, 0] + self.offsets)
         means = np.add.reduceat(peaks, bounds[:-1]) / np.diff(bounds)[:, None]
-        return chunks, bounds, strongest, peaks, means
+        return padded, bounds, strongest, peaks, means
 
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The probability of good quality for each text ``data[offsets[i]:offsets[i + 1]]``."""
@@ -80,13 +90,14 @@ class ByteNetwork:
 
     def gradients(self, data: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """Of the mean log loss, in the order of the fields."""
-        chunks, bounds, strongest, peaks, means = self._pooled(data, offsets)
+        padded, bounds, strongest, peaks, means = self._pooled(data, offsets)
         error = (1 / (1 + np.exp(-(means @ self.output[:-1] + self.output[-1]))) - labels) / len(labels)
         output = np.append(error @ means, error.sum())
         count = np.diff(bounds)
         back = np.repeat(error / count, count)[:, None] * self.output[:-1] * (1 - peaks**2)
-        at = strongest + np.arange(len(peaks))[:, None] * SECTION
-        filters = np.stack([back[:, f] @ chunks[at[:, f]] for f in range(FILTERS)], 1)
+        begins = (strongest + np.arange(len(peaks))[:, None] * SECTION) * STEP
+        filters = np.stack([back[:, f] @ VECTORS[padded[begins[:, f, None] + np.arange(WIDTH)]].reshape(len(peaks), -1)
+                            for f in range(FILTERS)], 1)
         return [filters, back.sum(0), output]
 
 
@@ -122,17 +133,28 @@ def _score(net: ByteNetwork):
     return run
 
 
-def quality_scores(docs: DataFrame, labelled: DataFrame, id: str = "doc_id", text: str = "text", sample: int = 2000) -> DataFrame:
+def training_texts(docs: DataFrame, labels: DataFrame, sample: int, id: str = "doc_id", text: str = "text") -> list[tuple[bytes, int]]:
+    """Texts of at most ``sample`` labelled ids of each quality, chosen by a hash of the id, with their quality.
+
+    Ids are chosen from the labels alone, so only the chosen texts are ever moved.
+    """
+    known = labels.where(F.col("quality").isin(0, 1)).select(F.col(id).alias("id"), "quality").dropna().distinct()
+    chosen = {r["id"]: r["quality"] for q in (0, 1) for r in known.where(F.col("quality") == q)
+              .orderBy(F.xxhash64("id"), "id").limit(sample).collect()}
+    rows = docs.where(F.col(id).isin(list(chosen))).select(F.col(id).alias("id"), F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8").alias("t"))
+    return sorted((bytes(r["t"]), chosen[r["id"]]) for r in rows.collect())
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", sample: int = 2000) -> DataFrame:
     """``id`` and ``score``, the probability that a text is good, for every row of ``docs``.
 
-    ``labelled`` holds ``text`` and ``quality`` (1: good, 0: bad).  At most
-    ``sample`` texts of each label, picked by a hash of their content, train the
-    network on the driver; null labels are ignored and without any labels scores
-    say nothing.  Null texts are scored as empty ones.
+    ``labels`` holds ``id`` and ``quality`` (1: good, 0: bad).  The texts of at most
+    ``sample`` ids of each label train the network on the driver; null labels and ids
+    without a text are ignored, and without any labels scores say nothing.  Null texts are
+    scored as empty ones.
     """
-    chosen = labelled.where("quality IN (0, 1)").select(F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8").alias("t"), "quality")
-    rows = [r for q in (0, 1) for r in chosen.where(F.col("quality") == q).orderBy(F.xxhash64("t")).limit(sample).collect()]
-    net = train([bytes(r["t"]) for r in rows], [r["quality"] for r in rows])
+    rows = training_texts(docs, labels, sample, id, text)
+    net = train([t for t, _ in rows], [q for _, q in rows])
     key = docs.schema[id].dataType.simpleString()
     return (docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
             .mapInArrow(_score(net), f"id {key}, score double").withColumnRenamed("id", id))
@@ -140,8 +162,7 @@ def quality_scores(docs: DataFrame, labelled: DataFrame, id: str = "doc_id", tex
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality scores of all documents; a fifth of them, chosen by a checksum of the id, never trains the network."""
-    docs = documents(spark, root).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "quality")
-    scores = quality_scores(docs, docs.where(~held_out).join(labels, "doc_id"))
+    scores = quality_scores(documents(spark, root).select("doc_id", "text"), labels.where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -273,3 +273,34 @@ def test_pipeline_stages_keep_their_columns(spark):
     assert encoded.where("exact").count() == before.count() > 0
     digest = hashlib.sha256("".join(sorted(r.text for r in before.collect())).encode()).hexdigest()
     assert len(digest) == 64
+
+
+def test_gradients_match_finite_differences():
+    texts = [b"good words stand here, " * 60, b"### $$$ !!! ", b"", b"some 12 mixed WORDS\n" * 31]
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    labels = np.array([1, 0, 0, 1])
+    net = quality_model.train(texts, labels.tolist(), epochs=1)
+    net.filters, net.offsets, net.output = (v.astype(np.float64) for v in (net.filters, net.offsets, net.output))
+
+    def loss():
+        p = net.scores(data, offsets)
+        return -np.mean(labels * np.log(p) + (1 - labels) * np.log(1 - p))
+    rng = np.random.default_rng(1)
+    for values, gradient in zip((net.filters, net.offsets, net.output), net.gradients(data, offsets, labels)):
+        for at in rng.integers(0, values.size, 8):
+            before = values.flat[at]
+            values.flat[at] = before + 1e-3
+            up = loss()
+            values.flat[at] = before - 1e-3
+            down = loss()
+            values.flat[at] = before
+            assert (up - down) / 2e-3 == pytest.approx(gradient.flat[at], abs=2e-4)
+
+
+def test_training_texts_are_chosen_by_their_labels(spark, docs):
+    labels = spark.createDataFrame([(i * 3 - 5, int(i < 20)) for i in range(60)] + [(None, 1), (-5, None), (9999, 0)], "doc_id long, quality int")
+    few = quality_model.training_texts(docs, labels, 8)
+    assert few == quality_model.training_texts(docs.repartition(5), labels.repartition(3), 8)
+    assert sum(q for _, q in few) == 8 and len(few) <= 16
+    everything = quality_model.training_texts(docs, labels, 100)
+    assert len(everything) == docs.where("doc_id < 175").count()
