@@ -31,15 +31,19 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 # Text in these elements is never part of an article.
 OUTSIDE = frozenset("head script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu".split())
+# A class or id that says what an element is: 'site-footer' and 'ad-slot', but not 'has-sidebar' or 'comments-open'.
 OUTSIDE_NAMES = re.compile(
-    r"(^|[\s_-])(ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|sidebar|side|menu|nav\w*|"
-    r"breadcrumbs?|pagination|footer|masthead|share|social|related|recommended|comments?|replies|disqus|login|signup)([\s_-]|$)", re.I)
+    r"(?!(?:has|is|no|with|without)[_-])side|(?!(?:has|is|no|with|without)[_-])(?:\w+[_-])*"
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|sidebar|menu|nav\w*|"
+    r"breadcrumbs?|pagination|footer|masthead|share|social|related|recommended|comments?|replies|disqus|login|signup)"
+    r"(?:[_-](?:area|bar|block|box|container|form|inner|items?|links?|list|section|slot|unit|widget|wrap|wrapper))*", re.I)
 OUTSIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 LISTS = frozenset("ul ol dl table tbody thead select".split())
 SPACES = re.compile(r"\s+")
 LEAST_PAGES, USUAL = 4, 0.8
 MODELS, LARGEST = 2_000, 1_000
+DEEPEST = 150
 
 
 class Node:
@@ -52,7 +56,7 @@ class Node:
         self.tag = tag
         self.label = f"{tag}.{(attributes.get('class') or '').strip()}" if attributes.get("class") else tag
         self.outside = (tag in OUTSIDE or attributes.get("role") in OUTSIDE_ROLES or "hidden" in attributes
-                        or (tag not in ("html", "body", "article", "main") and bool(names) and bool(OUTSIDE_NAMES.search(names))))
+                        or (tag not in ("html", "body", "article", "main") and any(map(OUTSIDE_NAMES.fullmatch, names.split()))))
         self.children: list[Node | str] = []
 
 
@@ -83,6 +87,9 @@ class _Builder(HTMLParser):
             tag = "div"  # an article's own header is part of it
         node = Node(tag, dict(attrs))
         node.outside |= tag == "header"
+        if len(self.open) > DEEPEST and not node.outside and tag not in VOID:
+            self.open.append(self.open[-1])  # like browsers, read what is nested too deep as part of what holds it
+            return
         self.open[-1].children.append(node)
         if tag not in VOID:
             self.open.append(node)

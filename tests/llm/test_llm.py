@@ -304,3 +304,15 @@ def test_training_texts_are_chosen_by_their_labels(spark, docs):
     assert sum(q for _, q in few) == 8 and len(few) <= 16
     everything = quality_model.training_texts(docs, labels, 100)
     assert len(everything) == docs.where("doc_id < 175").count()
+
+
+@pytest.mark.parametrize("names", ["site has-sidebar", "content no-sidebar", "post comments-open", "left-side story", "share-price report"])
+def test_classes_that_only_mention_outside_parts_keep_articles(spark, names):
+    pages = [f"<body><div class='{names}'><h1>Title {i}</h1><p>Text {i} of the article.</p></div><div class='site-footer'>end {i}</div>"
+             f"<div class='ad-slot'>buy {i}</div></body>" for i in range(5)]
+    assert page_lines(spark, pages) == [[f"Title {i}", f"Text {i} of the article."] for i in range(5)]
+
+
+def test_deeply_nested_pages_are_read(spark):
+    pages = ["<div>" * 5000 + f"<p>deep {i}</p><script>x</script>" + "</div>" * 5000 for i in range(3)]
+    assert page_lines(spark, pages) == [[f"deep {i}"] for i in range(3)]
