@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadlens.llm.tables import documents, written
+from leadlens.llm.tables import documents, ids_are_unique, numbered, written
 
 SPACES = r"[\x20\x09-\x0D]+"
 PLACE_BITS = 31
@@ -92,9 +92,19 @@ def fingerprint_robustness(spark: SparkSession, root: str) -> DataFrame:
     """Each document's fingerprint, beside that of an edited text and the next document's.
 
     In the edited text the last quarter of the characters is replaced by the
-    beginning of the next document.
+    beginning of the next document by ``doc_id``.  Null texts are empty.  Every row is a
+    document of its own, also where ``doc_id`` is null (these come last) or repeated.
     """
     docs = documents(spark, root).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    if ids_are_unique(docs):
+        return edited_fingerprints(docs)
+    rows = numbered(docs)
+    found = edited_fingerprints(rows.select(F.col("row").alias("doc_id"), "text"))
+    return found.withColumnRenamed("doc_id", "row").join(rows.select("row", "doc_id"), "row").select(found.columns)
+
+
+def edited_fingerprints(docs: DataFrame) -> DataFrame:
+    """The columns of :func:`fingerprint_robustness` for documents with unique ids and no null."""
     short = lambda c: F.transform(hashes(F.col(c)), lambda h: F.shiftright(h, 1).cast("int"))  # half the size to move
     own = written(winnowed(docs.withColumn("n_chars", F.length("text").cast("long")), "text", "marks")
                   .select("doc_id", "n_chars", short("marks").alias("marks")), "marks")

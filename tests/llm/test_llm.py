@@ -316,3 +316,14 @@ def test_classes_that_only_mention_outside_parts_keep_articles(spark, names):
 def test_deeply_nested_pages_are_read(spark):
     pages = ["<div>" * 5000 + f"<p>deep {i}</p><script>x</script>" + "</div>" * 5000 for i in range(3)]
     assert page_lines(spark, pages) == [[f"deep {i}"] for i in range(3)]
+
+
+def test_every_row_is_fingerprinted_once(spark, tmp_path):
+    """Repeated and null ids through the whole job, against the same rows with ids of their own."""
+    texts = ["one two three four five six", None, "b " * 40, "c d e f g h", ""]
+    for name, ids in (("odd", [7, 7, 7, None, 9]), ("plain", [0, 1, 2, 4, 3])):
+        (spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+         .withColumns({"lang": F.lit("en"), "source": F.lit("a"), "n_chars": F.length("text").cast("long")}).write.parquet(f"{tmp_path}/{name}/documents.parquet"))
+    odd, plain = (fingerprints.fingerprint_robustness(spark, f"{tmp_path}/{name}").collect() for name in ("odd", "plain"))
+    assert Counter(r.doc_id for r in odd) == Counter([7, 7, 7, None, 9])
+    assert Counter(r.fingerprint for r in odd) == Counter(r.fingerprint for r in plain)
