@@ -14,18 +14,7 @@ from leadlens.llm.near_duplicates import near_duplicates
 from leadlens.llm.pieces import default_model, encoded
 from leadlens.llm.quality_rules import apply_rules, text_measures
 from leadlens.llm.repeated_passages import remove_repeated_passages
-from leadlens.llm.tables import documents, written
-
-
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` plus ``row``, a number that no two rows share, in the order of ``doc_id``, null last.
-
-    It is ``doc_id`` itself unless that is null or repeated somewhere.
-    """
-    if docs.select(F.count("*") == F.count_distinct("doc_id")).first()[0]:
-        return docs.withColumn("row", F.col("doc_id"))
-    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    return written(ordered.withColumn("row", F.monotonically_increasing_id()), "numbered")
+from leadlens.llm.tables import documents, numbered, written
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
