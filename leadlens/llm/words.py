@@ -91,9 +91,9 @@ def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int
         row = stop
 
 
-def hashed_words(column: pa.Array, lower: bool = False) -> Iterator[Words]:
+def hashed_words(column: pa.Array, lower: bool = False, most: int = SLICE_BYTES) -> Iterator[Words]:
     """The words of a text column, slice by slice; ``lower`` reads A-Z as a-z."""
-    for first, data, offsets in text_slices(column):
+    for first, data, offsets in text_slices(column, most):
         n = len(data)
         space = SPACE[data]
         before, after = np.ones(n, bool), np.ones(n, bool)

@@ -7,6 +7,7 @@ import hashlib
 import math
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -183,16 +184,46 @@ def test_next_rows_form_one_ring(docs):
     assert {i: r.next_id for i, r in got.items()} == dict(zip(ids, ids[1:] + ids[:1]))
 
 
-def test_back_off_probabilities_sum_to_one(spark, docs, empty):
-    pairs = spark.createDataFrame([(1, 10, 3), (10, 11, 2), (10, 12, 1), (11, 2, 2), (12, 2, 1), (11, 10, 7)], "before long, word long, n long")
-    seen, words, weights, total, unknown = language_model.language_model(pairs)
-    single = {r.word: r.single for r in words.collect()}
-    for history in weights.collect():
-        pair = {r.word: r.pair for r in seen.collect() if r.before == history.before}
-        rest = sum(10 ** (history.weight + single[w]) for w in single if w not in pair) + 10 ** (history.weight + unknown)
-        assert math.isclose(sum(10**p for p in pair.values()) + rest, 1, rel_tol=1e-9)
-    scores = by_id(language_model.text_scores(docs, F.col("doc_id") % 2 == 0))
-    assert len(scores) == docs.count() and all(r.score < 0 for r in scores.values())
+def back_off_model(texts):
+    """``(single, pair)``: probabilities of a word and of a word after another, counted plainly from tokenized ``texts``."""
+    words = Counter(w for t in texts for w in t)
+    pairs = Counter(p for t in texts for p in zip([None, *t], t))
+    histories = Counter()
+    for (before, _), n in pairs.items():
+        histories[before] += n
+
+    def kept(counts):
+        factors = language_model.discounts(Counter(counts.values()))
+        return {k: n * factors.get(n, 1) for k, n in counts.items()}
+    p = {w: d / (sum(words.values()) + 1) for w, d in kept(words).items()}
+    q = {(b, w): d / (histories[b] + 1) for (b, w), d in kept(pairs).items()}
+    after = defaultdict(list)
+    for b, w in q:
+        after[b].append(w)
+    weight = {b: (1 - sum(q[b, w] for w in ws)) / (1 - sum(p[w] for w in ws)) for b, ws in after.items()}
+    unknown = 1 - sum(p.values())
+    return words, lambda w: p.get(w, unknown), lambda b, w: q.get((b, w), weight.get(b, 1) * p.get(w, unknown))
+
+
+@pytest.mark.parametrize("slice_bytes, part_tokens", [(4 << 20, 2 << 20), (600, 500)])
+def test_text_scores_match_a_plain_back_off_model(spark, tmp_path, empty, monkeypatch, slice_bytes, part_tokens):
+    monkeypatch.setattr(language_model, "PART_TOKENS", part_tokens)
+    monkeypatch.setattr(language_model, "SLICE_BYTES", slice_bytes)
+    texts = made_up_texts()
+    ids = [None, 7, 7, *range(10, 7 + len(texts))]
+    spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string").coalesce(2).write.parquet(f"{tmp_path}/documents.parquet")
+    tokens = [[*WORD.findall((t or "").translate({c: c + 32 for c in range(65, 91)})), "\n"] for t in texts]
+    held_out = [i is not None and zlib.crc32(str(i).encode()) % 7 == 2 for i in ids]
+    words, single, after = back_off_model([t for i, t, out in zip(ids, tokens, held_out) if i is not None and not out])
+    for before in (None, "the", "never seen"):
+        assert math.isclose(sum(after(before, w) for w in words) + after(before, "never seen"), 1, rel_tol=1e-9)
+    total = sum(words.values())
+    want = sorted((i or -1, len(t), sum(w in words for w in t), total,
+                   round(sum(math.log10((words[w] + 1) / (total + len(words) + 1)) for w in t), 6),
+                   round(sum(math.log10(after(b, w)) for b, w in zip([None, *t], t)), 6)) for i, t in zip(ids, tokens))
+    got = sorted((r.doc_id or -1, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6), round(r.score, 6))
+                 for r in language_model.document_scores(spark, str(tmp_path)).collect())
+    assert all(np.allclose(g, w, rtol=0, atol=2e-6) for g, w in zip(got, want, strict=True))
     assert language_model.text_scores(empty, F.lit(True)).count() == 0
 
 
