@@ -44,9 +44,11 @@ def mixed_sources(rows: DataFrame, weights: tuple[float, ...] = (5, 2, 1), epoch
     sum of all sizes.  ``copies`` is how often the mixture reads the row, from 0 to
     ``epochs``; it depends on the seed, the keys and the sizes alone.  ``rows``
     should be stored, as it is read several times.  The number of distinct sources
-    must fit the driver.  Existing columns of the new names are replaced.
+    must fit the driver.  Columns named ``source_size``, ``target`` or ``copies`` are
+    replaced, all others are kept.
     """
-    rows = rows.drop("source_size", "target", "copies")
+    kept = rows.drop("source_size", "target", "copies")
+    rows = kept.select("source", "key", "size", F.struct(*kept.columns).alias("rest"))
     order = F.xxhash64(F.lit(seed), "key")
     placed = rows.withColumns({"order_": order, "bucket_": F.shiftrightunsigned(order, 50).cast("int")})
     sources = placed.groupBy("source").agg(F.sum("size").alias("n")).collect()
@@ -74,7 +76,7 @@ def mixed_sources(rows: DataFrame, weights: tuple[float, ...] = (5, 2, 1), epoch
     border = joined.where(at).withColumn("inside", inside).withColumn("more", (half < F.col("missing")).cast("int")).drop("inside")
     rest = joined.where(~at).withColumn("more", (F.col("bucket_") < F.col("border")).cast("int"))
     return rest.unionByName(border).withColumn("copies", F.least(F.col("whole") + F.col("more"), F.lit(epochs))).select(
-        *rows.columns, "source_size", "target", "copies")
+        "rest.*", "source_size", "target", "copies")
 
 
 def word_count(text: str = "text"):

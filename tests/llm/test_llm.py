@@ -144,6 +144,57 @@ def test_shards_are_even_and_complete(spark, empty):
     assert shards.sharded(table.limit(0), 8).count() == 0
 
 
+def test_shards_keep_equal_texts_together(spark, tmp_path):
+    """Groups of 8 % of a shard stay whole; one text that fills a third of the table is cut."""
+    rng = random.Random(3)
+    groups = [f"text {g} " * 20 for g in range(200)]
+    texts = [g for g in groups for _ in range(10)] + [None, ""]
+    for name, extra in (("even", []), ("hot", ["hot text " * 20] * 1000)):
+        rows = list(enumerate(rng.sample(texts + extra, len(texts + extra))))
+        spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        got = shards.document_shards(spark, f"{tmp_path}/{name}").collect()
+        text, found, sizes, slots = dict(rows), defaultdict(set), Counter(), defaultdict(list)
+        for r in got:
+            assert (r["size"], r.text_crc32) == (len(text[r.doc_id] or "") + 1, zlib.crc32((text[r.doc_id] or "").encode()))
+            found[text[r.doc_id]].add(r.shard)
+            sizes[r.shard] += r["size"]
+            slots[r.shard].append(r.slot)
+        mean = sum(sizes.values()) / 16
+        assert len(got) == len(rows) and all(abs(sizes[s] - mean) <= 0.1 * mean for s in range(16))
+        assert all(sorted(v) == list(range(len(v))) for v in slots.values())
+        assert all(len(found[g]) == 1 for g in groups) and (not extra or len(found[extra[0]]) > 4)
+
+
+def test_columns_of_any_name_are_kept(spark):
+    names = ["before", "place", "bucket", "missing", "whole", "bucket_", "order_", "source_", "border", "last", "inside", "more", "n", "rest", "low"]
+    table = spark.createDataFrame([(i, i, 5, "ab"[i % 2], *range(i, i + len(names))) for i in range(60)],
+                                  "key long, tie long, size long, source string, " + ", ".join(f"`{n}` long" for n in names))
+    for got in (shards.sharded(table, 3), mixing.mixed_sources(table)):
+        assert sorted(got.select(table.columns).collect()) == sorted(table.collect())
+
+
+def test_mixed_words_reach_the_shares_of_their_sources(spark, tmp_path):
+    """The whole job against shares found by trying every set of sources that stop at three times their size."""
+    rng = random.Random(5)
+    rows = [(i, " ".join(["w"] * rng.randrange(40)) or None, [None, "é", "Z", "a", "tiny"][min(4, i % 60) if i % 60 < 5 else i % 3]) for i in range(3000)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len((text or "").split())
+    weight = dict(zip(sorted(sizes, key=lambda s: (s is None, s or "")), [5, 2, 1, 5, 2]))
+    for full in sorted((frozenset(s for k, s in enumerate(sizes) if n >> k & 1) for n in range(1 << len(sizes))), key=len):
+        left, open_ = sum(sizes.values()) - 3 * sum(sizes[s] for s in full), sum(w for s, w in weight.items() if s not in full)
+        want = {s: 3 * sizes[s] if s in full else left * weight[s] / max(1, open_) for s in sizes}
+        if all((left * weight[s] > 3 * sizes[s] * open_) == (s in full) for s in sizes):
+            break
+    taken, source_of = Counter(), {i: s for i, _, s in rows}
+    for r in (got := mixing.mixed_documents(spark, str(tmp_path)).collect()):
+        source = source_of[r.doc_id]
+        assert r.taken <= 3 * r["size"] and r.source_size == sizes[source] and math.isclose(r.target, want[source])
+        taken[source] += r.taken
+    assert len(got) == len(rows) and all(abs(taken[s] - want[s]) <= 40 for s in sizes)
+
+
 def test_mixture_meets_its_targets(spark):
     rng = random.Random(2)
     rows = [(i, [None, "a", "b", "c"][min(3, i % 9)], rng.randrange(0, 50)) for i in range(3000)]
