@@ -333,6 +333,26 @@ def test_main_text_finds_the_template_whatever_page_comes_first(spark, first):
     assert page_lines(spark, pages)[1:] == [[f"Title {i}", f"text {i} goes on for a while"] for i in range(6)]
 
 
+@pytest.mark.parametrize("end", ["<div>© a.example {0} words {0}</div>", "<div><p>Words of the day {0}</p></div>"])
+@pytest.mark.parametrize("article", ["<article><h1>Title {0}</h1><p>{1}</p></article>", "<h1>Title {0}</h1><p>{1}</p>",
+                                     "<div class='has-sidebar'><h1>Title {0}</h1><div><p>{1}</p></div></div>"])
+def test_main_text_leaves_out_unmarked_parts_whose_text_varies(spark, article, end):
+    page = "<ul><li><a>Item {0}</a><li><a>Other {0}</a></ul><div>Buy {0} now</div>" + article + end
+    bodies = [f"long text {i} " * 60 + "end" for i in range(8)]
+    assert page_lines(spark, [page.format(i, b) for i, b in enumerate(bodies)]) == [[f"Title {i}", b] for i, b in enumerate(bodies)]
+
+
+def test_main_text_finds_articles_in_elements_marked_as_something_else(spark):
+    page = "<nav><a>Item {0}</a></nav><form class='comments'><h1>Title {0}</h1><p>{1}</p></form><footer>About {0}</footer>"
+    bodies = [f"long text {i} " * 60 + "end" for i in range(8)]
+    assert page_lines(spark, [page.format(i, b) for i, b in enumerate(bodies)]) == [[f"Title {i}", b] for i, b in enumerate(bodies)]
+
+
+@pytest.mark.parametrize("tag", ["div", "nav", "span"])
+def test_main_text_reads_deeply_nested_pages(spark, tag):
+    assert page_lines(spark, [f"<{tag}>" * 5000 + "menu" + f"</{tag}>" * 5000 + "<p>text</p>"])[0][-1].endswith("text")
+
+
 def test_pipeline_stages_keep_rows_without_an_id_of_their_own(spark):
     texts = [" ".join(f"{w}{i}" for i in range(30)) for w in "abcdef"]
     ids = [None, None, 7, 7, 7, 8]
