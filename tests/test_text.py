@@ -66,6 +66,11 @@ def test_word_tokens(spark):
     assert got == [["", "a", "b"], [""], [], ["x", "", "y"]]
 
 
+def test_word_tokens_split_a_text_once(spark):
+    df = spark.createDataFrame([("a b",)], "text string").select(text.word_tokens("text").alias("tokens"))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_terms_neutralised_and_counted_once(spark):
     # made-up dictionary and documents for the test
     tags = spark.createDataFrame([
