@@ -10,13 +10,16 @@ Draws rank rows by a hash of (seed, run, row key), where the row key hashes
 the stratum, the row and its copy number once; a draw is reproducible
 whatever the partitioning, and many runs are drawn in one job.  The hash range
 of a (run, stratum, group) is cut into about as many buckets as the square root
-of its size.  Rows are counted per bucket, buckets beyond the first ``n`` rows
-are left out, and the others are ranked one by one, so no task ever sorts a
-whole group.
+of its size.  Rows are counted per bucket, and only the buckets that hold the last
+training row and the last test row are ranked; every other row is compared with these
+two, so no task ever sorts a whole group and no row is shuffled for each run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,25 +78,71 @@ def ranked_by_hash(rows: DataFrame, keys: list[str], size: Column, u: str, order
     return ranked if most is None else ranked.where(F.col("_rn") <= most)
 
 
-def matched_split(rows: DataFrame, stratum: list[str], runs: int = 1, seed: int = 0,
+TRAIN, TEST, LEFT_OUT = 0, 1, 2
+
+
+def cuts_passed(rows: DataFrame, keys: list[str], size: Column, runs: int, u: Callable[[Column], Column],
+                order: list[str], cuts: list[str]) -> DataFrame:
+    """``rows`` with ``_passed``: for each run 0..runs-1, how many of ``cuts`` lie before the row's place.
+
+    Places count from 1 within ``keys``, by ``u(run)`` (in [0, 1)) and then ``order``; ``cuts`` are columns
+    with one value for all rows of a group.  Rows are only counted per bucket of ``u``, and those of the
+    bucket that holds a cut are ranked to find the row at the cut.  Every row is then compared with
+    these few, so rows are not shuffled once for every run.
+    """
+    place = lambda run: F.struct(u(run).alias("_u"), *order)
+    group = [*keys, "_run"]
+    each = rows.withColumn("_run", F.explode(F.sequence(F.lit(0), F.lit(runs - 1)))).withColumn("_u", u(F.col("_run"))) \
+        .withColumn("_bucket", F.floor(F.col("_u") * F.ceil(F.sqrt(size))))
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (each.groupBy(*group, *cuts, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+               .withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0))))
+    held = [(F.col(c) > F.col("_before")) & (F.col(c) <= F.col("_before") + F.col("_rows")) for c in cuts]
+    buckets = buckets.where(reduce(Column.__or__, held)).select(*group, "_bucket", "_before")
+    within = Window.partitionBy(*group, "_bucket").orderBy("_u", *order)
+    ranked = each.join(F.broadcast(buckets), [*group, "_bucket"]).withColumn("_rn", F.col("_before") + F.row_number().over(within))
+    at = [F.max(F.when(F.col("_rn") == F.col(c), F.struct("_u", *order))).alias(f"_at{i}") for i, c in enumerate(cuts)]
+    ends = ranked.groupBy(*group).agg(*at).groupBy(*keys).agg(F.sort_array(F.collect_list(
+        F.struct("_run", *[f"_at{i}" for i in range(len(cuts))]))).alias("_ends"))
+    passed = F.transform("_ends", lambda e: reduce(Column.__add__, [
+        (place(e["_run"]) > e[f"_at{i}"]).cast("tinyint") for i in range(len(cuts))]))
+    return rows.join(F.broadcast(ends), keys).withColumn("_passed", passed).drop("_ends")
+
+
+def matched_parts(rows: DataFrame, stratum: list[str], runs: int = 1, seed: int = 0,
                   group: str = "gender", groups: tuple[str, str] = (FEMALE, MALE),
                   train: float = TRAIN_SHARE) -> DataFrame:
-    """Rows drawn for each run 0..runs-1, with ``run`` and ``split`` ('train'/'test').
+    """Rows of matched strata with ``parts``: for each run, whether the row is in TRAIN, in TEST or LEFT_OUT.
 
-    Repeated input rows are separate rows.  Columns: the input columns, run,
-    split.
+    Repeated input rows are separate rows.
     """
     cols = rows.columns
     others = [c for c in cols if c not in stratum]
     plan = F.broadcast(split_plan(rows, stratum, group, groups, train))
     size = F.when(F.col(group) == groups[0], F.col("size_a")).otherwise(F.col("size_b"))
-    per_run = (with_copy_numbers(rows.where(F.col(group).isin(*groups))).join(plan, stratum)
-               .withColumn("_rk", F.xxhash64(*stratum, *others, "copy_no"))
-               .withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))))
-               .withColumn("_u", uniform(F.lit(seed), F.col("run"), F.col("_rk"))))
-    ranked = ranked_by_hash(per_run, ["run", *stratum, group], size, "_u", ["_rk", *others, "copy_no"], F.col("n"))
-    split = F.when(F.col("_rn") <= F.col("n_train"), "train").otherwise("test")
-    return ranked.select(*cols, "run", split.alias("split"))
+    keyed = (with_copy_numbers(rows.where(F.col(group).isin(*groups))).join(plan, stratum)
+             .withColumn("_rk", F.xxhash64(*stratum, *others, "copy_no")))
+    order = list(dict.fromkeys(["_rk", *others, "copy_no"]))
+    return cuts_passed(keyed, list(dict.fromkeys([*stratum, group])), size, runs, lambda run: uniform(F.lit(seed), run, F.col("_rk")),
+                       order, ["n_train", "n"]).select(*cols, F.col("_passed").alias("parts"))
+
+
+def drawn_rows(parted: DataFrame) -> DataFrame:
+    """The rows of :func:`matched_parts` once for every run that draws them, with ``run`` and ``split``."""
+    others = [c for c in parted.columns if c != "parts"]
+    return (parted.select(*others, F.posexplode("parts").alias("run", "_part")).where(F.col("_part") != LEFT_OUT)
+            .select(*others, "run", F.when(F.col("_part") == TRAIN, "train").otherwise("test").alias("split")))
+
+
+def matched_split(rows: DataFrame, stratum: list[str], runs: int = 1, seed: int = 0,
+                  group: str = "gender", groups: tuple[str, str] = (FEMALE, MALE),
+                  train: float = TRAIN_SHARE) -> DataFrame:
+    """Rows drawn for each run 0..runs-1, with ``run`` and ``split`` ('train'/'test').
+
+    Repeated input rows are separate rows.  Columns: the input columns, run,
+    split.
+    """
+    return drawn_rows(matched_parts(rows, stratum, runs, seed, group, groups, train))
 
 
 def permuted_labels(rows: DataFrame, within: list[str], times: int, seed: int = 0, label: str = "label") -> DataFrame:
@@ -120,10 +169,15 @@ def split_overlap(drawn: DataFrame, id_col: str = "id", by: list[str] | None = N
     A person listed under two occupations is matched in each, so the same
     person can be trained on and tested on; this counts how often it happens.
     """
-    by = [*(by or []), "run"]
-    per = drawn.groupBy(*by, id_col).agg(
-        F.max(F.when(F.col("split") == "train", 1).otherwise(0)).alias("_tr"),
-        F.max(F.when(F.col("split") == "test", 1).otherwise(0)).alias("_te"))
-    return per.groupBy(*by).agg(
+    by = by or []
+    # a bit for each of 60 runs, so that a person's rows are combined before they are shuffled
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("run") % 60).cast("int"))
+    per = drawn.groupBy(*by, id_col, F.floor(F.col("run") / 60).alias("_block")).agg(
+        F.bit_or(F.when(F.col("split") == "train", bit).otherwise(0)).alias("_tr"),
+        F.bit_or(F.when(F.col("split") == "test", bit).otherwise(0)).alias("_te"))
+    runs = per.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(59))))
+    has = lambda c: F.call_function("getbit", c, F.col("_bit"))
+    runs = runs.where(has(F.col("_tr").bitwiseOR(F.col("_te"))) == 1)
+    return runs.groupBy(*by, (F.col("_block") * 60 + F.col("_bit")).cast("int").alias("run")).agg(
         F.count(F.lit(1)).alias("people"),
-        F.sum(F.col("_tr") * F.col("_te")).cast("bigint").alias("in_both"))
+        F.sum(has(F.col("_tr").bitwiseAND(F.col("_te")))).cast("bigint").alias("in_both"))

@@ -129,7 +129,7 @@ def _partials(weights: dict[str, np.ndarray], c: float):
             yield pd.DataFrame({
                 "key": list(acc.keys()),
                 "grad": [a[0].tolist() for a in acc.values()],
-                "hess": [a[1].ravel().tolist() for a in acc.values()],
+                "hess": [a[1][np.triu_indices(len(a[1]))].tolist() for a in acc.values()],
                 "loss": [a[2] for a in acc.values()]})
     return run
 
@@ -140,7 +140,10 @@ def _newton(weights: dict[str, np.ndarray]):
         w = weights[key]
         d1 = len(w)
         grad = np.sum(np.stack([np.asarray(g) for g in pdf["grad"]]), axis=0)
-        hess = np.sum(np.stack([np.asarray(h) for h in pdf["hess"]]), axis=0).reshape(d1, d1)
+        hess = np.zeros((d1, d1))
+        for upper in pdf["hess"]:  # a Hessian is symmetric, so half of it was sent
+            hess[np.triu_indices(d1)] += upper
+        hess += np.triu(hess, 1).T
         ridge = np.ones(d1)
         ridge[-1] = 0.0
         grad = grad + ridge * w
@@ -204,9 +207,23 @@ def _follow_gradient(s: _KeyState, grad: np.ndarray, loss: float, tol: float) ->
         s.grad_acc, s.changes = grad, changes
 
 
+def _counted(rows: DataFrame, key: str, features: str, label: str, cut_lineage: bool) -> DataFrame:
+    """Stored rows (key, f, y, n), each distinct one once with its count ``n``, spread by model."""
+    data = rows.select(F.col(key).cast("string").alias("key"), F.col(features).alias("f"),
+                       F.col(label).cast("int").alias("y")).groupBy("key", "f", "y").agg(F.count(F.lit(1)).alias("n"))
+    sizes = {r["key"]: r["n"] for r in data.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    salts = max(1, math.ceil(max(sizes.values(), default=1) / ROWS_PER_TASK))
+    parts = max(1, math.ceil(sum(sizes.values()) / ROWS_PER_TASK),
+                min(len(sizes) * salts, 2 * rows.sparkSession.sparkContext.defaultParallelism))
+    salt = F.pmod(F.xxhash64("key", "f", "y"), F.lit(salts)) if salts > 1 else F.lit(0)
+    data = data.repartition(parts, "key", salt)
+    return checkpointed(data) if cut_lineage else data.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def fit_logistic(rows: DataFrame, dims: Callable[[str], int], c: float = 1.0, key: str = "key",
                  features: str = "features", label: str = "label", max_iter: int | None = None,
-                 tol: float = 1e-8, cut_lineage: bool = True) -> dict[str, np.ndarray]:
+                 tol: float = 1e-8, cut_lineage: bool = True, copies: str | None = None) -> dict[str, np.ndarray]:
     """Fit one L2 logistic regression per ``key``; returns key -> [w_0..w_{d-1}, b].
 
     ``dims(key)`` is the vocabulary size of that model.  Convergence: the
@@ -222,19 +239,17 @@ def fit_logistic(rows: DataFrame, dims: Callable[[str], int], c: float = 1.0, ke
     checkpointed to the shared folder; callers whose rows come straight from
     a written table pass ``False`` and the rows are only persisted, since a
     lost partition is then re-read from that table.
+
+    ``copies`` names a column that says how often each row counts.  Such rows are neither counted, moved
+    nor stored here: the caller has persisted them, and each task sums what it holds of every model.
     """
-    spark = rows.sparkSession
-    data = rows.select(F.col(key).cast("string").alias("key"), F.col(features).alias("f"),
-                       F.col(label).cast("int").alias("y")).groupBy("key", "f", "y").agg(F.count(F.lit(1)).alias("n"))
-    sizes = {r["key"]: r["n"] for r in data.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
-    salts = max(1, math.ceil(max(sizes.values(), default=1) / ROWS_PER_TASK))
-    parts = max(1, math.ceil(sum(sizes.values()) / ROWS_PER_TASK),
-                min(len(sizes) * salts, 2 * spark.sparkContext.defaultParallelism))
-    salt = F.pmod(F.xxhash64("key", "f", "y"), F.lit(salts)) if salts > 1 else F.lit(0)
-    data = data.repartition(parts, "key", salt)
-    data = checkpointed(data) if cut_lineage else data.persist(StorageLevel.MEMORY_AND_DISK)
-    state = {k: _KeyState(dim=dims(k), w=np.zeros(dims(k) + 1)) for k in sizes}
+    if copies:
+        data = rows.select(F.col(key).cast("string").alias("key"), F.col(features).alias("f"),
+                           F.col(label).cast("int").alias("y"), F.col(copies).alias("n"))
+    else:
+        data = _counted(rows, key, features, label, cut_lineage)
+    keys = [r["key"] for r in data.select("key").distinct().collect()]
+    state = {k: _KeyState(dim=dims(k), w=np.zeros(dims(k) + 1)) for k in keys}
     dense = max((x.dim for x in state.values()), default=0) <= DENSE_TERMS
     max_iter = max_iter or (60 if dense else 1000)
     for it in range(max_iter):
@@ -254,7 +269,7 @@ def fit_logistic(rows: DataFrame, dims: Callable[[str], int], c: float = 1.0, ke
             for r in rows_left.mapInPandas(_gradients(live, c), sums).groupBy("key").applyInPandas(_summed, sums).collect():
                 _follow_gradient(state[r["key"]], np.asarray(r["grad"]), r["loss"], tol)
         log.info("iteration %d: %d models in %.2fs", it, len(live), time.perf_counter() - started)
-    if not cut_lineage:
+    if not copies and not cut_lineage:
         data.unpersist()
     open_models = [s for s in state.values() if not s.done]
     if open_models:

@@ -10,6 +10,7 @@ described differently.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ SEED = 0
 C = 1.0
 EXTREMES = 5
 TOPICS = 10
+GROUP_TASKS = 8
 
 
 # -- vocabularies -------------------------------------------------------------
@@ -185,18 +187,33 @@ def holdout_runs(b: Build, kind: str, runs: int = RUNS, seed: int = SEED,
     """
     enc, vocab, keys = _encoded(b, kind, one_per_person)
     suffix = "_first" if one_per_person else ""
-    return fitted_draws(b, _drawn(b, f"{kind}_{runs}_{seed}{suffix}", enc, [*keys, "occupation"], runs, seed), vocab, keys, c)
+    name = f"{kind}_{runs}_{seed}{suffix}"
+    parted = _parted(b, name, enc, [*keys, "occupation"], runs, seed)
+    drawn = b.stage(f"split_{name}", lambda: matching.drawn_rows(parted))
+    return fitted_draws(b, drawn, vocab, keys, c, training_counts(parted, keys, runs))
 
 
-def _drawn(b: Build, name: str, encoded: DataFrame, strata: list[str], runs: int, seed: int) -> DataFrame:
-    """The stage ``split_<name>``: rows of ``runs`` matched draws within ``strata``, with their split."""
+def _parted(b: Build, name: str, encoded: DataFrame, strata: list[str], runs: int, seed: int) -> DataFrame:
+    """The stage ``parts_<name>``: rows in matched strata and the part each has in every one of ``runs`` draws."""
     needed = encoded.select(*strata, "id", "gender", "features", "label")
-    return b.stage(f"split_{name}", lambda: matching.matched_split(needed, strata, runs=runs, seed=seed))
+    return b.stage(f"parts_{name}", lambda: matching.matched_parts(needed, strata, runs=runs, seed=seed))
 
 
-def fitted_draws(b: Build, drawn: DataFrame, vocab: DataFrame, keys: list[str], c: float = C) -> dict[str, DataFrame]:
+def training_counts(parted: DataFrame, keys: list[str], runs: int) -> DataFrame:
+    """(keys..., features, label, copies): how many such rows each run trains on, shuffled once for all runs."""
+    counts = [F.count_if(F.col("parts")[run] == matching.TRAIN) for run in range(runs)]
+    counted = parted.groupBy(*keys, "features", "label").agg(F.array(*counts).alias("copies"))
+    tasks = 2 * parted.sparkSession.sparkContext.defaultParallelism
+    # each task sums a matrix for every model it has rows of, so the rows of a group of models go to a few tasks
+    return counted.repartition(tasks, *keys, F.pmod(F.xxhash64("features"), F.lit(GROUP_TASKS))) if keys else counted.coalesce(tasks)
+
+
+def fitted_draws(b: Build, drawn: DataFrame, vocab: DataFrame, keys: list[str], c: float = C,
+                 counts: DataFrame | None = None) -> dict[str, DataFrame]:
     """Fit every run of the stored rows ``drawn`` on its training part and score its test part.
 
+    With ``counts``, the :func:`training_counts` of the same draws, the models are fitted to these.
+
     Returns 'runs' (keys..., run, n_train, n_test, accuracy, auc),
     'coefficients' (keys..., run, term, coefficient), the 'scored' test rows
     and the 'drawn' rows of every run with their split.
@@ -212,8 +229,13 @@ def fitted_draws(b: Build, drawn: DataFrame, vocab: DataFrame, keys: list[str],
     def dim_of(key: str) -> int:
         return vocab_dims["\u001f".join(key.split("\u001f")[:-1]) if keys else "all"]
 
-    fitted = model.fit_logistic(drawn.where(F.col("split") == "train"), dim_of, c=c,
-                                cut_lineage=False)
+    if counts is None:
+        fitted = model.fit_logistic(drawn.where(F.col("split") == "train"), dim_of, c=c, cut_lineage=False)
+    else:
+        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+        each = counts.select(*keys, "features", "label", F.posexplode("copies").alias("run", "copies")).where("copies > 0")
+        fitted = model.fit_logistic(each.withColumn("key", _key(mkey)), dim_of, c=c, copies="copies")
+        counts.unpersist()
     wrows = [(*parts_of(k), [float(x) for x in v[:-1]], float(v[-1]))
              for k, v in fitted.items()]
     schema = ", ".join([*(f"{k} string" for k in keys), "run int", "w array<double>",
@@ -314,7 +336,7 @@ def permutation_accuracies(b: Build, permutations: int, seed: int = SEED) -> Dat
     occupation and split.  All models are fitted together.
     """
     enc, vocab, _ = _encoded(b, "adjectives")
-    drawn = _drawn(b, f"adjectives_1_{seed}", enc, ["occupation"], 1, seed).select(
+    drawn = matching.drawn_rows(_parted(b, f"adjectives_1_{seed}", enc, ["occupation"], 1, seed)).select(
         "occupation", "split", "id", "features", "label")
     dealt = b.stage(f"permuted_{permutations}_{seed}", lambda: matching.permuted_labels(
         drawn, ["occupation", "split"], permutations, seed))

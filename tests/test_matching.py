@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadlens import FEMALE, MALE
+from leadlens.functions.hashing import uniform
 from leadlens.operators import matching
+from leadlens.operators.records import with_copy_numbers
 
 # Smaller group size -> (training, test) rows per group; None when skipped.
 SIZES = {0: None, 1: None, 2: (1, 1), 3: (2, 1), 5: (4, 1), 10: (7, 3), 15: (10, 5),
@@ -66,3 +68,21 @@ def test_runs_differ(spark):
     sets = [set(r.id for r in drawn.where((F.col("run") == i) & (F.col("split") == "train"))
                 .collect()) for i in range(2)]
     assert sets[0] != sets[1]
+
+
+def test_parts_are_places_by_hash_and_come_once_for_all_runs(spark):
+    rows = _rows(spark, [2, 35, 85], extra=40)
+    parted = matching.matched_parts(rows, ["occupation"], runs=4, seed=5)
+    plan = {r.occupation: (r.n_train, r.n) for r in matching.split_plan(rows, ["occupation"]).collect()}
+    keyed = with_copy_numbers(rows).withColumn("key", F.xxhash64("occupation", "id", "gender", "copy_no"))
+    want = Counter()
+    for run in range(4):
+        groups = {}
+        for r in keyed.withColumn("u", uniform(F.lit(5), F.lit(run), F.col("key"))).collect():
+            groups.setdefault((r.occupation, r.gender), []).append((r.u, r.id))
+        for (occupation, _), placed in groups.items():
+            for place, (_, person) in enumerate(sorted(placed), 1):
+                want[run, person, sum(place > cut for cut in plan[occupation])] += 1
+    got = parted.collect()
+    assert len(got) == rows.count()
+    assert Counter((run, r.id, part) for r in got for run, part in enumerate(r.parts)) == want
