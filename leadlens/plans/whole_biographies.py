@@ -17,7 +17,7 @@ from leadlens.operators import matching, model, records, text
 from leadlens.operators.vocabulary import top_terms
 from leadlens.plans.build import CORPUS_CTES, Build, sql_clean, sql_with
 from leadlens.plans.describe import TOP_TERMS
-from leadlens.plans.models import RUNS, SEED, ranked_coefficients, fitted_draws, metric_spread
+from leadlens.plans.models import RUNS, SEED, ranked_coefficients, fitted_draws, metric_spread, training_counts
 
 BIRTH_YEAR = r"\[\[Category:([0-9]{4}) births\]\]"
 STRATA = ["occupation", "decade"]
@@ -73,9 +73,10 @@ def full_biography_bias_model(spark: SparkSession, root: str, runs: int = RUNS,
     b = Build(spark, root)
     vocab = b.stage("vocab_bodies", lambda: model.vocabulary_index(body_vocabulary(b)))
     rows = model.encode(body_rows(b), vocab, "words").withColumn("label", model.female_label())
-    drawn = b.stage("split_bodies", lambda: matching.matched_split(
+    parted = b.stage("parts_bodies", lambda: matching.matched_parts(
         rows.select(*STRATA, "id", "gender", "features", "label"), STRATA, runs=runs, seed=seed))
-    fitted = fitted_draws(b, drawn, vocab, [])
+    drawn = b.stage("split_bodies", lambda: matching.drawn_rows(parted))
+    fitted = fitted_draws(b, drawn, vocab, [], counts=training_counts(parted, [], runs))
     out = b.stage("runs_bodies", lambda: fitted["runs"])
     b.stage("coefficients_bodies_run0", lambda: ranked_coefficients(b, fitted["coefficients"].where("run = 0").drop("run")))
     b.stage("summary_bodies", lambda: metric_spread(out, []))
