@@ -97,8 +97,10 @@ def update_corpus(spark: SparkSession, people: DataFrame, delivery: DataFrame, s
 
 def _people_changed(before: DataFrame, after: DataFrame, left: DataFrame, arrived: DataFrame) -> DataFrame:
     """How many people were added, changed and removed, given the rows that left and arrived."""
-    rows = left.select(*CORPUS_COLUMNS, F.lit(-1).alias("n")).unionAll(arrived.select(*CORPUS_COLUMNS, F.lit(1).alias("n")))
-    touched = rows.groupBy(*CORPUS_COLUMNS).agg(F.sum("n").alias("n")).where("n != 0").select("id").distinct()
+    # two independent hashes stand for a row, so that its text is not shuffled
+    content = ["id", F.xxhash64(*CORPUS_COLUMNS).alias("h1"), F.hash(*CORPUS_COLUMNS).alias("h2")]
+    rows = left.select(*content, F.lit(-1).alias("n")).unionAll(arrived.select(*content, F.lit(1).alias("n")))
+    touched = rows.groupBy("id", "h1", "h2").agg(F.sum("n").alias("n")).where("n != 0").select("id").distinct()
     was = before.select("id", F.lit(True).alias("was")).distinct()
     now = after.select("id", F.lit(True).alias("now")).distinct()
     return touched.join(was, "id", "left").join(now, "id", "left").agg(
