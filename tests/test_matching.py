@@ -71,7 +71,7 @@ def test_runs_differ(spark):
 
 
 def test_parts_are_places_by_hash_and_come_once_for_all_runs(spark):
-    rows = _rows(spark, [2, 35, 85], extra=40)
+    rows = _rows(spark, [2, 10, 35, 85], extra=40)
     parted = matching.matched_parts(rows, ["occupation"], runs=4, seed=5)
     plan = {r.occupation: (r.n_train, r.n) for r in matching.split_plan(rows, ["occupation"]).collect()}
     keyed = with_copy_numbers(rows).withColumn("key", F.xxhash64("occupation", "id", "gender", "copy_no"))
@@ -86,3 +86,11 @@ def test_parts_are_places_by_hash_and_come_once_for_all_runs(spark):
     got = parted.collect()
     assert len(got) == rows.count()
     assert Counter((run, r.id, part) for r in got for run, part in enumerate(r.parts)) == want
+
+
+def test_overlap_counts_people_in_both_parts_of_a_run(spark):
+    rows = [(run, person, split) for run in (0, 59, 60, 130) for person, split in
+            [("a", "train"), ("a", "test"), ("b", "train"), ("b", "train"), ("c", "test")][:run % 7 + 1]]
+    drawn = spark.createDataFrame(rows, "run int, id string, split string")
+    got = {r.run: (r.people, r.in_both) for r in matching.split_overlap(drawn).collect()}
+    assert got == {0: (1, 0), 59: (2, 1), 60: (3, 1), 130: (3, 1)}
