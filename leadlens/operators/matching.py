@@ -10,7 +10,7 @@ Draws rank rows by a hash of (seed, run, row key), where the row key hashes
 the stratum, the row and its copy number once; a draw is reproducible
 whatever the partitioning, and many runs are drawn in one job.  The hash range
 of a (run, stratum, group) is cut into about as many buckets as the square root
-of its size.  Rows are counted per bucket, and only the buckets that hold the last
+of its size, those far from both ends of the draw joined.  Rows are counted per bucket, and only the buckets that hold the last
 training row and the last test row are ranked; every other row is compared with these
 two, so no task ever sorts a whole group and no row is shuffled for each run.
 """
@@ -79,6 +79,19 @@ def ranked_by_hash(rows: DataFrame, keys: list[str], size: Column, u: str, order
 
 
 TRAIN, TEST, LEFT_OUT = 0, 1, 2
+NEAR = 4  # buckets on each side of a cut's expected place that are counted one by one
+
+
+def bucket_near(u: Column, size: Column, cuts: list[str]) -> Column:
+    """The bucket of ``u`` (in [0, 1)) among about as many as the square root of ``size``; it never falls as ``u`` rises.
+
+    As ``u`` is spread evenly, a cut lies within a few buckets of its share of ``size``.  Buckets
+    further away count as one, so their number does not grow with the rows.  A cut that
+    lies there all the same is found in the joined bucket.
+    """
+    buckets = F.ceil(F.sqrt(size))
+    from_cut = [F.floor(u * buckets) - F.floor(F.col(c) / size * buckets) for c in cuts]
+    return reduce(Column.__add__, [F.greatest(F.lit(-NEAR), F.least(F.lit(NEAR), d)) for d in from_cut])
 
 
 def cuts_passed(rows: DataFrame, keys: list[str], size: Column, runs: int, u: Callable[[Column], Column],
@@ -89,11 +102,12 @@ def cuts_passed(rows: DataFrame, keys: list[str], size: Column, runs: int, u: Ca
     with one value for all rows of a group.  Rows are only counted per bucket of ``u``, and those of the
     bucket that holds a cut are ranked to find the row at the cut.  Every row is then compared with
     these few, so rows are not shuffled once for every run.
+    ``size`` is about the number of rows of a group.
     """
     place = lambda run: F.struct(u(run).alias("_u"), *order)
     group = [*keys, "_run"]
     each = rows.withColumn("_run", F.explode(F.sequence(F.lit(0), F.lit(runs - 1)))).withColumn("_u", u(F.col("_run"))) \
-        .withColumn("_bucket", F.floor(F.col("_u") * F.ceil(F.sqrt(size))))
+        .withColumn("_bucket", bucket_near(F.col("_u"), size, cuts))
     before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = (each.groupBy(*group, *cuts, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
                .withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0))))

@@ -88,6 +88,16 @@ def test_parts_are_places_by_hash_and_come_once_for_all_runs(spark):
     assert Counter((run, r.id, part) for r in got for run, part in enumerate(r.parts)) == want
 
 
+def test_counts_of_a_draw_do_not_grow_with_its_rows(spark):
+    for size in (10_000, 1_000_000):
+        df = spark.range(size // 10).select((F.col("id") * 10 / size).alias("u"), F.lit(size).alias("size"),
+                                            F.lit(size // 5).alias("first"), F.lit(size // 2).alias("second"))
+        buckets = df.select("u", matching.bucket_near(F.col("u"), F.col("size"), ["first", "second"]).alias("bucket"))
+        ends = buckets.groupBy("bucket").agg(F.min("u").alias("low"), F.max("u").alias("high")).orderBy("bucket").collect()
+        assert len(ends) == 4 * matching.NEAR + 1
+        assert all(a.high < b.low for a, b in zip(ends, ends[1:]))
+
+
 def test_overlap_counts_people_in_both_parts_of_a_run(spark):
     rows = [(run, person, split) for run in (0, 59, 60, 130) for person, split in
             [("a", "train"), ("a", "test"), ("b", "train"), ("b", "train"), ("c", "test")][:run % 7 + 1]]
