@@ -57,27 +57,6 @@ def split_sizes(plan: DataFrame, stratum: list[str], group: str = "gender",
     return plan.select(*stratum, parts.alias("p")).select(*stratum, "p.*")
 
 
-def ranked_by_hash(rows: DataFrame, keys: list[str], size: Column, u: str, order: list[str],
-                   most: Column | None = None) -> DataFrame:
-    """``rows`` with ``_rn``, their place by ``u`` (in [0, 1)) and then ``order`` within ``keys``.
-
-    ``size`` is about the number of rows of a group, whose range of ``u`` is cut into
-    buckets by its square root, so that no task ranks a whole group.  With ``most`` only
-    the rows up to that place are returned, and buckets beyond it are never ranked.
-    """
-    rows = rows.withColumn("_bucket", F.floor(F.col(u) * F.ceil(F.sqrt(size))))
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    limit = [] if most is None else [most.alias("_most")]
-    buckets = (rows.groupBy(*keys, *limit, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-               .withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0))))
-    if most is not None:
-        buckets = buckets.where(F.col("_before") < F.col("_most"))
-    within = Window.partitionBy(*keys, "_bucket").orderBy(u, *order)
-    ranked = (rows.join(buckets.select(*keys, "_bucket", "_before"), [*keys, "_bucket"])
-              .withColumn("_rn", F.col("_before") + F.row_number().over(within)).drop("_bucket", "_before"))
-    return ranked if most is None else ranked.where(F.col("_rn") <= most)
-
-
 TRAIN, TEST, LEFT_OUT = 0, 1, 2
 NEAR = 4  # buckets on each side of a cut's expected place that are counted one by one
 
@@ -159,22 +138,35 @@ def matched_split(rows: DataFrame, stratum: list[str], runs: int = 1, seed: int
     return drawn_rows(matched_parts(rows, stratum, runs, seed, group, groups, train))
 
 
-def permuted_labels(rows: DataFrame, within: list[str], times: int, seed: int = 0, label: str = "label") -> DataFrame:
-    """``rows`` once as they are (``run`` 0) and ``times`` times with their labels dealt out anew.
+def dealt_labels(rows: DataFrame, within: list[str], times: int, seed: int = 0, label: str = "label") -> DataFrame:
+    """``rows`` with ``labels`` in place of their label: first their own, then one for each of ``times`` deals.
 
     Labels are 0 or 1.  Each deal keeps how many rows of every group ``within`` have
-    label 1; which do depends on a hash of the seed, the run and the row.  Repeated rows
+    label 1; which do depends on a hash of the seed, the deal and the row.  Repeated rows
     are separate rows.
     """
     others = [c for c in rows.columns if c not in (*within, label)]
     sizes = rows.groupBy(*within).agg(F.count(F.lit(1)).alias("_size"), F.sum(label).alias("_ones"))
     # A row's own label must not decide its place, so copies are numbered without it.
-    dealt = (with_copy_numbers(rows.select(*within, *others)).join(F.broadcast(sizes), within)
-             .withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(times))))
-             .withColumn("_u", uniform(F.lit(seed), F.col("run"), *within, *others, F.col("copy_no"))))
-    ranked = ranked_by_hash(dealt, ["run", *within], F.col("_size"), "_u", [*others, "copy_no"])
-    anew = ranked.select(*within, *others, (F.col("_rn") <= F.col("_ones")).cast("int").alias(label), "run")
-    return rows.select(*within, *others, label, F.lit(0).alias("run")).unionByName(anew)
+    copies = rows.groupBy(*within, *others).agg(F.count(F.lit(1)).alias("_m"), F.sum(label).alias("_own"))
+    numbered = (copies.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.col("_m")))).drop("_m")
+                .join(F.broadcast(sizes), within).withColumn("_cut", F.greatest("_ones", F.lit(1))))
+    placed = cuts_passed(numbered, within, F.col("_size"), times, lambda deal: uniform(
+        F.lit(seed), deal + 1, *within, *others, F.col("copy_no")), [*others, "copy_no"], ["_cut"])
+    own = F.array((F.col("copy_no") <= F.col("_own")).cast("int"))
+    dealt = F.transform("_passed", lambda passed: ((passed == 0) & (F.col("_ones") > 0)).cast("int"))
+    return placed.select(*within, *others, F.concat(own, dealt).alias("labels"))
+
+
+def permuted_labels(rows: DataFrame, within: list[str], times: int, seed: int = 0, label: str = "label") -> DataFrame:
+    """``rows`` once as they are (``run`` 0) and ``times`` times with their labels dealt out anew (see :func:`dealt_labels`)."""
+    return each_deal(dealt_labels(rows, within, times, seed, label), label)
+
+
+def each_deal(dealt: DataFrame, label: str = "label") -> DataFrame:
+    """The rows of :func:`dealt_labels` once for every ``run``, with the label they have in it."""
+    return dealt.select(*[c for c in dealt.columns if c != "labels"], F.posexplode("labels").alias("run", label)).select(
+        *[c for c in dealt.columns if c != "labels"], label, "run")
 
 
 def split_overlap(drawn: DataFrame, id_col: str = "id", by: list[str] | None = None) -> DataFrame:

@@ -208,6 +208,15 @@ def training_counts(parted: DataFrame, keys: list[str], runs: int) -> DataFrame:
     return counted.repartition(tasks, *keys, F.pmod(F.xxhash64("features"), F.lit(GROUP_TASKS))) if keys else counted.coalesce(tasks)
 
 
+def dealt_counts(dealt: DataFrame, deals: int) -> DataFrame:
+    """Like :func:`training_counts`, for the rows of ``matching.dealt_labels``: run 0 has their own labels."""
+    ones = F.array(*[F.sum(F.col("labels")[run]) for run in range(deals + 1)])
+    counted = dealt.where("split = 'train'").groupBy("features").agg(ones.alias("ones"), F.count(F.lit(1)).alias("n"))
+    zeros = F.transform("ones", lambda n: F.col("n") - n)
+    labelled = F.array(F.struct(F.lit(0).alias("label"), zeros.alias("copies")), F.struct(F.lit(1).alias("label"), F.col("ones").alias("copies")))
+    return counted.select("features", F.inline(labelled)).coalesce(2 * dealt.sparkSession.sparkContext.defaultParallelism)
+
+
 def fitted_draws(b: Build, drawn: DataFrame, vocab: DataFrame, keys: list[str], c: float = C,
                  counts: DataFrame | None = None) -> dict[str, DataFrame]:
     """Fit every run of the stored rows ``drawn`` on its training part and score its test part.
@@ -338,9 +347,10 @@ def permutation_accuracies(b: Build, permutations: int, seed: int = SEED) -> Dat
     enc, vocab, _ = _encoded(b, "adjectives")
     drawn = matching.drawn_rows(_parted(b, f"adjectives_1_{seed}", enc, ["occupation"], 1, seed)).select(
         "occupation", "split", "id", "features", "label")
-    dealt = b.stage(f"permuted_{permutations}_{seed}", lambda: matching.permuted_labels(
+    dealt = b.stage(f"dealt_{permutations}_{seed}", lambda: matching.dealt_labels(
         drawn, ["occupation", "split"], permutations, seed))
-    return b.stage(f"permutation_accuracies_{permutations}_{seed}", lambda: fitted_draws(b, dealt, vocab, [])["runs"])
+    return b.stage(f"permutation_accuracies_{permutations}_{seed}", lambda: fitted_draws(
+        b, matching.each_deal(dealt), vocab, [], counts=dealt_counts(dealt, permutations))["runs"])
 
 
 def bias_permutation_test(spark: SparkSession, root: str, permutations: int = PERMUTATIONS) -> DataFrame:

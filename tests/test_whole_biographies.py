@@ -42,6 +42,14 @@ def test_permuted_labels_keep_their_numbers(spark):
     assert abs(means[0].mean - means[1].mean) < 0.05
 
 
+def test_labels_are_dealt_on_one_row_for_all_deals(spark):
+    rows = [("a", i // 2, i % 2) for i in range(60)] + [("none", i, 0) for i in range(5)] + [("all", 1, 1)] * 4
+    dealt = matching.dealt_labels(spark.createDataFrame(rows, "part string, x int, label int"), ["part"], 9, seed=2).collect()
+    assert sorted((r.part, r.x, r.labels[0]) for r in dealt) == sorted(rows)
+    for part, ones in (("a", 30), ("none", 0), ("all", 4)):
+        assert [sum(deal) for deal in zip(*(r.labels for r in dealt if r.part == part))] == [ones] * 10
+
+
 def test_permuted_genders_are_predicted_by_chance_only(spark):
     r = models.bias_permutation_test(spark, data_dir("sf0.01")).first()
     sizes = models.adjective_bias_model(spark, data_dir("sf0.01"), runs=1).first()
