@@ -15,6 +15,10 @@ Models of more than ``DENSE_TERMS`` terms are fitted by L-BFGS instead: tasks su
 gradients only, and each step follows from the last few changes of the gradient.
 It reaches the same weights in more, lighter iterations without any matrix.
 
+Repeated draws of the same rows are fitted by :func:`fit_draws`, which never moves the rows.
+Their models differ little in curvature, so tasks send one matrix for all draws of a group,
+twice in a fit, and otherwise gradients; L-BFGS makes up for the difference.
+
 Scoring and metrics are plain Spark expressions and aggregations.
 """
 
@@ -34,15 +38,17 @@ from pyspark.sql import functions as F
 
 from leadlens import FEMALE
 from leadlens.functions.hashing import stand_in_weight
-from leadlens.session import checkpointed
+from leadlens.session import checkpointed, spread
 
 log = logging.getLogger("leadlens")
 
 INTERCEPT = "(intercept)"
 ROWS_PER_TASK = 500_000
+ROWS_AT_ONCE = 1000  # rows of repeated draws that a task lays out as a matrix at a time
 SCORE_RANGES = 1024
 DENSE_TERMS = 500
 REMEMBERED = 10  # changes of the gradient that an L-BFGS step follows from
+CURVED = (0, 3)  # iterations of repeated draws in which their shared curvature is taken: at the start and near the end
 
 
 # -- features ---------------------------------------------------------------
@@ -185,8 +191,12 @@ def _summed(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"key": [pdf["key"].iloc[0]], "grad": [total.tolist()], "loss": [float(pdf["loss"].sum())]})
 
 
-def _follow_gradient(s: _KeyState, grad: np.ndarray, loss: float, tol: float) -> None:
-    """One L-BFGS step of a model whose rows have this gradient and loss at ``s.w``."""
+def _follow_gradient(s: _KeyState, grad: np.ndarray, loss: float, tol: float, inverse: np.ndarray | None = None) -> None:
+    """One L-BFGS step of a model whose rows have this gradient and loss at ``s.w``.
+
+    ``inverse`` is that of a matrix near the model's Hessian, if one is known.
+    """
+    unseen = (grad == 0.0) & (s.w == 0.0)  # terms of no row must keep the weight 0 exactly, or equal scores would differ
     ridge = np.append(s.w[:-1], 0.0)
     grad = grad + ridge
     changes = s.changes
@@ -198,7 +208,10 @@ def _follow_gradient(s: _KeyState, grad: np.ndarray, loss: float, tol: float) ->
     for moved, turned in reversed(changes):
         shares.append(moved @ step / (moved @ turned))
         step -= shares[-1] * turned
-    step *= changes[-1][0] @ changes[-1][1] / (changes[-1][1] @ changes[-1][1]) if changes else 1.0 / max(1.0, float(np.linalg.norm(grad)))
+    if inverse is not None:
+        step = np.where(unseen, 0.0, np.einsum("ij,j->i", inverse, step))
+    else:
+        step *= changes[-1][0] @ changes[-1][1] / (changes[-1][1] @ changes[-1][1]) if changes else 1.0 / max(1.0, float(np.linalg.norm(grad)))
     for moved, turned in changes:
         step += (shares.pop() - turned @ step / (moved @ turned)) * moved
     tried = s.w
@@ -223,7 +236,7 @@ def _counted(rows: DataFrame, key: str, features: str, label: str, cut_lineage:
 
 def fit_logistic(rows: DataFrame, dims: Callable[[str], int], c: float = 1.0, key: str = "key",
                  features: str = "features", label: str = "label", max_iter: int | None = None,
-                 tol: float = 1e-8, cut_lineage: bool = True, copies: str | None = None) -> dict[str, np.ndarray]:
+                 tol: float = 1e-8, cut_lineage: bool = True) -> dict[str, np.ndarray]:
     """Fit one L2 logistic regression per ``key``; returns key -> [w_0..w_{d-1}, b].
 
     ``dims(key)`` is the vocabulary size of that model.  Convergence: the
@@ -239,15 +252,8 @@ def fit_logistic(rows: DataFrame, dims: Callable[[str], int], c: float = 1.0, ke
     checkpointed to the shared folder; callers whose rows come straight from
     a written table pass ``False`` and the rows are only persisted, since a
     lost partition is then re-read from that table.
-
-    ``copies`` names a column that says how often each row counts.  Such rows are neither counted, moved
-    nor stored here: the caller has persisted them, and each task sums what it holds of every model.
     """
-    if copies:
-        data = rows.select(F.col(key).cast("string").alias("key"), F.col(features).alias("f"),
-                           F.col(label).cast("int").alias("y"), F.col(copies).alias("n"))
-    else:
-        data = _counted(rows, key, features, label, cut_lineage)
+    data = _counted(rows, key, features, label, cut_lineage)
     keys = [r["key"] for r in data.select("key").distinct().collect()]
     state = {k: _KeyState(dim=dims(k), w=np.zeros(dims(k) + 1)) for k in keys}
     dense = max((x.dim for x in state.values()), default=0) <= DENSE_TERMS
@@ -269,8 +275,13 @@ def fit_logistic(rows: DataFrame, dims: Callable[[str], int], c: float = 1.0, ke
             for r in rows_left.mapInPandas(_gradients(live, c), sums).groupBy("key").applyInPandas(_summed, sums).collect():
                 _follow_gradient(state[r["key"]], np.asarray(r["grad"]), r["loss"], tol)
         log.info("iteration %d: %d models in %.2fs", it, len(live), time.perf_counter() - started)
-    if not copies and not cut_lineage:
+    if not cut_lineage:
         data.unpersist()
+    return _finished(state, max_iter)
+
+
+def _finished(state: dict, max_iter: int) -> dict:
+    """The weights of every model; an error if one has not converged."""
     open_models = [s for s in state.values() if not s.done]
     if open_models:
         raise RuntimeError(f"{len(open_models)} of {len(state)} models did not converge in {max_iter} iterations; "
@@ -278,6 +289,82 @@ def fit_logistic(rows: DataFrame, dims: Callable[[str], int], c: float = 1.0, ke
     return {k: (s.w_acc if s.w_acc is not None else s.w) for k, s in state.items()}
 
 
+def _draw_sums(weights: dict[str, tuple[list[int], np.ndarray]], c: float, curved: bool):
+    """Per group, the gradients and losses of its draws over a task's rows and, if ``curved``, their mean Hessian."""
+    def run(batches):
+        acc: dict[str, list] = {}
+        for pdf in batches:
+            for key, group in pdf.groupby("key", sort=False):
+                if key not in weights:
+                    continue
+                runs, w = weights[key]
+                sums = acc.setdefault(key, [np.zeros(w.shape), np.zeros(len(w)), np.zeros((w.shape[1],) * 2 if curved else (0, 0))])
+                for start in range(0, len(group), ROWS_AT_ONCE):
+                    g = group.iloc[start:start + ROWS_AT_ONCE]
+                    present, at = np.unique(np.concatenate([*g["f"], [w.shape[1] - 1]]).astype(np.int64), return_inverse=True)
+                    x = np.zeros((len(g), len(present)))  # only terms that these rows have, and the intercept
+                    x[np.repeat(np.arange(len(g)), g["f"].map(len)), at[:-1]] = 1.0
+                    x[:, -1] = 1.0
+                    y, copies = g["y"].to_numpy(float)[:, None], c * np.stack(g["n"].to_numpy())[:, runs]
+                    z = x @ w[:, present].T
+                    p = 0.5 * (1.0 + np.tanh(0.5 * z))
+                    sums[0][:, present] += (copies * (p - y)).T @ x
+                    sums[1] += (copies * np.logaddexp(0.0, -(2.0 * y - 1.0) * z)).sum(axis=0)
+                    if curved:
+                        sums[2][np.ix_(present, present)] += (x * (copies * p * (1.0 - p)).mean(axis=1)[:, None]).T @ x
+        if acc:
+            yield pd.DataFrame({"key": list(acc), "grad": [a[0].ravel() for a in acc.values()], "loss": [a[1] for a in acc.values()],
+                                "hess": [a[2][np.triu_indices(len(a[2]))] for a in acc.values()]})
+    return run
+
+
+def _draw_totals():
+    """Add up what tasks found for a group; ``hess`` becomes the inverse of the group's Hessian with its penalty."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        total = {name: np.sum(np.stack(pdf[name].to_numpy()), axis=0) for name in ("grad", "loss", "hess")}
+        if len(total["hess"]):
+            size = math.isqrt(2 * len(total["hess"]))
+            hess = np.zeros((size, size))
+            hess[np.triu_indices(size)] = total["hess"]
+            hess += np.triu(hess, 1).T
+            total["hess"] = np.linalg.inv(hess + np.diag(np.append(np.ones(size - 1), 1e-12))).ravel()
+        return pd.DataFrame({"key": [pdf["key"].iloc[0]]} | {name: [value] for name, value in total.items()})
+    return run
+
+
+def fit_draws(rows: DataFrame, dims: dict[str, int], c: float = 1.0, max_iter: int = 1000,
+              tol: float = 1e-8) -> dict[tuple[str, int], np.ndarray]:
+    """Fit a model to every draw of each group's rows; returns (key, draw) -> [w_0..w_{d-1}, b].
+
+    ``rows`` has ``key`` (the group), ``features``, ``label`` and ``copies``: how often each draw has the
+    row.  ``dims`` holds the vocabulary size of each group.  The objective and the rule of
+    convergence are those of :func:`fit_logistic`.
+    """
+    data = spread(rows.select("key", F.col("features").alias("f"), F.col("label").cast("int").alias("y"), F.col("copies").alias("n"))) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    draws = {r["key"]: r["draws"] for r in data.groupBy("key").agg(F.max(F.size("n")).alias("draws")).collect()}
+    state = {(k, i): _KeyState(dim=dims[k], w=np.zeros(dims[k] + 1)) for k, n in draws.items() for i in range(n)}
+    dense = max((s.dim for s in state.values()), default=0) <= DENSE_TERMS
+    sums = "key string, grad array<double>, loss array<double>, hess array<double>"
+    inverse: dict[str, np.ndarray] = {}
+    for it in range(max_iter):
+        runs = {k: live for k, n in draws.items() if (live := [i for i in range(n) if not state[k, i].done])}
+        if not runs:
+            break
+        started = time.perf_counter()
+        weights = {k: (live, np.stack([state[k, i].w for i in live])) for k, live in runs.items()}
+        part = data.mapInPandas(_draw_sums(weights, c, dense and it in CURVED), sums)
+        for r in part.groupBy("key").applyInPandas(_draw_totals(), sums).collect():
+            k = r["key"]
+            if dense and it in CURVED:
+                inverse[k] = np.reshape(r["hess"], (dims[k] + 1, dims[k] + 1))
+            for i, grad, loss in zip(runs[k], np.reshape(r["grad"], (len(runs[k]), -1)), r["loss"]):
+                _follow_gradient(state[k, i], grad, loss, tol, inverse.get(k))
+        log.info("iteration %d: %d models in %.2fs", it, sum(map(len, runs.values())), time.perf_counter() - started)
+    data.unpersist()
+    return _finished(state, max_iter)
+
+
 def _advance(s: _KeyState, obj: float, gnorm: float, gdot: float, step: np.ndarray,
              tol: float) -> None:
     """Accept or backtrack one model's Newton step (Armijo rule on the objective).

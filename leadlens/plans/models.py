@@ -10,7 +10,6 @@ described differently.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +25,6 @@ SEED = 0
 C = 1.0
 EXTREMES = 5
 TOPICS = 10
-GROUP_TASKS = 8
 
 
 # -- vocabularies -------------------------------------------------------------
@@ -190,7 +188,7 @@ def holdout_runs(b: Build, kind: str, runs: int = RUNS, seed: int = SEED,
     name = f"{kind}_{runs}_{seed}{suffix}"
     parted = _parted(b, name, enc, [*keys, "occupation"], runs, seed)
     drawn = b.stage(f"split_{name}", lambda: matching.drawn_rows(parted))
-    return fitted_draws(b, drawn, vocab, keys, c, training_counts(parted, keys, runs))
+    return fitted_draws(b, drawn, vocab, keys, training_counts(parted, keys), c)
 
 
 def _parted(b: Build, name: str, encoded: DataFrame, strata: list[str], runs: int, seed: int) -> DataFrame:
@@ -199,13 +197,10 @@ def _parted(b: Build, name: str, encoded: DataFrame, strata: list[str], runs: in
     return b.stage(f"parts_{name}", lambda: matching.matched_parts(needed, strata, runs=runs, seed=seed))
 
 
-def training_counts(parted: DataFrame, keys: list[str], runs: int) -> DataFrame:
-    """(keys..., features, label, copies): how many such rows each run trains on, shuffled once for all runs."""
-    counts = [F.count_if(F.col("parts")[run] == matching.TRAIN) for run in range(runs)]
-    counted = parted.groupBy(*keys, "features", "label").agg(F.array(*counts).alias("copies"))
-    tasks = 2 * parted.sparkSession.sparkContext.defaultParallelism
-    # each task sums a matrix for every model it has rows of, so the rows of a group of models go to a few tasks
-    return counted.repartition(tasks, *keys, F.pmod(F.xxhash64("features"), F.lit(GROUP_TASKS))) if keys else counted.coalesce(tasks)
+def training_counts(parted: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys..., features, label, copies): whether each run trains on a row, read where the row is."""
+    copies = F.transform("parts", lambda part: (part == matching.TRAIN).cast("tinyint"))
+    return parted.select(*keys, "features", "label", copies.alias("copies"))
 
 
 def dealt_counts(dealt: DataFrame, deals: int) -> DataFrame:
@@ -217,36 +212,22 @@ def dealt_counts(dealt: DataFrame, deals: int) -> DataFrame:
     return counted.select("features", F.inline(labelled)).coalesce(2 * dealt.sparkSession.sparkContext.defaultParallelism)
 
 
-def fitted_draws(b: Build, drawn: DataFrame, vocab: DataFrame, keys: list[str], c: float = C,
-                 counts: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Fit every run of the stored rows ``drawn`` on its training part and score its test part.
+def fitted_draws(b: Build, drawn: DataFrame, vocab: DataFrame, keys: list[str], counts: DataFrame,
+                 c: float = C) -> dict[str, DataFrame]:
+    """Fit every run of the rows ``drawn`` on its training part and score its test part.
 
-    With ``counts``, the :func:`training_counts` of the same draws, the models are fitted to these.
+    ``counts`` are the :func:`training_counts` of the same draws, to which the models are fitted.
 
     Returns 'runs' (keys..., run, n_train, n_test, accuracy, auc),
     'coefficients' (keys..., run, term, coefficient), the 'scored' test rows
     and the 'drawn' rows of every run with their split.
     """
     mkey = keys + ["run"]
-    drawn = drawn.withColumn("key", _key(mkey))
     vocab_dims = _vocab_dims(vocab, keys)
 
-    def parts_of(key: str) -> list:
-        *group, run = key.split("\u001f")
-        return [*group, int(run)]
-
-    def dim_of(key: str) -> int:
-        return vocab_dims["\u001f".join(key.split("\u001f")[:-1]) if keys else "all"]
-
-    if counts is None:
-        fitted = model.fit_logistic(drawn.where(F.col("split") == "train"), dim_of, c=c, cut_lineage=False)
-    else:
-        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-        each = counts.select(*keys, "features", "label", F.posexplode("copies").alias("run", "copies")).where("copies > 0")
-        fitted = model.fit_logistic(each.withColumn("key", _key(mkey)), dim_of, c=c, copies="copies")
-        counts.unpersist()
-    wrows = [(*parts_of(k), [float(x) for x in v[:-1]], float(v[-1]))
-             for k, v in fitted.items()]
+    fitted = model.fit_draws(counts.withColumn("key", _key(keys) if keys else F.lit("all")), vocab_dims, c=c)
+    wrows = [(*(group.split("\u001f") if keys else []), run, [float(x) for x in v[:-1]], float(v[-1]))
+             for (group, run), v in fitted.items()]
     schema = ", ".join([*(f"{k} string" for k in keys), "run int", "w array<double>",
                         "b double"])
     weights = b.spark.createDataFrame(wrows, schema)

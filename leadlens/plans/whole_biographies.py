@@ -76,7 +76,7 @@ def full_biography_bias_model(spark: SparkSession, root: str, runs: int = RUNS,
     parted = b.stage("parts_bodies", lambda: matching.matched_parts(
         rows.select(*STRATA, "id", "gender", "features", "label"), STRATA, runs=runs, seed=seed))
     drawn = b.stage("split_bodies", lambda: matching.drawn_rows(parted))
-    fitted = fitted_draws(b, drawn, vocab, [], counts=training_counts(parted, [], runs))
+    fitted = fitted_draws(b, drawn, vocab, [], counts=training_counts(parted, []))
     out = b.stage("runs_bodies", lambda: fitted["runs"])
     b.stage("coefficients_bodies_run0", lambda: ranked_coefficients(b, fitted["coefficients"].where("run = 0").drop("run")))
     b.stage("summary_bodies", lambda: metric_spread(out, []))

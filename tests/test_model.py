@@ -62,6 +62,25 @@ def test_fit_without_a_matrix_reaches_the_same_weights(spark, monkeypatch):
     assert all(np.allclose(newton[k], followed[k], atol=1e-6) for k in data)
 
 
+@pytest.mark.parametrize("dense_terms", [500, 5])
+def test_draws_of_the_same_rows_reach_the_weights_of_their_own_fits(spark, monkeypatch, dense_terms):
+    monkeypatch.setattr(model, "DENSE_TERMS", dense_terms)
+    data, dims, draws = {"a": _synthetic(1, 400, 6), "b": _synthetic(2, 250, 9)}, {"a": 7, "b": 9}, 4
+    copies = {k: np.random.default_rng(3).integers(0, 3, (len(ys), draws)) for k, (_, ys) in data.items()}
+    rows = [(k, f, int(l), n.tolist()) for k, (fs, ys) in data.items() for f, l, n in zip(fs, ys, copies[k])]
+    df = spark.createDataFrame(rows, "key string, features array<int>, label int, copies array<int>")
+    fitted = model.fit_draws(df.repartition(3), dims)
+    assert set(fitted) == {(k, i) for k in data for i in range(draws)}
+    for (k, i), w in fitted.items():
+        fs, ys = data[k]
+        x = np.zeros((len(fs), dims[k] + 1))
+        x[:, -1] = 1
+        for row, f in enumerate(fs):
+            x[row, f] = 1
+        assert np.allclose(w, _newton(np.repeat(x, copies[k][:, i], axis=0), np.repeat(ys, copies[k][:, i])), atol=1e-6)
+        assert k == "b" or w[6] == 0.0  # no row has this term
+
+
 def test_twenty_thousand_terms_fit(spark):
     d = 20_000
     feats, y = _synthetic(4, 3000, d)

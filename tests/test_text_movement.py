@@ -7,6 +7,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from leadlens.operators import records
+from leadlens.plans import models
 from leadlens.plans.build import Build
 
 
@@ -22,6 +23,12 @@ def test_document_terms_shuffle_overviews_once(spark):
     assert len(carried) > 2 and sum(bool(c & {"overview", "first"}) for c in carried) == 1
 
 
+def test_rows_of_repeated_draws_are_fitted_where_they_are(spark):
+    parted = spark.createDataFrame([("law", [1], 1, [0, 2]), ("law", [], 0, [1, 0])], "field string, features array<int>, label int, parts array<tinyint>")
+    counts = models.training_counts(parted, ["field"])
+    assert not shuffled(counts) and [r.copies for r in counts.orderBy("label").collect()] == [[0, 1], [1, 0]]
+
+
 @pytest.fixture
 def rows(spark):
     """20,000 single rows, one row repeated 3,000 times and 500 rows repeated four times."""
