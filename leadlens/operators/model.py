@@ -48,6 +48,7 @@ ROWS_AT_ONCE = 1000  # rows of repeated draws that a task lays out as a matrix a
 SCORE_RANGES = 1024
 DENSE_TERMS = 500
 REMEMBERED = 10  # changes of the gradient that an L-BFGS step follows from
+GRID = 2.0 ** -26
 CURVED = (0, 3)  # iterations of repeated draws in which their shared curvature is taken: at the start and near the end
 
 
@@ -333,12 +334,13 @@ def _draw_totals():
 
 
 def fit_draws(rows: DataFrame, dims: dict[str, int], c: float = 1.0, max_iter: int = 1000,
-              tol: float = 1e-8) -> dict[tuple[str, int], np.ndarray]:
+              tol: float = 1e-11) -> dict[tuple[str, int], np.ndarray]:
     """Fit a model to every draw of each group's rows; returns (key, draw) -> [w_0..w_{d-1}, b].
 
     ``rows`` has ``key`` (the group), ``features``, ``label`` and ``copies``: how often each draw has the
     row.  ``dims`` holds the vocabulary size of each group.  The objective and the rule of
-    convergence are those of :func:`fit_logistic`.
+    convergence are those of :func:`fit_logistic`.  Weights are rounded to multiples of ``GRID``, far
+    above their error, so that scores that should be equal, or 0, are so exactly.
     """
     data = spread(rows.select("key", F.col("features").alias("f"), F.col("label").cast("int").alias("y"), F.col("copies").alias("n"))) \
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -362,7 +364,7 @@ def fit_draws(rows: DataFrame, dims: dict[str, int], c: float = 1.0, max_iter: i
                 _follow_gradient(state[k, i], grad, loss, tol, inverse.get(k))
         log.info("iteration %d: %d models in %.2fs", it, sum(map(len, runs.values())), time.perf_counter() - started)
     data.unpersist()
-    return _finished(state, max_iter)
+    return {k: np.round(w / GRID) * GRID for k, w in _finished(state, max_iter).items()}
 
 
 def _advance(s: _KeyState, obj: float, gnorm: float, gdot: float, step: np.ndarray,
