@@ -23,7 +23,7 @@ RAW_TABLES = ["person_index", "entity_pages", "article_pages", "word_tags",
               "occupation_labels", "occupation_fields"]
 
 # Raise when a stage's definition changes, so that older tables are not read.
-STAGES_VERSION = 2
+STAGES_VERSION = 3
 
 
 def input_fingerprint(spark: SparkSession, root: str) -> str:

@@ -23,6 +23,24 @@ def test_document_terms_shuffle_overviews_once(spark):
     assert len(carried) > 2 and sum(bool(c & {"overview", "first"}) for c in carried) == 1
 
 
+def test_terms_stay_where_they_are_found(spark):
+    assert not any("pos" in c for c in shuffled(Build(spark, data_dir("sf0.01")).term_rows_plan()))
+
+
+def test_people_are_shuffled_once_for_all_their_terms(spark):
+    carried = shuffled(Build(spark, data_dir("sf0.01")).term_counts_plan())
+    assert carried and not any({"id", "term"} <= c for c in carried)
+
+
+def test_a_term_counts_once_for_each_person(spark):
+    b = Build(spark, data_dir("sf0.01"))
+    # two leads of one person, the second stored twice, and one of another
+    leads = [("Q1", 1, "law"), ("Q1", 2, "law"), ("Q1", 2, "law"), ("Q1", 2, "art"), ("Q2", 3, "law")]
+    b.term_rows = lambda: spark.createDataFrame([(i, "F", key, key, "NOUN", t) for i, key, t in leads],
+                                                "id string, gender string, okey1 long, okey2 int, pos string, term string")
+    assert sorted(map(tuple, b.term_counts_plan().collect())) == [("F", "NOUN", "art", 1), ("F", "NOUN", "law", 2)]
+
+
 def test_rows_of_repeated_draws_are_fitted_where_they_are(spark):
     parted = spark.createDataFrame([("law", [1], 1, [0, 2]), ("law", [], 0, [1, 0])], "field string, features array<int>, label int, parts array<tinyint>")
     counts = models.training_counts(parted, ["field"])
