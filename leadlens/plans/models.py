@@ -83,10 +83,13 @@ def _field_model_rows(b: Build, one_per_person: bool = False) -> DataFrame:
 
 
 def field_term_counts(b: Build) -> DataFrame:
-    """(field, gender, term, people) over the model rows of known fields."""
-    rows = _field_model_rows(b).select("field", "gender", "id",
-                                       F.explode("adjectives").alias("term"))
-    return rows.groupBy("field", "gender", "term").agg(F.count_distinct("id").alias("people"))
+    """(field, gender, term, people) over the model rows of known fields.
+
+    Each person is shuffled once a field with all their terms, not once for every term.
+    """
+    people = _field_model_rows(b).groupBy("field", "gender", "id").agg(F.flatten(F.collect_set("adjectives")).alias("_terms"))
+    terms = people.select("field", "gender", F.explode(F.array_distinct("_terms")).alias("term"))
+    return terms.groupBy("field", "gender", "term").agg(F.count(F.lit(1)).alias("people"))
 
 
 def field_term_frequency(spark: SparkSession, root: str) -> DataFrame:

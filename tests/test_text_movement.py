@@ -32,6 +32,11 @@ def test_people_are_shuffled_once_for_all_their_terms(spark):
     assert carried and not any({"id", "term"} <= c for c in carried)
 
 
+def test_people_are_shuffled_once_a_field(spark):
+    carried = shuffled(models.field_term_counts(Build(spark, data_dir("sf0.01"))))
+    assert carried and not any({"id", "term"} <= c for c in carried)
+
+
 def test_a_term_counts_once_for_each_person(spark):
     b = Build(spark, data_dir("sf0.01"))
     # two leads of one person, the second stored twice, and one of another
